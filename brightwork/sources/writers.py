@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-GRAPH_SNAPSHOT_COLUMNS = ("page", "links", "out_degree", "rank")
+GRAPH_SNAPSHOT_COLUMNS = ("page", "links", "out_degree", "rank", "rounds")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
@@ -29,7 +29,10 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def save_graph(graph: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Save a graph with its ranks: ``(page, links, out_degree, rank)``.
+    """Save a graph with its ranks: ``(page, links, out_degree, rank, rounds)``.
+
+    ``rounds`` is the number of PageRank rounds behind the stored ranks (the
+    same on every row; Parquet stores it as a single run).
 
     A later job can continue PageRank from it or list its top pages without
     recomputing.  Names are stored as typed values, so brackets, commas and
