@@ -156,3 +156,37 @@ SELECT station_id, obs_date, element, value,
 FROM weather_obs
 WHERE value IS NULL OR NOT coalesce(regexp_full_match(obs_date, '[0-9]{8}'), false)
 """
+
+
+def station_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge load days into a stored summary: a run that stops halfway, a rerun
+    that finishes, and a third run that finds nothing left to apply."""
+    from pyspark.sql import functions as F
+
+    from brightwork.streaming import summary_store
+
+    store = work_dir(spark, "station_summary_upsert")
+    obs = _obs(spark, data_dir)
+    first, last = obs.agg(F.min(F.to_date("loaded_at")), F.max(F.to_date("loaded_at"))).collect()[0]
+    if first is not None:
+        summary_store.apply_load_days(spark, obs, store, first + (last - first) / 2)
+    summary_store.apply_load_days(spark, obs, store)
+    summary_store.apply_load_days(spark, obs, store)
+    return summary_store.stored_summary(spark, store)
+
+
+STATION_SUMMARY_UPSERT_SQL = f"""
+SELECT station_id, sum_tmin, n_tmin, sum_tmax, n_tmax,
+       CASE WHEN n_tmin > 0 THEN sum_tmin / n_tmin END AS mean_tmin,
+       CASE WHEN n_tmax > 0 THEN sum_tmax / n_tmax END AS mean_tmax
+FROM (
+  SELECT station_id,
+         coalesce(sum(CASE WHEN element = 'TMIN' THEN value END), 0.0) AS sum_tmin,
+         count(CASE WHEN element = 'TMIN' THEN value END) AS n_tmin,
+         coalesce(sum(CASE WHEN element = 'TMAX' THEN value END), 0.0) AS sum_tmax,
+         count(CASE WHEN element = 'TMAX' THEN value END) AS n_tmax
+  FROM weather_obs
+  WHERE {_VALID} AND element IN ('TMIN', 'TMAX')
+  GROUP BY station_id
+) AS s
+"""

@@ -50,3 +50,13 @@ def mid_dir(data_root) -> str:
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="bw-test-")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")

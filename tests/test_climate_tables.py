@@ -30,3 +30,8 @@ def test_quarantine_plus_typed_is_input(spark, mid_dir):
     typed = cq.observations_typed(spark, mid_dir).count()
     bad = cq.observation_quarantine(spark, mid_dir).count()
     assert typed + bad == total
+
+
+def test_summary_upsert_matches_single_pass(spark, mid_dir):
+    from tests.oracle import assert_same_rows as same
+    same(cq.station_summary_upsert(spark, mid_dir), mid_dir, cq.STATION_SUMMARY_UPSERT_SQL)
