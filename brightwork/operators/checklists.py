@@ -79,11 +79,18 @@ MARKERS = ("X", "?")
 
 
 def checklist_fields(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``n_fields`` and the 23 named fields (NULL past the line's end)."""
+    """``line_id``, ``n_fields`` and the 23 named fields (NULL past the line's end).
+
+    Each line is split once.  The fields come out of a one-row ``inline``
+    generator: filters on them cannot be pushed below a generator, so the
+    optimizer never substitutes the split back into every later predicate
+    (which would split a 1,096-field line once per field reference).
+    """
     parts = F.split(F.col("line"), ",", -1)
+    row = F.struct(F.size("_parts").cast("int").alias("n_fields"),
+                   *[F.get("_parts", pos).alias(name) for name, pos in FIELD_POSITIONS.items()])
     return (lines.select("line_id", parts.alias("_parts"))
-            .select("line_id", F.size("_parts").cast("int").alias("n_fields"),
-                    *[F.get("_parts", pos).alias(name) for name, pos in FIELD_POSITIONS.items()]))
+            .select("line_id", F.inline(F.array(row))))
 
 
 def is_dated() -> Column:
