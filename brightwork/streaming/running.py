@@ -20,15 +20,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from brightwork.functions import tokenize
 from brightwork.operators import climate
 
-OBSERVATION_TABLE_SCHEMA = StructType.fromDDL(
-    "station_id string, obs_date string, element string, value double, m_flag string, "
-    "q_flag string, s_flag string, obs_time string, loaded_at timestamp_ntz")
-LINE_TABLE_SCHEMA = StructType.fromDDL("line_id bigint, line string")
+OBSERVATION_TABLE_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in ("station_id", "obs_date", "element")]
+    + [StructField("value", DoubleType())]
+    + [StructField(name, StringType()) for name in ("m_flag", "q_flag", "s_flag", "obs_time")]
+    + [StructField("loaded_at", TimestampNTZType())])
+LINE_TABLE_SCHEMA = StructType([StructField("line_id", LongType()), StructField("line", StringType())])
 
 
 def parquet_stream(spark: SparkSession, source_dir: str, schema: StructType,
