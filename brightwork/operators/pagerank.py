@@ -102,12 +102,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
     else:
         ranks = nodes.select("page", "out_degree").join(start.select("page", "rank"), "page", "left")
         ranks = ranks.select("page", "out_degree", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"))
-    ranks = cut_lineage(ranks.repartition(parts, "page"))
+    ranks = cut_lineage(ranks.repartition(parts, "page"), keep_partitioning=True)
     if iterations == 0:
         return ranks
-    edges_by_src = cut_lineage(edges.select("src", "dst").repartition(parts, "src"))
+    edges_by_src = cut_lineage(edges.select("src", "dst").repartition(parts, "src"),
+                               keep_partitioning=True)
     for _ in range(iterations):
-        ranks = cut_lineage(pagerank_step(edges_by_src, ranks, n, alpha))
+        ranks = cut_lineage(pagerank_step(edges_by_src, ranks, n, alpha), keep_partitioning=True)
     return ranks
 
 

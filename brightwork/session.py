@@ -52,14 +52,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/brightwork-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    A reliable checkpoint keeps the output partitioning of ``df``, so a table
-    hash-partitioned on a join key stays co-partitioned after the cut.
+    With ``keep_partitioning`` the checkpoint job runs without adaptive
+    re-planning, so the checkpointed table reports the hash partitioning it
+    was written with and a later join on that key needs no exchange (an
+    adaptively planned checkpoint reports its partitioning as unknown).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def local_path(path: str) -> str | None:
