@@ -56,12 +56,36 @@ def resolve_link(href: Column, pattern: str = LINK_PATTERN) -> Column:
     return F.regexp_extract(decode_form_or_raw(href), pattern, 1)
 
 
-def page_links(hrefs: DataFrame, pattern: str = LINK_PATTERN) -> DataFrame:
-    """Clean link list per parsed page: resolved, first-seen order, no repeats, no self-link."""
+def resolve_links(hrefs: DataFrame, pattern: str = LINK_PATTERN) -> DataFrame:
+    """Each page's hrefs reduced to linked page names; non-local links dropped."""
     resolved = F.filter(F.transform("hrefs", lambda h: resolve_link(h, pattern)),
                         lambda name: name != F.lit(""))
-    return hrefs.select("line_id", "page",
-                        F.array_remove(F.array_distinct(resolved), F.col("page")).alias("links"))
+    return hrefs.select("line_id", "page", resolved.alias("links"))
+
+
+def clean_links(adjacency: DataFrame) -> DataFrame:
+    """Drop repeated links (first-seen order kept) and links to the page itself."""
+    return adjacency.withColumn("links", F.array_remove(F.array_distinct("links"), F.col("page")))
+
+
+def page_links(hrefs: DataFrame, pattern: str = LINK_PATTERN) -> DataFrame:
+    """Clean link list per parsed page: resolved, first-seen order, no repeats, no self-link."""
+    return clean_links(resolve_links(hrefs, pattern))
+
+
+def rank_pages(lines: DataFrame, k: int = 100, iterations: int = 10, alpha: float = 0.15,
+               container_id: str = DEFAULT_CONTAINER_ID) -> DataFrame:
+    """The whole link pipeline on dump lines ``(line_id, line)``: top ``k`` pages.
+
+    :func:`brightwork.plans.link_jobs.top_pages_job` runs the same steps and
+    also writes every intermediate table.
+    """
+    from brightwork.operators import pagerank
+
+    parsed = parse_pages(article_pages(split_dump_lines(lines)), container_id)
+    graph = link_graph(merged_adjacency(page_links(page_hrefs(parsed))))
+    ranks = pagerank.pagerank(graph_nodes(graph), graph_edges(graph), iterations, alpha)
+    return pagerank.top_pages(ranks, k)
 
 
 def merged_adjacency(links: DataFrame) -> DataFrame:

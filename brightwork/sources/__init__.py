@@ -14,6 +14,10 @@ from brightwork.sources.writers import (
     save_graph,
     save_model,
     write_lines,
+    write_pairs,
+    write_predictions,
+    write_series_report,
+    write_station_report,
     write_table,
 )
 
@@ -29,5 +33,9 @@ __all__ = [
     "save_graph",
     "save_model",
     "write_lines",
+    "write_pairs",
+    "write_predictions",
+    "write_series_report",
+    "write_station_report",
     "write_table",
 ]

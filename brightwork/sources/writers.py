@@ -28,6 +28,60 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_station_report(means: DataFrame, path: str, sep: str = ", ",
+                         columns: tuple[str, str] = ("mean_tmin", "mean_tmax"),
+                         mode: str = "errorifexists") -> None:
+    """``station<sep>min<sep>max`` lines; ``sep`` is ``", "`` or ``","``; NULL is None."""
+    from brightwork.operators.climate import station_report_lines
+
+    write_lines(station_report_lines(means, sep, columns), path, mode)
+
+
+def write_series_report(yearly: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """``station,[(year,min,max),...]`` lines from flat station-year means."""
+    from brightwork.operators.climate import series_report_lines
+
+    write_lines(series_report_lines(yearly), path, mode)
+
+
+def write_pairs(df: DataFrame, path: str, style: str = "tab", key: str = "page",
+                value: str = "rank", mode: str = "errorifexists") -> None:
+    """Key-value pairs as ``key<TAB>value`` (``style='tab'``) or ``(key,value)``.
+
+    Doubles are written in Java notation; integers as plain digits.
+    """
+    from pyspark.sql import functions as F
+
+    from brightwork.functions import java_double_string
+
+    kind = dict(df.dtypes)[value]
+    text = java_double_string(value) if kind in ("double", "float") else F.col(value).cast("string")
+    if style == "tab":
+        line = F.concat(F.col(key), F.lit("\t"), text)
+    elif style == "pair":
+        line = F.concat(F.lit("("), F.col(key), F.lit(","), text, F.lit(")"))
+    else:
+        raise ValueError(f"unknown pair style {style!r}")
+    write_lines(df.select(line.alias("line")), path, mode)
+
+
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = False,
+                      mode: str = "errorifexists") -> None:
+    """Headerless ``sampling_id,prediction`` lines, written by every task in parallel.
+
+    ``single_file=True`` gathers them into one file through one task, which
+    suits small outputs only.
+    """
+    from pyspark.sql import functions as F
+
+    lines = predictions.select(
+        F.concat(F.col("sampling_id"), F.lit(","), F.col("prediction").cast("int").cast("string"))
+        .alias("line"))
+    if single_file:
+        lines = lines.repartition(1)
+    write_lines(lines, path, mode)
+
+
 def save_graph(graph: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save a graph with its ranks: ``(page, links, out_degree, rank, rounds)``.
 
