@@ -45,7 +45,7 @@ def tokenize(col: Column | str) -> Column:
     return F.filter(F.split(c, WHITESPACE_PATTERN), lambda t: t != F.lit(""))
 
 
-_REPLACEMENT = "�"
+_REPLACEMENT = "\ufffd"
 
 
 def decode_form_or_raw(col: Column | str) -> Column:

@@ -17,9 +17,9 @@ def test_counts_keep_case_and_punctuation(spark):
 
 
 def test_only_five_separators(spark):
-    nbsp, em = " ", " "
-    decomposed = "café"
-    composed = "café"
+    nbsp, em = "\u00a0", "\u2003"
+    decomposed = "cafe\u0301"
+    composed = "caf\u00e9"
     df = _lines(spark, [f"a{nbsp}b\fc\rd  e", f"x{em}y {decomposed} {composed}", "   ", "\t"])
     got = {r.word: r.n for r in wordcount.word_count(df).collect()}
     assert got == {f"a{nbsp}b": 1, "c": 1, "d": 1, "e": 1, f"x{em}y": 1, decomposed: 1, composed: 1}
