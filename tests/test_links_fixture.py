@@ -157,3 +157,22 @@ def test_repeated_page_lines_merge(spark):
 def test_link_resolution(spark, href, name):
     df = spark.createDataFrame([(href,)], "h string")
     assert df.select(links.resolve_link(df.h)).collect()[0][0] == name
+
+
+@pytest.mark.parametrize("html,hrefs", [
+    ('<!DOCTYPE html PUBLIC "-//W3C//DTD XHTML 1.0 Strict//EN" "http://example.invalid/x.dtd">'
+     '<html><div id="bodyContent">&nbsp;<a href="./A.html"/></div></html>', ["./A.html"]),
+    ('<html><div ID="bodyContent"><a href="./A.html"/></div></html>', []),
+    ('<html><div id="bodyContent">&nbsp;<a href="./A.html"/></div></html>', None),
+    ('<html><div id="bodyContent"><a href="./A&amp;B.html"/><a HREF="./C.html"/></div></html>',
+     ["./A&B.html"]),
+    ('<html><div id="bodyContent"><div id="bodycontent"><a href="./A.html"/></div></div></html>',
+     ["./A.html"]),
+    ('<html><div id="bodyContent">x & y</div></html>', []),
+    ('<html><div id="bodyContent">x &y</div></html>', None),
+    ("", None),
+])
+def test_container_hrefs(html, hrefs):
+    from brightwork.operators.xhtml import container_hrefs
+
+    assert container_hrefs(html) == hrefs
