@@ -41,9 +41,18 @@ def article_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(articles: DataFrame, container_id: str = DEFAULT_CONTAINER_ID) -> DataFrame:
-    """``(line_id, page, well_formed, hrefs)``: strict parse of each page."""
-    return (articles.select("line_id", "page", "html")
-            .mapInArrow(lambda it: parse_batches(it, container_id), PARSED_SCHEMA))
+    """``(line_id, page, well_formed, hrefs)``: strict parse of each page.
+
+    Parsing is the costliest step per byte.  A dump read as fewer partitions
+    than the cluster has task slots (a few large compressed files) is spread
+    over all slots first; a dump that already has enough partitions is parsed
+    where it lies.
+    """
+    pages = articles.select("line_id", "page", "html")
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        pages = pages.repartition(slots)
+    return pages.mapInArrow(lambda it: parse_batches(it, container_id), PARSED_SCHEMA)
 
 
 def page_hrefs(parsed: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def rank_pages(lines: DataFrame, k: int = 100, iterations: int = 10, alpha: floa
     from brightwork.operators import pagerank
 
     parsed = parse_pages(article_pages(split_dump_lines(lines)), container_id)
-    graph = link_graph(merged_adjacency(page_links(page_hrefs(parsed))))
+    graph = link_graph(adjacency_from_hrefs(page_hrefs(parsed)))
     ranks = pagerank.pagerank(graph_nodes(graph), graph_edges(graph), iterations, alpha)
     return pagerank.top_pages(ranks, k)
 
@@ -94,6 +103,21 @@ def merged_adjacency(links: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("links")))).alias("links")))
 
 
+def adjacency_from_hrefs(hrefs: DataFrame, pattern: str = LINK_PATTERN) -> DataFrame:
+    """:func:`merged_adjacency` of :func:`page_links`, computed on exploded hrefs.
+
+    Each href is resolved by a code-generated projection instead of a lambda
+    over the array, and the per-page set is built by the aggregation that
+    merges repeated page lines anyway (``collect_set`` combines map-side, so
+    a page's repeated links are deduplicated before the shuffle).  Pages
+    whose hrefs all fail keep an empty list.
+    """
+    flat = hrefs.select("page", F.explode_outer("hrefs").alias("href"))
+    name = resolve_link(F.col("href"), pattern)
+    link = F.when((name != F.lit("")) & (name != F.col("page")), name)
+    return flat.groupBy("page").agg(F.array_sort(F.collect_set(link)).alias("links"))
+
+
 def link_graph(adjacency: DataFrame) -> DataFrame:
     """Adjacency of every node: parsed pages plus target-only pages with no links."""
     targets = adjacency.select(F.explode("links").alias("page")).distinct()

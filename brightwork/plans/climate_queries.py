@@ -83,7 +83,8 @@ def merge_station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's summaries are stored as their own batch folder, then merged."""
     out = work_dir(spark, "merge_station_summaries")
     summaries = climate.summarize(_obs(spark, data_dir), ("station_id", "year"))
-    summaries.write.partitionBy("year").parquet(out)
+    # One file per year: a year holds at most one summary row per station.
+    summaries.repartition("year").write.partitionBy("year").parquet(out)
     batches = spark.read.parquet(out)
     return climate.merge_summaries(batches)
 

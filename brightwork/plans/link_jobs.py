@@ -29,7 +29,7 @@ def link_graph_job(spark: SparkSession, dump_paths: Paths, output_dir: str,
     write_table(links.parse_pages(articles), f"{output_dir}/parsed", mode)
     parsed = spark.read.parquet(f"{output_dir}/parsed")
     write_table(links.dump_rejects(lines, parsed), f"{output_dir}/rejects", mode)
-    adjacency = links.merged_adjacency(links.page_links(links.page_hrefs(parsed)))
+    adjacency = links.adjacency_from_hrefs(links.page_hrefs(parsed))
     write_table(adjacency, f"{output_dir}/adjacency", mode)
     adjacency = spark.read.parquet(f"{output_dir}/adjacency")
     write_table(links.link_graph(adjacency), f"{output_dir}/graph", mode)

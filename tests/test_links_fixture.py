@@ -176,3 +176,14 @@ def test_container_hrefs(html, hrefs):
     from brightwork.operators.xhtml import container_hrefs
 
     assert container_hrefs(html) == hrefs
+
+
+def test_adjacency_paths_agree(spark, mid_dir):
+    from brightwork.plans import link_queries as lq
+
+    out = lq._link_tables(spark, mid_dir, "adjacency_paths")
+    hrefs = links.page_hrefs(spark.read.parquet(f"{out}/parsed"))
+    via_lists = {r.page: list(r.links) for r in links.merged_adjacency(links.page_links(hrefs)).collect()}
+    via_rows = {r.page: list(r.links) for r in links.adjacency_from_hrefs(hrefs).collect()}
+    assert via_lists == via_rows
+    assert any(not v for v in via_rows.values())
