@@ -19,6 +19,8 @@ executor cost one round at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,34 +86,76 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
-             alpha: float = ALPHA, start: DataFrame | None = None,
-             n: int | None = None, partitions: int | None = None) -> DataFrame:
-    """Ranks ``(page, out_degree, rank)`` after ``iterations`` rounds.
+def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
+                    alpha: float = ALPHA, start: DataFrame | None = None,
+                    n: int | None = None, partitions: int | None = None
+                    ) -> Iterator[tuple[int, DataFrame]]:
+    """Yield ``(round, ranks)`` for the start (round 0) and after every round.
 
-    ``start`` optionally gives ranks ``(page, rank)`` to continue from (for
-    example a saved snapshot); otherwise every node starts at 1/N.  Only N
-    ever reaches the driver.  An empty graph gives an empty result.
+    Each yielded table is checkpointed and hash-partitioned on ``page``.
     """
     n = nodes.count() if n is None else n
     parts = _partitions(nodes, partitions)
     if n == 0:
-        return nodes.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0)
+        yield 0, nodes.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0)
+        return
     if start is None:
         ranks = initial_ranks(nodes, n)
     else:
         ranks = nodes.select("page", "out_degree").join(start.select("page", "rank"), "page", "left")
         ranks = ranks.select("page", "out_degree", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"))
     ranks = cut_lineage(ranks.repartition(parts, "page"), keep_partitioning=True)
+    yield 0, ranks
     if iterations == 0:
-        return ranks
+        return
     edges_by_src = cut_lineage(edges.select("src", "dst").repartition(parts, "src"),
                                keep_partitioning=True)
-    for _ in range(iterations):
+    for k in range(1, iterations + 1):
         ranks = cut_lineage(pagerank_step(edges_by_src, ranks, n, alpha), keep_partitioning=True)
+        yield k, ranks
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
+             alpha: float = ALPHA, start: DataFrame | None = None,
+             n: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Ranks ``(page, out_degree, rank)`` after ``iterations`` rounds.
+
+    ``start`` optionally gives ranks ``(page, rank)`` to continue from (for
+    example a saved snapshot); otherwise every node starts at 1/N.  Only N
+    ever reaches the driver.  An empty graph gives an empty result.
+    """
+    ranks = None
+    for _, ranks in pagerank_rounds(nodes, edges, iterations, alpha, start, n, partitions):
+        pass
     return ranks
 
 
+def rank_changes(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
+                 alpha: float = ALPHA) -> DataFrame:
+    """Per round, the L1 and the largest change of any page's rank.
+
+    Consecutive rank tables share their partitioning, so each comparison is a
+    join without an exchange followed by a one-row aggregate.
+    """
+    rows = []
+    previous = None
+    for k, ranks in pagerank_rounds(nodes, edges, iterations, alpha):
+        if previous is not None:
+            diff = F.abs(F.col("cur.rank") - F.col("prev.rank"))
+            rows.append(ranks.alias("cur").join(previous.alias("prev"), "page")
+                        .agg(F.lit(k).alias("round"),
+                             F.coalesce(F.sum(diff), F.lit(0.0)).alias("l1_change"),
+                             F.coalesce(F.max(diff), F.lit(0.0)).alias("max_change")))
+        previous = ranks
+    if not rows:
+        spark = nodes.sparkSession
+        return spark.createDataFrame([], "round int, l1_change double, max_change double")
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
+    return out
+
+
 def top_pages(ranks: DataFrame, k: int = 100, digits: int | None = None) -> DataFrame:
     """The ``k`` highest ranks, ties by page name; ``position`` is 1-based.
 

@@ -134,6 +134,12 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_graph(spark, f"{out}/second/snapshot").select("page", "rank")
 
 
+def rank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L1 and largest change of the ranks in each of the ten rounds."""
+    graph = _graph(spark, data_dir, "rank_convergence")
+    return pagerank.rank_changes(links.graph_nodes(graph), links.graph_edges(graph), 10)
+
+
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "top_pages")
     return link_jobs.top_pages_job(spark, table_path(data_dir, DUMP), out, fmt="parquet")

@@ -187,3 +187,17 @@ def test_adjacency_paths_agree(spark, mid_dir):
     via_rows = {r.page: list(r.links) for r in links.adjacency_from_hrefs(hrefs).collect()}
     assert via_lists == via_rows
     assert any(not v for v in via_rows.values())
+
+
+def test_rank_changes_match_exact(spark, graph_dir):
+    graph = spark.read.parquet(f"{graph_dir}/graph")
+    changes = {r["round"]: (r.l1_change, r.max_change)
+               for r in pagerank.rank_changes(links.graph_nodes(graph), links.graph_edges(graph), 10).collect()}
+    assert sorted(changes) == list(range(1, 11))
+    adj = {**EXPECTED_ADJ, "D": []}
+    for k in range(1, 11):
+        before, after = _brute_force(adj, k - 1), _brute_force(adj, k)
+        diffs = [abs(float(after[p] - before[p])) for p in adj]
+        assert changes[k][0] == pytest.approx(sum(diffs), abs=1e-13)
+        assert changes[k][1] == pytest.approx(max(diffs), abs=1e-13)
+    assert changes[10][0] < changes[1][0]
