@@ -98,9 +98,42 @@ def run_to_end(aggregate: DataFrame, sink_dir: str, checkpoint: str) -> None:
         raise error
 
 
-def latest(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current table behind an update log: per key, the highest batch's row."""
+def _fold(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    newest = F.max_by(F.struct(*values, F.col("batch_id").alias("_batch")), F.col("batch_id")).alias("_row")
+    return (rows.groupBy(*keys).agg(newest)
+            .select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values],
+                    F.col("_row._batch").alias("batch_id")))
+
+
+def latest(spark: SparkSession, sink_dir: str, keys: Sequence[str],
+           snapshot_dir: str | None = None) -> DataFrame:
+    """The current table behind an update log: per key, the highest batch's row.
+
+    With a snapshot written by :func:`compact`, only batch folders newer than
+    the snapshot are read (the ``batch_id`` folder filter prunes the rest).
+    """
+    log = spark.read.parquet(sink_dir)
+    if snapshot_dir is not None:
+        snapshot = spark.read.parquet(snapshot_dir)
+        through = snapshot.agg(F.max("batch_id")).collect()[0][0]
+        if through is not None:
+            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(through)))
+    return _fold(log, keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, sink_dir: str, keys: Sequence[str], snapshot_dir: str,
+            previous_snapshot: str | None = None) -> None:
+    """Fold the update log (after ``previous_snapshot``, if given) into a new snapshot.
+
+    Each row keeps the batch it came from, so later reads start from the
+    snapshot and scan only newer batches.  Nothing is deleted: old batch
+    folders stay until a retention policy removes them.
+    """
     log = spark.read.parquet(sink_dir)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    if previous_snapshot is not None:
+        prior = spark.read.parquet(previous_snapshot)
+        through = prior.agg(F.max("batch_id")).collect()[0][0]
+        if through is not None:
+            log = prior.unionByName(log.where(F.col("batch_id") > F.lit(through)))
+    _fold(log, keys).write.parquet(snapshot_dir)
