@@ -167,7 +167,7 @@ def clean_checklists(fields: DataFrame) -> DataFrame:
 
 
 def checklist_features(fields: DataFrame) -> DataFrame:
-    """The contract view: id, label and the 19 named features."""
+    """Per kept checklist: id, label and the 19 named features as columns."""
     clean = clean_checklists(fields)
     return clean.select("line_id", "sampling_id", label().alias("label"),
                         *[F.col(f"f_{name}").alias(name) for name in FEATURE_NAMES])
