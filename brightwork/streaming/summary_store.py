@@ -65,10 +65,14 @@ def apply_load_days(spark: SparkSession, observations: DataFrame, store_dir: str
     """Merge every pending load day (up to ``through_day``) into the store.
 
     ``observations`` are raw readings with ``loaded_at``; validity and
-    element rules are those of the station means.  Returns the version now
-    current (unchanged when nothing was pending).
+    element rules are those of the station means.  A day is closed once
+    applied: readings of that day that arrive later are not added.  Readings
+    without a load time belong to no day and are never applied (they could
+    not be told apart from already applied ones on a rerun).  Returns the
+    version now current (unchanged when nothing was pending).
     """
-    with_day = observations.withColumn("load_day", F.to_date("loaded_at"))
+    with_day = (observations.withColumn("load_day", F.to_date("loaded_at"))
+                .where(F.col("load_day").isNotNull()))
     log = applied_days(spark, store_dir)
     pending = with_day
     if log is not None:
@@ -100,7 +104,8 @@ def apply_day_by_day(spark: SparkSession, observations: DataFrame, store_dir: st
     Same final table as :func:`apply_load_days`; one commit per day costs a
     job per day, so use it when each day's data arrives separately.
     """
-    with_day = observations.withColumn("load_day", F.to_date("loaded_at"))
+    with_day = (observations.withColumn("load_day", F.to_date("loaded_at"))
+                .where(F.col("load_day").isNotNull()))
     log = applied_days(spark, store_dir)
     pending = with_day.select("load_day").distinct()
     if log is not None:
