@@ -6,11 +6,13 @@ pages without out-links)::
     r0(v)     = 1/N
     rk+1(v)   = alpha/N + (1 - alpha) * (Dk/N + sum over u->v of rk(u) / out_degree(u))
 
-Physical plan per round: the edges are hash-partitioned on ``src`` once and
-kept; the ranks are hash-partitioned on ``page`` with the same partition
-count, so the edge-rank join needs no exchange.  The only shuffle per round
-is the partial-then-final sum of shares on ``dst``, whose output is again
-partitioned on the page and joins the previous ranks in place.  The dangling
+Physical plan per round: the edges are salted once (a source with many
+links is cut into slices of about E / partitions edges) and kept
+hash-partitioned on (source, slice).  Each round shuffles the share rows
+(one per source and slice, about N) to meet the edges, then sums shares per
+target with a partial aggregate before the second exchange; that output is
+partitioned on the page with the same count as the previous ranks and joins
+them in place.  The dangling
 mass is a one-row global aggregate joined as a broadcast of that single row.
 Each round is checkpointed to the shared checkpoint folder, which cuts the
 lineage (the plan would otherwise double every round) and lets a lost
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brightwork.session import cut_lineage
@@ -67,9 +69,49 @@ def complete_mass(nodes: DataFrame, incoming: DataFrame) -> DataFrame:
             .select("page", F.coalesce("mass", F.lit(0.0)).alias("mass")))
 
 
-def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, alpha: float = ALPHA) -> DataFrame:
-    """One round from ``ranks`` (page, out_degree, rank) to the next ranks."""
-    incoming = incoming_mass(contributions(edges, ranks))
+def _salts(out_degree: Column, edges_per_task: int) -> Column:
+    """How many slices a source's edges are cut into: one per ``edges_per_task`` links."""
+    return F.greatest(F.lit(1), F.ceil(out_degree / F.lit(edges_per_task))).cast("int")
+
+
+def salt_edges(edges: DataFrame, nodes: DataFrame, edges_per_task: int) -> DataFrame:
+    """Edges with a ``salt`` that cuts each high-out-degree source into slices.
+
+    A source with out-degree d gets ceil(d / edges_per_task) slices and each
+    of its edges goes to one slice by a hash of the target, so no source,
+    however many links it has, puts more than about ``edges_per_task`` edges
+    into one task.  Ordinary sources keep a single slice.
+    """
+    degree = nodes.select(F.col("page").alias("src"), "out_degree")
+    return (edges.join(degree, "src", "inner")
+            .select("src", "dst",
+                    F.pmod(F.xxhash64("dst"), _salts(F.col("out_degree"), edges_per_task))
+                    .cast("int").alias("salt")))
+
+
+def salted_contributions(salted: DataFrame, ranks: DataFrame, edges_per_task: int) -> DataFrame:
+    """:func:`contributions` for salted edges: each source's share row is
+    repeated once per slice and joined on (source, slice)."""
+    shares = (ranks.where(F.col("out_degree") > 0)
+              .select(F.col("page").alias("src"),
+                      (F.col("rank") / F.col("out_degree")).alias("share"),
+                      F.explode(F.sequence(F.lit(0), _salts(F.col("out_degree"), edges_per_task) - 1))
+                      .alias("salt")))
+    return salted.join(shares, ["src", "salt"], "inner").select("src", "dst", "share")
+
+
+def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, alpha: float = ALPHA,
+                  edges_per_task: int | None = None) -> DataFrame:
+    """One round from ``ranks`` (page, out_degree, rank) to the next ranks.
+
+    ``edges`` are plain ``(src, dst)`` or, with ``edges_per_task``, the
+    output of :func:`salt_edges`.
+    """
+    if edges_per_task:
+        contribs = salted_contributions(edges, ranks, edges_per_task)
+    else:
+        contribs = contributions(edges, ranks)
+    incoming = incoming_mass(contribs)
     dangling = F.broadcast(dangling_mass(ranks).withColumnRenamed("mass", "dangling"))
     return (ranks.select("page", "out_degree")
             .join(incoming, "page", "left")
@@ -108,10 +150,15 @@ def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERAT
     yield 0, ranks
     if iterations == 0:
         return
-    edges_by_src = cut_lineage(edges.select("src", "dst").repartition(parts, "src"),
-                               keep_partitioning=True)
+    # Edges are salted once and kept partitioned on (source, slice); each
+    # round shuffles only the share rows (about N of them) and the partial
+    # sums per target.
+    n_edges = edges.count()
+    per_task = max(1, -(-n_edges // parts))
+    salted = salt_edges(edges.select("src", "dst"), ranks.select("page", "out_degree"), per_task)
+    salted = cut_lineage(salted.repartition(parts, "src", "salt"), keep_partitioning=True)
     for k in range(1, iterations + 1):
-        ranks = cut_lineage(pagerank_step(edges_by_src, ranks, n, alpha), keep_partitioning=True)
+        ranks = cut_lineage(pagerank_step(salted, ranks, n, alpha, per_task), keep_partitioning=True)
         yield k, ranks
 
 

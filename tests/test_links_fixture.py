@@ -201,3 +201,14 @@ def test_rank_changes_match_exact(spark, graph_dir):
         assert changes[k][0] == pytest.approx(sum(diffs), abs=1e-13)
         assert changes[k][1] == pytest.approx(max(diffs), abs=1e-13)
     assert changes[10][0] < changes[1][0]
+
+
+def test_pagerank_with_a_hot_source_matches_exact(spark):
+    # One invented page links to most of the graph, so its edges are sliced.
+    adj = {"hot": [f"t{i}" for i in range(60)], "t0": ["hot"], "t1": ["t0", "hot"], "lone": []}
+    graph = spark.createDataFrame(list(adj.items()), "page string, links array<string>")
+    got = _ranks(pagerank.pagerank(links.graph_nodes(graph), links.graph_edges(graph), 10, partitions=8))
+    want = _brute_force(adj, 10)
+    assert set(got) == set(want)
+    for page, value in want.items():
+        assert got[page] == pytest.approx(float(value), abs=1e-14)

@@ -44,23 +44,39 @@ def test_checklist_lines_split_once(spark, mid_dir):
     assert plan.count("split(") == 1
 
 
-def test_pagerank_round_shuffles_only_the_shares(spark):
+def test_pagerank_round_shuffles_shares_not_edges(spark):
     graph = spark.createDataFrame([("a", ["b", "c"]), ("b", ["c"]), ("c", []), ("d", ["a"])],
                                   "page string, links array<string>")
     nodes, edges = links.graph_nodes(graph), links.graph_edges(graph)
     ranks = pagerank.pagerank(nodes, edges, 1, partitions=8)
-    by_src = cut_lineage(edges.repartition(8, "src"), keep_partitioning=True)
+    salted = cut_lineage(pagerank.salt_edges(edges, nodes, 1).repartition(8, "src", "salt"),
+                         keep_partitioning=True)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(pagerank.pagerank_step(by_src, ranks, 4))
+        plan = _plan(pagerank.pagerank_step(salted, ranks, 4, edges_per_task=1))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "hashpartitioning(dst" in plan
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert any("hashpartitioning(dst" in line for line in exchanges)
+    assert any("hashpartitioning(src" in line and "salt" in line for line in exchanges)
+    # The salted edges themselves are never exchanged.
+    edge_scan = [line for line in plan.split("\n") if "Scan ExistingRDD[src" in line and "dst" in line]
+    assert edge_scan
     assert "BroadcastExchange" in plan
 
 
+def test_hot_source_is_sliced(spark):
+    hot = [("hot", [f"t{i}" for i in range(100)]), ("cold", ["hot"])]
+    graph = spark.createDataFrame(hot, "page string, links array<string>")
+    salted = pagerank.salt_edges(links.graph_edges(graph), links.graph_nodes(graph), 10)
+    per_slice = {r.salt: r["count"] for r in salted.where("src = 'hot'").groupBy("salt").count().collect()}
+    assert len(per_slice) == 10
+    assert sum(per_slice.values()) == 100
+    assert salted.where("src = 'cold'").select("salt").distinct().count() == 1
+
+
 def test_python_runs_only_in_the_page_parser(spark):
     lines = spark.createDataFrame([(1, "A:<html/>")], "line_id bigint, line string")
     parsed = links.parse_pages(links.article_pages(links.split_dump_lines(lines)))
