@@ -206,7 +206,7 @@ def test_rank_changes_match_exact(spark, graph_dir):
 def test_pagerank_with_a_hot_source_matches_exact(spark):
     # One invented page links to most of the graph, so its edges are sliced.
     adj = {"hot": [f"t{i}" for i in range(60)], "t0": ["hot"], "t1": ["t0", "hot"], "lone": []}
-    graph = spark.createDataFrame(list(adj.items()), "page string, links array<string>")
+    graph = links.link_graph(spark.createDataFrame(list(adj.items()), "page string, links array<string>"))
     got = _ranks(pagerank.pagerank(links.graph_nodes(graph), links.graph_edges(graph), 10, partitions=8))
     want = _brute_force(adj, 10)
     assert set(got) == set(want)
