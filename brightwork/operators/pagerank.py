@@ -6,13 +6,14 @@ pages without out-links)::
     r0(v)     = 1/N
     rk+1(v)   = alpha/N + (1 - alpha) * (Dk/N + sum over u->v of rk(u) / out_degree(u))
 
-Physical plan per round: the edges are salted once (a source with many
-links is cut into slices of about E / partitions edges) and kept
-hash-partitioned on (source, slice).  Each round shuffles the share rows
-(one per source and slice, about N) to meet the edges, then sums shares per
-target with a partial aggregate before the second exchange; that output is
-partitioned on the page with the same count as the previous ranks and joins
-them in place.  The dangling
+Physical plan per round: the edges are laid out once and kept.  Normally
+they are hash-partitioned on ``src`` with the same partition count as the
+ranks (partitioned on ``page``), so the edge-rank join needs no exchange and
+the only shuffle is the partial-then-final sum of shares on ``dst``, whose
+output joins the previous ranks in place.  When some source has more links
+than a task's share of all edges, the edges are salted instead (such a
+source is cut into slices of about E / partitions edges) and each round
+also shuffles the share rows, one per source and slice, to meet them.  The dangling
 mass is a one-row global aggregate joined as a broadcast of that single row.
 Each round is checkpointed to the shared checkpoint folder, which cuts the
 lineage (the plan would otherwise double every round) and lets a lost
@@ -150,15 +151,23 @@ def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERAT
     yield 0, ranks
     if iterations == 0:
         return
-    # Edges are salted once and kept partitioned on (source, slice); each
-    # round shuffles only the share rows (about N of them) and the partial
-    # sums per target.
-    n_edges = edges.count()
+    # One small action sizes the edge layout: the edge count and the largest
+    # out-degree.  If some source has more links than a task's share of all
+    # edges, the edges are salted and kept partitioned on (source, slice) and
+    # each round also shuffles the share rows (about N of them).  Otherwise
+    # the edges are kept partitioned on the source, co-partitioned with the
+    # ranks, and the only shuffle per round is the partial sums per target.
+    n_edges, max_degree = ranks.agg(F.coalesce(F.sum("out_degree"), F.lit(0)),
+                                    F.coalesce(F.max("out_degree"), F.lit(0))).collect()[0]
     per_task = max(1, -(-n_edges // parts))
-    salted = salt_edges(edges.select("src", "dst"), ranks.select("page", "out_degree"), per_task)
-    salted = cut_lineage(salted.repartition(parts, "src", "salt"), keep_partitioning=True)
+    if max_degree > per_task:
+        layout = salt_edges(edges.select("src", "dst"), ranks.select("page", "out_degree"), per_task)
+        layout = cut_lineage(layout.repartition(parts, "src", "salt"), keep_partitioning=True)
+    else:
+        per_task = None
+        layout = cut_lineage(edges.select("src", "dst").repartition(parts, "src"), keep_partitioning=True)
     for k in range(1, iterations + 1):
-        ranks = cut_lineage(pagerank_step(salted, ranks, n, alpha, per_task), keep_partitioning=True)
+        ranks = cut_lineage(pagerank_step(layout, ranks, n, alpha, per_task), keep_partitioning=True)
         yield k, ranks
 
 

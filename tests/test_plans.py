@@ -83,3 +83,19 @@ def test_python_runs_only_in_the_page_parser(spark):
     plan = _plan(links.page_links(links.page_hrefs(parsed)))
     assert plan.count("MapInArrow") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_pagerank_round_without_hot_sources_shuffles_once(spark):
+    graph = spark.createDataFrame([("a", ["b", "c"]), ("b", ["c"]), ("c", []), ("d", ["a"])],
+                                  "page string, links array<string>")
+    nodes, edges = links.graph_nodes(graph), links.graph_edges(graph)
+    ranks = pagerank.pagerank(nodes, edges, 1, partitions=8)
+    by_src = cut_lineage(edges.repartition(8, "src"), keep_partitioning=True)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(pagerank.pagerank_step(by_src, ranks, 4))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(dst" in plan
