@@ -152,8 +152,13 @@ def graph_edges(graph: DataFrame) -> DataFrame:
 
 
 def unlinked_pages(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes that are the target of no edge."""
-    return nodes.join(edges.select(F.col("dst").alias("page")), "page", "left_anti")
+    """Nodes that are the target of no edge.
+
+    Targets are deduplicated first (a partial aggregate per task), so a page
+    linked from everywhere reaches the anti-join as one row, not one per link.
+    """
+    targets = edges.select(F.col("dst").alias("page")).distinct()
+    return nodes.join(targets, "page", "left_anti")
 
 
 def dangling_pages(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
