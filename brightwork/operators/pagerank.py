@@ -83,11 +83,15 @@ def salt_edges(edges: DataFrame, nodes: DataFrame, edges_per_task: int) -> DataF
     however many links it has, puts more than about ``edges_per_task`` edges
     into one task.  Ordinary sources keep a single slice.
     """
-    degree = nodes.select(F.col("page").alias("src"), "out_degree")
-    return (edges.join(degree, "src", "inner")
-            .select("src", "dst",
-                    F.pmod(F.xxhash64("dst"), _salts(F.col("out_degree"), edges_per_task))
-                    .cast("int").alias("salt")))
+    # Only sources with more than edges_per_task links get slices.  Their
+    # out-degrees sum to at most E, so there are at most E / edges_per_task
+    # of them (the partition count): a proven bound that makes broadcasting
+    # them safe, and the edges are never shuffled for this lookup.
+    hot = (nodes.where(F.col("out_degree") > edges_per_task)
+           .select(F.col("page").alias("src"), F.col("out_degree").alias("hot_degree")))
+    slices = _salts(F.coalesce(F.col("hot_degree"), F.lit(1)), edges_per_task)
+    return (edges.join(F.broadcast(hot), "src", "left")
+            .select("src", "dst", F.pmod(F.xxhash64("dst"), slices).cast("int").alias("salt")))
 
 
 def salted_contributions(salted: DataFrame, ranks: DataFrame, edges_per_task: int) -> DataFrame:
