@@ -24,9 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brightwork.functions import java_double_string
 from brightwork.session import cut_lineage
 
 ALPHA = 0.15
@@ -224,8 +225,6 @@ def top_pages(ranks: DataFrame, k: int = 100, digits: int | None = None) -> Data
     differ only by summation order (last bits) tie and order by name the
     same way in every run.
     """
-    from pyspark.sql import Window
-
     if digits is not None:
         ranks = ranks.withColumn("rank", F.round("rank", digits))
     top = ranks.orderBy(F.col("rank").desc(), F.col("page").asc()).limit(k)
@@ -235,8 +234,6 @@ def top_pages(ranks: DataFrame, k: int = 100, digits: int | None = None) -> Data
 
 def top_pages_lines(top: DataFrame) -> DataFrame:
     """``page<TAB>rank`` and ``(page,rank)`` lines, ranks in Java notation."""
-    from brightwork.functions import java_double_string
-
     rank_text = java_double_string("rank")
     return top.select(
         "position",

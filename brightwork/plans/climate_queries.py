@@ -14,7 +14,6 @@ from brightwork.operators import climate
 from brightwork.plans import climate_jobs
 from brightwork.plans.tables import table, table_path
 from brightwork.session import work_dir
-from brightwork.sources import write_table
 
 OBS = "weather_obs"
 

@@ -9,7 +9,6 @@ check these queries against hand-worked graphs and a brute-force PageRank.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brightwork.operators import links, pagerank
 from brightwork.plans import link_jobs
@@ -162,6 +161,3 @@ def top_pages_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     link_jobs.top_pages_job(spark, table_path(data_dir, DUMP), out, fmt="parquet")
     return link_jobs.top_pages_from_snapshot(spark, f"{out}/ranks/snapshot")
 
-
-def sorted_links(graph: DataFrame) -> DataFrame:
-    return graph.select("page", F.array_sort("links").alias("links"))

@@ -9,7 +9,6 @@ what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,11 +71,3 @@ def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     finally:
         spark.conf.set(key, previous)
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -97,7 +97,7 @@ def test_vector_metadata(spark):
     vec = checklists.feature_vector(ex)
     attrs = vec.schema["features"].metadata["ml_attr"]["attrs"]
     nominal = {a["idx"]: a["num_vals"] for a in attrs["nominal"]}
-    assert nominal == {0: 6, 1: 13, 9: 38, 10: 10, 11: 10, 12: 10}
+    assert nominal == {0: 6, 1: 13, 9: 38, 10: 10, 11: 10, 12: 10} == checklists.CATEGORICAL_ARITY
 
 
 def test_split_is_stable_and_bounded(spark):

@@ -71,6 +71,9 @@ def test_series_and_merge(spark, obs_dir):
               for r in climate.station_series(climate.yearly_means(obs)).collect()}
     assert series == {"S1": [(1991, -50.0, 150.0), (1992, 10.0, 330.0)],
                       "S2": [(1991, None, 70.0)], "S3": [(1992, -20.0, None)]}
+    flat = sorted(tuple(r) for r in climate.flatten_series(
+        climate.station_series(climate.yearly_means(obs))).collect())
+    assert flat == sorted(tuple(r) for r in climate.yearly_means(obs).collect())
     yearly = climate.summarize(obs, ("station_id", "year"))
     batches = [yearly.where(f"year = {y}") for y in (1991, 1992)]
     merged = _rows(climate.merge_summaries(*batches))
