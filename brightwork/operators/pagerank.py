@@ -128,10 +128,18 @@ def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, alpha: float = ALP
                     .alias("rank")))
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+# Edges per partition when the partition count is derived from the graph:
+# a few million short (source, target) rows, well within one task's memory.
+EDGES_PER_PARTITION = 2_000_000
+
+
+def _partitions(df: DataFrame, n_edges: int, partitions: int | None) -> int:
+    """Partitions for edges and ranks: given, or one per EDGES_PER_PARTITION
+    edges and never fewer than the cluster's task slots."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return max(slots, -(-n_edges // EDGES_PER_PARTITION))
 
 
 def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
@@ -142,8 +150,13 @@ def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERAT
 
     Each yielded table is checkpointed and hash-partitioned on ``page``.
     """
-    n = nodes.count() if n is None else n
-    parts = _partitions(nodes, partitions)
+    # One small action over the nodes sizes everything: N, the edge count
+    # (sum of out-degrees) and the largest out-degree.
+    count, n_edges, max_degree = nodes.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("out_degree"), F.lit(0)),
+        F.coalesce(F.max("out_degree"), F.lit(0))).collect()[0]
+    n = count if n is None else n
+    parts = _partitions(nodes, n_edges, partitions)
     if n == 0:
         yield 0, nodes.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0)
         return
@@ -156,14 +169,11 @@ def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERAT
     yield 0, ranks
     if iterations == 0:
         return
-    # One small action sizes the edge layout: the edge count and the largest
-    # out-degree.  If some source has more links than a task's share of all
-    # edges, the edges are salted and kept partitioned on (source, slice) and
-    # each round also shuffles the share rows (about N of them).  Otherwise
-    # the edges are kept partitioned on the source, co-partitioned with the
-    # ranks, and the only shuffle per round is the partial sums per target.
-    n_edges, max_degree = ranks.agg(F.coalesce(F.sum("out_degree"), F.lit(0)),
-                                    F.coalesce(F.max("out_degree"), F.lit(0))).collect()[0]
+    # If some source has more links than a task's share of all edges, the
+    # edges are salted and kept partitioned on (source, slice) and each round
+    # also shuffles the share rows (about N of them).  Otherwise the edges
+    # are kept partitioned on the source, co-partitioned with the ranks, and
+    # the only shuffle per round is the partial sums per target.
     per_task = max(1, -(-n_edges // parts))
     if max_degree > per_task:
         layout = salt_edges(edges.select("src", "dst"), ranks.select("page", "out_degree"), per_task)
@@ -172,7 +182,8 @@ def pagerank_rounds(nodes: DataFrame, edges: DataFrame, iterations: int = ITERAT
         per_task = None
         layout = cut_lineage(edges.select("src", "dst").repartition(parts, "src"), keep_partitioning=True)
     for k in range(1, iterations + 1):
-        ranks = cut_lineage(pagerank_step(layout, ranks, n, alpha, per_task), keep_partitioning=True)
+        ranks = cut_lineage(pagerank_step(layout, ranks, n, alpha, per_task),
+                            keep_partitioning=True, shuffle_partitions=parts)
         yield k, ranks
 
 

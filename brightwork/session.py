@@ -51,23 +51,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/brightwork-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_partitioning: bool = False,
+                shuffle_partitions: int | None = None) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     With ``keep_partitioning`` the checkpoint job runs without adaptive
     re-planning, so the checkpointed table reports the hash partitioning it
     was written with and a later join on that key needs no exchange (an
     adaptively planned checkpoint reports its partitioning as unknown).
+    ``shuffle_partitions`` fixes the partition count of the exchanges planned
+    for ``df`` (so they match tables it joins that were partitioned before).
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    if not keep_partitioning:
-        return df.checkpoint(eager=True)
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {}
+    if keep_partitioning:
+        settings["spark.sql.adaptive.enabled"] = "false"
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return df.checkpoint(eager=True)
     finally:
-        spark.conf.set(key, previous)
-
+        for key, value in previous.items():
+            spark.conf.set(key, value)
