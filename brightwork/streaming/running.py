@@ -72,11 +72,13 @@ def running_word_count(lines: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- execution
 
 def run_update_log(aggregate: DataFrame, sink_dir: str, checkpoint: str,
-                   once: bool = True) -> StreamingQuery:
+                   once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``aggregate`` in update mode, logging each batch's changed rows.
 
     ``once=True`` processes everything available now (in as many batches as
     the source allows) and stops; otherwise the query keeps running.
+    ``state_partitions`` sizes the state store on the first start (size it to
+    the number of keys); a restart keeps the count stored in the checkpoint.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -86,12 +88,22 @@ def run_update_log(aggregate: DataFrame, sink_dir: str, checkpoint: str,
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: write_batch(batch.drop("batch_id"), batch_id)))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def run_to_end(aggregate: DataFrame, sink_dir: str, checkpoint: str) -> None:
+    spark = aggregate.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_to_end(aggregate: DataFrame, sink_dir: str, checkpoint: str,
+               state_partitions: int | None = None) -> None:
     """Process all available input, then stop; errors in the stream are raised."""
-    query = run_update_log(aggregate, sink_dir, checkpoint, once=True)
+    query = run_update_log(aggregate, sink_dir, checkpoint, once=True,
+                           state_partitions=state_partitions)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
