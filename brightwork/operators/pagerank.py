@@ -14,7 +14,7 @@ output joins the previous ranks in place.  When some source has more links
 than a task's share of all edges, the edges are salted instead (such a
 source is cut into slices of about E / partitions edges) and each round
 also shuffles the share rows, one per source and slice, to meet them.  The dangling
-mass is a one-row global aggregate joined as a broadcast of that single row.
+mass is a one-row global aggregate used as a scalar subquery.
 Each round is checkpointed to the shared checkpoint folder, which cuts the
 lineage (the plan would otherwise double every round) and lets a lost
 executor cost one round at most.
@@ -118,13 +118,14 @@ def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, alpha: float = ALP
     else:
         contribs = contributions(edges, ranks)
     incoming = incoming_mass(contribs)
-    dangling = F.broadcast(dangling_mass(ranks).withColumnRenamed("mass", "dangling"))
+    # The dangling mass is one number: a scalar subquery evaluated once per
+    # round and used as a value in the projection.
+    dangling = dangling_mass(ranks).scalar()
     return (ranks.select("page", "out_degree")
             .join(incoming, "page", "left")
-            .crossJoin(dangling)
             .select("page", "out_degree",
                     (F.lit(alpha / n) + F.lit(1.0 - alpha) *
-                     (F.col("dangling") / F.lit(float(n)) + F.coalesce("mass", F.lit(0.0))))
+                     (dangling / F.lit(float(n)) + F.coalesce("mass", F.lit(0.0))))
                     .alias("rank")))
 
 

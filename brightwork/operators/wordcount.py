@@ -31,11 +31,10 @@ def word_count_lines(counts: DataFrame) -> DataFrame:
 
 def corpus_totals(lines: DataFrame, column: str = "line") -> DataFrame:
     """Lines read, tokens found and distinct tokens, as one row."""
-    per_line = (lines.agg(F.count(F.lit(1)).alias("n_lines"),
-                          F.coalesce(F.sum(F.size(tokenize(column))), F.lit(0)).cast("bigint")
-                          .alias("n_tokens")))
     distinct = word_count(lines, column).agg(F.count(F.lit(1)).alias("n_words"))
-    return per_line.crossJoin(distinct)
+    return lines.agg(F.count(F.lit(1)).alias("n_lines"),
+                     F.coalesce(F.sum(F.size(tokenize(column))), F.lit(0)).cast("bigint").alias("n_tokens"),
+                     distinct.scalar().alias("n_words"))
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:

@@ -61,10 +61,10 @@ def test_pagerank_round_shuffles_shares_not_edges(spark):
     assert len(exchanges) == 2
     assert any("hashpartitioning(dst" in line for line in exchanges)
     assert any("hashpartitioning(src" in line and "salt" in line for line in exchanges)
+    assert "Subquery" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
     # The salted edges themselves are never exchanged.
     edge_scan = [line for line in plan.split("\n") if "Scan ExistingRDD[src" in line and "dst" in line]
     assert edge_scan
-    assert "BroadcastExchange" in plan
 
 
 def test_hot_source_is_sliced(spark):
