@@ -54,7 +54,13 @@ def test_top_pages_order(spark, mid_dir):
     assert [r.page for r in from_snapshot] == [r.page for r in top]
 
 
-def test_graph_laws(spark, mid_dir):
+@pytest.fixture(params=["mid_dir", "odd_dir"])
+def dump_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_graph_laws(spark, dump_dir):
+    mid_dir = dump_dir
     nodes = lq.graph_nodes(spark, mid_dir)
     edges = lq.graph_edges(spark, mid_dir)
     assert nodes.agg({"out_degree": "sum"}).collect()[0][0] == edges.count()
@@ -68,7 +74,8 @@ def test_graph_laws(spark, mid_dir):
     assert total_share == pytest.approx(1 - dangling, abs=1e-12)
 
 
-def test_rejects_account_for_every_unused_line(spark, mid_dir):
+def test_rejects_account_for_every_unused_line(spark, dump_dir):
+    mid_dir = dump_dir
     total = spark.read.parquet(f"{mid_dir}/page_dump.parquet").count()
     used = lq.page_hrefs(spark, mid_dir).count()
     rejected = lq.dump_rejects(spark, mid_dir).count()
