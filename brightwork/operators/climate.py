@@ -120,6 +120,26 @@ def station_series(yearly: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(entry)).alias("series")))
 
 
+def station_coverage(obs: DataFrame) -> DataFrame:
+    """Per station: span of years and readings by kind, usable or not.
+
+    ``first_year`` and ``last_year`` span the usable readings (NULL when the
+    station has none); ``n_tmin``, ``n_tmax`` and ``n_other`` count usable
+    readings whose element is exactly TMIN, exactly TMAX or anything else;
+    ``n_unusable`` counts readings without a value or an eight-digit date.
+    One pass with a partial aggregate, like the means.
+    """
+    usable = F.coalesce(valid_condition(), F.lit(False))
+    year = F.when(usable, F.substring("obs_date", 1, 4).cast("int"))
+    element = F.col("element")
+    return (obs.groupBy("station_id")
+            .agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"),
+                 F.count_if(usable & (element == TMIN)).alias("n_tmin"),
+                 F.count_if(usable & (element == TMAX)).alias("n_tmax"),
+                 F.count_if(usable & ~element.isin(TMIN, TMAX)).alias("n_other"),
+                 F.count_if(~usable).alias("n_unusable")))
+
+
 # -------------------------------------------------------------- summaries
 
 SUMMARY_MEASURES = ("sum_tmin", "n_tmin", "sum_tmax", "n_tmax")

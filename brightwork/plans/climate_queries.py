@@ -74,6 +74,10 @@ def series_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{out}/report").withColumnRenamed("value", "line")
 
 
+def station_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.station_coverage(_obs(spark, data_dir))
+
+
 def station_year_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.summarize(_obs(spark, data_dir), ("station_id", "year"))
 
@@ -144,6 +148,18 @@ WHERE {_VALID} AND element IN ('TMIN', 'TMAX')
 GROUP BY 1, 2
 """
 
+STATION_ELEMENT_COVERAGE_SQL = f"""
+SELECT station_id,
+       min(CASE WHEN {_VALID} THEN CAST(substr(obs_date, 1, 4) AS INTEGER) END) AS first_year,
+       max(CASE WHEN {_VALID} THEN CAST(substr(obs_date, 1, 4) AS INTEGER) END) AS last_year,
+       count(*) FILTER (WHERE coalesce({_VALID}, false) AND element = 'TMIN') AS n_tmin,
+       count(*) FILTER (WHERE coalesce({_VALID}, false) AND element = 'TMAX') AS n_tmax,
+       count(*) FILTER (WHERE coalesce({_VALID}, false) AND element NOT IN ('TMIN', 'TMAX')) AS n_other,
+       count(*) FILTER (WHERE NOT coalesce({_VALID}, false)) AS n_unusable
+FROM weather_obs
+GROUP BY station_id
+"""
+
 OBSERVATIONS_TYPED_SQL = f"""
 SELECT station_id, obs_date, element, value, CAST(substr(obs_date, 1, 4) AS INTEGER) AS year
 FROM weather_obs

@@ -110,3 +110,11 @@ def test_malformed_csv_fails(spark, scratch):
         fh.write("S1,19910101,TMAX,not-a-number,,,E,\n")
     with pytest.raises(Exception):
         climate.station_means(read_observations(spark, path)).collect()
+
+
+def test_station_coverage(spark, obs_dir):
+    got = _rows(climate.station_coverage(read_observations(spark, obs_dir)))
+    assert got["S1"] == (1991, 1992, 2, 3, 1, 0)
+    assert got["S4"] == (1991, 1991, 0, 0, 1, 0)
+    assert got["S5"] == (None, None, 0, 0, 0, 2)
+    assert got["S6"] == (1992, 1992, 0, 0, 2, 0)

@@ -17,6 +17,7 @@ CASES = [
     (cq.observations_typed, cq.OBSERVATIONS_TYPED_SQL),
     (cq.observation_quarantine, cq.OBSERVATION_QUARANTINE_SQL),
     (cq.merge_station_summaries, cq.STATION_MEANS_SQL),
+    (cq.station_element_coverage, cq.STATION_ELEMENT_COVERAGE_SQL),
 ]
 
 
@@ -35,3 +36,8 @@ def test_quarantine_plus_typed_is_input(spark, mid_dir):
 def test_summary_upsert_matches_single_pass(spark, mid_dir):
     from tests.oracle import assert_same_rows as same
     same(cq.station_summary_upsert(spark, mid_dir), mid_dir, cq.STATION_SUMMARY_UPSERT_SQL)
+
+
+def test_coverage_on_odd_tables(spark, odd_dir):
+    from tests.oracle import assert_same_rows as same
+    same(cq.station_element_coverage(spark, odd_dir), odd_dir, cq.STATION_ELEMENT_COVERAGE_SQL)
