@@ -27,3 +27,40 @@ def test_link_graph_then_rank(spark, scratch):
     top = spark.read.parquet(f"{scratch}/ranks/top").orderBy("position").collect()
     assert [r.page for r in top] == ["P", "Q"]
     assert abs(top[0].rank - 0.5) < 1e-12
+
+
+def test_train_then_score(spark, scratch):
+    from tests.test_checklist_fixture import make_line
+
+    # Invented checklist lines: presence in months 4-8.
+    labeled = [make_line(p0=f"S{i}", p5=str(1 + i % 12), p26="3" if 4 <= 1 + i % 12 <= 8 else "0")
+               for i in range(240)]
+    unlabeled = [make_line(p0=f"S0{i}", p5=str(1 + i % 12), p26="?") for i in range(24)]
+    with open(f"{scratch}/labeled.csv", "w") as fh:
+        fh.write("\n".join(labeled) + "\n")
+    with open(f"{scratch}/unlabeled.csv", "w") as fh:
+        fh.write("\n".join(unlabeled) + "\n")
+    run(["train", f"{scratch}/labeled.csv", "--model", f"{scratch}/model", "--output", f"{scratch}/train"], spark)
+    metrics = spark.read.parquet(f"{scratch}/train/metrics").collect()[0]
+    assert metrics.n_train + metrics.n_test == 240
+    run(["score", f"{scratch}/unlabeled.csv", "--model", f"{scratch}/model", "--output", f"{scratch}/score",
+         "--single-file"], spark)
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/score/lines").collect())
+    assert len(lines) == 24 and all(line.startswith("S0") for line in lines)
+    assert {line.split(",")[1] for line in lines} <= {"0", "1"}
+
+
+def test_summary_upsert(spark, scratch):
+    from brightwork.streaming import summary_store
+
+    # Invented readings with load times.
+    with open(f"{scratch}/obs.csv", "w") as fh:
+        fh.write("S1,19910101,TMAX,100,,,E,\n")
+    obs = spark.read.schema("station_id string, obs_date string, element string, value double, "
+                            "m_flag string, q_flag string, s_flag string, obs_time string").csv(f"{scratch}/obs.csv")
+    from pyspark.sql import functions as F
+    obs.withColumn("loaded_at", F.lit("1991-01-02 10:00:00").cast("timestamp_ntz")).write.parquet(f"{scratch}/p")
+    run(["summary-upsert", f"{scratch}/p", "--store", f"{scratch}/store"], spark)
+    run(["summary-upsert", f"{scratch}/p", "--store", f"{scratch}/store"], spark)
+    rows = summary_store.stored_summary(spark, f"{scratch}/store").collect()
+    assert [(r.station_id, r.n_tmax, r.mean_tmax) for r in rows] == [("S1", 1, 100.0)]
