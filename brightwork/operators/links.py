@@ -118,11 +118,18 @@ def adjacency_from_hrefs(hrefs: DataFrame, pattern: str = LINK_PATTERN) -> DataF
     return flat.groupBy("page").agg(F.array_sort(F.collect_set(link)).alias("links"))
 
 
-def link_graph(adjacency: DataFrame) -> DataFrame:
-    """Adjacency of every node: parsed pages plus target-only pages with no links."""
+def link_graph(adjacency: DataFrame, mark_parsed: bool = False) -> DataFrame:
+    """Adjacency of every node: parsed pages plus target-only pages with no links.
+
+    ``mark_parsed`` adds ``parsed``: true for pages of ``adjacency``, false
+    for pages that are only link targets.
+    """
     targets = adjacency.select(F.explode("links").alias("page")).distinct()
     target_only = (targets.join(adjacency.select("page"), "page", "left_anti")
                    .select("page", F.array().cast("array<string>").alias("links")))
+    if mark_parsed:
+        return (adjacency.select("page", "links", F.lit(True).alias("parsed"))
+                .unionByName(target_only.withColumn("parsed", F.lit(False))))
     return adjacency.unionByName(target_only)
 
 
@@ -167,3 +174,8 @@ def dangling_pages(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
     return (nodes.where(F.col("out_degree") == 0)
             .join(parsed_names, "page", "left")
             .select("page", F.coalesce("parsed", F.lit(False)).alias("parsed")))
+
+
+def dangling_pages_of(graph: DataFrame) -> DataFrame:
+    """:func:`dangling_pages` of a graph written with its ``parsed`` flag."""
+    return graph.where(F.size("links") == 0).select("page", "parsed")

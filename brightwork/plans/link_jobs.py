@@ -23,16 +23,18 @@ RANK_DIGITS = 15
 
 def link_graph_job(spark: SparkSession, dump_paths: Paths, output_dir: str,
                    fmt: str = "text", mode: str = "errorifexists") -> DataFrame:
-    """Parse the dump once and write ``parsed/``, ``rejects/``, ``adjacency/`` and ``graph/``."""
+    """Parse the dump once and write ``parsed/``, ``rejects/`` and ``graph/``.
+
+    ``graph/`` holds ``(page, links, parsed)``: every node with its sorted
+    links, ``parsed`` false for pages that are only link targets.
+    """
     lines = read_page_dump(spark, dump_paths, fmt)
     articles = links.article_pages(links.split_dump_lines(lines))
     write_table(links.parse_pages(articles), f"{output_dir}/parsed", mode)
     parsed = spark.read.parquet(f"{output_dir}/parsed")
     write_table(links.dump_rejects(lines, parsed), f"{output_dir}/rejects", mode)
     adjacency = links.adjacency_from_hrefs(links.page_hrefs(parsed))
-    write_table(adjacency, f"{output_dir}/adjacency", mode)
-    adjacency = spark.read.parquet(f"{output_dir}/adjacency")
-    write_table(links.link_graph(adjacency), f"{output_dir}/graph", mode)
+    write_table(links.link_graph(adjacency, mark_parsed=True), f"{output_dir}/graph", mode)
     return spark.read.parquet(f"{output_dir}/graph")
 
 

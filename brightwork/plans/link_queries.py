@@ -26,6 +26,11 @@ def _link_tables(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _graph(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The written link graph ``(page, links)``."""
+    return _flagged_graph(spark, data_dir, name).select("page", "links")
+
+
+def _flagged_graph(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{_link_tables(spark, data_dir, name)}/graph")
 
 
@@ -53,7 +58,8 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{_link_tables(spark, data_dir, 'merged_adjacency')}/adjacency")
+    graph = _flagged_graph(spark, data_dir, "merged_adjacency")
+    return graph.where("parsed").select("page", "links")
 
 
 def link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +84,7 @@ def unlinked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _link_tables(spark, data_dir, "dangling_pages")
-    graph = spark.read.parquet(f"{out}/graph")
-    adjacency = spark.read.parquet(f"{out}/adjacency")
-    return links.dangling_pages(links.graph_nodes(graph), adjacency)
+    return links.dangling_pages_of(_flagged_graph(spark, data_dir, "dangling_pages"))
 
 
 def _initial(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -51,10 +51,12 @@ def graph_dir(spark, dump_path, scratch):
 
 
 def test_adjacency_and_graph(spark, graph_dir):
-    adj = {r.page: list(r.links) for r in spark.read.parquet(f"{graph_dir}/adjacency").collect()}
+    written = spark.read.parquet(f"{graph_dir}/graph")
+    adj = {r.page: list(r.links) for r in written.where("parsed").collect()}
     assert adj == EXPECTED_ADJ
-    graph = {r.page: list(r.links) for r in spark.read.parquet(f"{graph_dir}/graph").collect()}
+    graph = {r.page: list(r.links) for r in written.collect()}
     assert graph == {**EXPECTED_ADJ, "D": []}
+    assert [r.page for r in written.where("NOT parsed").collect()] == ["D"]
 
 
 def test_rejects(spark, graph_dir):
@@ -66,9 +68,10 @@ def test_graph_views(spark, graph_dir):
     graph = spark.read.parquet(f"{graph_dir}/graph")
     nodes, edges = links.graph_nodes(graph), links.graph_edges(graph)
     assert {r.page for r in links.unlinked_pages(nodes, edges).collect()} == {"E", "F"}
-    adjacency = spark.read.parquet(f"{graph_dir}/adjacency")
+    adjacency = graph.where("parsed")
     dangling = {r.page: r.parsed for r in links.dangling_pages(nodes, adjacency).collect()}
     assert dangling == {"D": False, "F": True}
+    assert {r.page: r.parsed for r in links.dangling_pages_of(graph).collect()} == dangling
     assert pagerank.dangling_mass(pagerank.initial_ranks(nodes)).collect()[0].mass == pytest.approx(1 / 3)
     shares = pagerank.contributions(edges, pagerank.initial_ranks(nodes)).agg({"share": "sum"}).collect()
     assert shares[0][0] == pytest.approx(2 / 3)
