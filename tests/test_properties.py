@@ -51,3 +51,41 @@ def test_repartitioning_changes_nothing(spark, mid_dir):
     again = sorted((r.station_id, [tuple(e) for e in r.series])
                    for r in climate.station_series(climate.yearly_means(obs)).collect())
     assert series == again
+
+
+def _form_decode_or_raw(text: str) -> str:
+    """Form decoding with strict escapes and strict UTF-8; the raw text on failure."""
+    out = bytearray()
+    i = 0
+    try:
+        while i < len(text):
+            ch = text[i]
+            if ch == "+":
+                out += b" "
+                i += 1
+            elif ch == "%":
+                pair = text[i + 1:i + 3]
+                if len(pair) < 2 or not all(c in "0123456789abcdefABCDEF" for c in pair):
+                    return text
+                out.append(int(pair, 16))
+                i += 3
+            else:
+                out += ch.encode("utf-8")
+                i += 1
+        return out.decode("utf-8")
+    except UnicodeDecodeError:
+        return text
+
+
+HREF_PIECES = st.sampled_from(["a", "B", "+", "%", "%2", "%41", "%2F", "%C2%B2", "%FF", "%e2%82%ac",
+                               "%E2%82", "~", "/", ".", "é"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(HREF_PIECES, max_size=8).map("".join), min_size=1, max_size=40))
+def test_form_decoding_matches_python(spark, hrefs):
+    from brightwork.functions import decode_form_or_raw
+
+    df = spark.createDataFrame([(h,) for h in hrefs], "h string")
+    got = [r[0] for r in df.select(decode_form_or_raw("h")).collect()]
+    assert got == [_form_decode_or_raw(h) for h in hrefs]
