@@ -89,3 +89,22 @@ def test_form_decoding_matches_python(spark, hrefs):
     df = spark.createDataFrame([(h,) for h in hrefs], "h string")
     got = [r[0] for r in df.select(decode_form_or_raw("h")).collect()]
     assert got == [_form_decode_or_raw(h) for h in hrefs]
+
+
+PATH_PIECES = st.sampled_from([".", "./", "../", "/", "a", "~", ".html", "html", "#x", "\n", " ", "%"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(PATH_PIECES, max_size=8).map("".join), min_size=1, max_size=40))
+def test_link_pattern_matches_python(spark, paths):
+    from pyspark.sql import functions as F
+
+    from brightwork.operators.links import LINK_PATTERN
+
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    got = [r[0] for r in df.select(F.regexp_extract("p", LINK_PATTERN, 1)).collect()]
+    want = []
+    for p in paths:
+        m = re.fullmatch(r"\..*/([^~]+)\.html", p, re.S)
+        want.append(m.group(1) if m else "")
+    assert got == want
