@@ -13,8 +13,8 @@ the only shuffle is the partial-then-final sum of shares on ``dst``, whose
 output joins the previous ranks in place.  When some source has more links
 than a task's share of all edges, the edges are salted instead (such a
 source is cut into slices of about E / partitions edges) and each round
-also shuffles the share rows, one per source and slice, to meet them.  The dangling
-mass is a one-row global aggregate used as a scalar subquery.
+also shuffles the share rows, one per source and slice, to meet them.  The
+dangling mass is a one-row global aggregate used as a scalar subquery.
 Each round is checkpointed to the shared checkpoint folder, which cuts the
 lineage (the plan would otherwise double every round) and lets a lost
 executor cost one round at most.
@@ -194,8 +194,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
     """Ranks ``(page, out_degree, rank)`` after ``iterations`` rounds.
 
     ``start`` optionally gives ranks ``(page, rank)`` to continue from (for
-    example a saved snapshot); otherwise every node starts at 1/N.  Only N
-    ever reaches the driver.  An empty graph gives an empty result.
+    example a saved snapshot); otherwise every node starts at 1/N.  Only
+    three counts reach the driver (N, the edge count and the largest
+    out-degree).  An empty graph gives an empty result.
     """
     ranks = None
     for _, ranks in pagerank_rounds(nodes, edges, iterations, alpha, start, n, partitions):
