@@ -1,7 +1,8 @@
 """The link analysis jobs.
 
-``link_graph_job``: page dump -> parsed pages, rejects, adjacency and the
-complete link graph, all written as Parquet.  ``rank_job``: link graph ->
+``link_graph_job``: page dump -> parsed pages, rejects and the complete
+link graph (with a flag telling parsed pages from link targets), all
+written as Parquet.  ``rank_job``: link graph ->
 PageRank -> graph snapshot with ranks and the top pages as text.
 ``resume_rank_job`` continues from a snapshot.  ``top_pages_job`` chains the
 first two.
