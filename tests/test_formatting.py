@@ -25,7 +25,9 @@ def test_java_notation_in_spark(spark):
 
 
 def test_form_decoding(spark):
-    hrefs = ["./Km%C2%B2.html", "./a+b.html", "./a+100%.html", "./%FF.html", "./%EF%BF%BD.html"]
+    hrefs = ["./Km%C2%B2.html", "./a+b.html", "./a+100%.html", "./%FF.html", "./%EF%BF%BD.html",
+             "./%+a.html"]
     df = spark.createDataFrame([(h,) for h in hrefs], "h string")
     got = [r[0] for r in df.select(decode_form_or_raw("h")).collect()]
-    assert got == ["./Km².html", "./a b.html", "./a+100%.html", "./%FF.html", "./\ufffd.html"]
+    assert got == ["./Km².html", "./a b.html", "./a+100%.html", "./%FF.html", "./\ufffd.html",
+                   "./%+a.html"]

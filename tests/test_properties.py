@@ -78,10 +78,10 @@ def _form_decode_or_raw(text: str) -> str:
 
 
 HREF_PIECES = st.sampled_from(["a", "B", "+", "%", "%2", "%41", "%2F", "%C2%B2", "%FF", "%e2%82%ac",
-                               "%E2%82", "~", "/", ".", "é"])
+                               "%E2%82", "%+a", "%-1", "~", "/", ".", "\u00e9"])
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.lists(HREF_PIECES, max_size=8).map("".join), min_size=1, max_size=40))
 def test_form_decoding_matches_python(spark, hrefs):
     from brightwork.functions import decode_form_or_raw
