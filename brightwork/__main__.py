@@ -64,12 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(argv: list[str], spark: SparkSession) -> None:
+def run(argv: list[str] | argparse.Namespace, spark: SparkSession) -> None:
     from brightwork.plans import climate_jobs, forest_jobs, link_jobs, text_jobs
     from brightwork.sources import read_observations
     from brightwork.streaming import summary_store
 
-    args = _parser().parse_args(argv)
+    args = argv if isinstance(argv, argparse.Namespace) else _parser().parse_args(argv)
     mode = "overwrite" if args.overwrite else "errorifexists"
     if args.job == "station-means":
         climate_jobs.station_means_job(spark, args.inputs, args.output, args.format, args.sep, mode)
@@ -102,9 +102,11 @@ def run(argv: list[str], spark: SparkSession) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    # Arguments are checked before any Spark session starts.
+    args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("brightwork").getOrCreate()
     try:
-        run(sys.argv[1:] if argv is None else argv, spark)
+        run(args, spark)
     finally:
         spark.stop()
 
