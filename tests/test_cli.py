@@ -64,3 +64,18 @@ def test_summary_upsert(spark, scratch):
     run(["summary-upsert", f"{scratch}/p", "--store", f"{scratch}/store"], spark)
     rows = summary_store.stored_summary(spark, f"{scratch}/store").collect()
     assert [(r.station_id, r.n_tmax, r.mean_tmax) for r in rows] == [("S1", 1, 100.0)]
+
+
+def test_bad_arguments_exit_before_spark(monkeypatch):
+    import pytest
+    from pyspark.sql import SparkSession
+
+    import brightwork.__main__ as cli
+
+    def no_session(*_args, **_kwargs):
+        raise AssertionError("a Spark session was requested")
+
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", no_session)
+    for argv in (["--help"], ["rank"], ["no-such-job"]):
+        with pytest.raises(SystemExit):
+            cli.main(argv)
