@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     rank = job("rank", fmt=None)
     rank.add_argument("--iterations", type=int, default=10)
     rank.add_argument("--top", type=int, default=100)
+    rank.add_argument("--snapshot-every", type=int)
     resume = job("resume-rank", fmt=None)
     resume.add_argument("--rounds", type=int, default=10)
     resume.add_argument("--top", type=int, default=100)
@@ -86,7 +87,8 @@ def run(argv: list[str] | argparse.Namespace, spark: SparkSession) -> None:
     elif args.job == "link-graph":
         link_jobs.link_graph_job(spark, args.inputs, args.output, args.format, mode)
     elif args.job == "rank":
-        link_jobs.rank_job(spark, args.inputs[0], args.output, args.iterations, k=args.top, mode=mode)
+        link_jobs.rank_job(spark, args.inputs[0], args.output, args.iterations, k=args.top, mode=mode,
+                           snapshot_every=args.snapshot_every)
     elif args.job == "resume-rank":
         link_jobs.resume_rank_job(spark, args.inputs[0], args.output, args.rounds, k=args.top, mode=mode)
     elif args.job == "top-pages":

@@ -57,10 +57,20 @@ def _write_top(spark: SparkSession, snapshot_dir: str, output_dir: str, k: int,
 
 def rank_job(spark: SparkSession, graph_dir: str, output_dir: str,
              iterations: int = pagerank.ITERATIONS, alpha: float = pagerank.ALPHA,
-             k: int = 100, mode: str = "errorifexists") -> DataFrame:
-    """Rank a written link graph; write ``snapshot/`` and the top ``k`` pages."""
-    graph = spark.read.parquet(graph_dir)
-    ranks = pagerank.pagerank(links.graph_nodes(graph), links.graph_edges(graph), iterations, alpha)
+             k: int = 100, mode: str = "errorifexists",
+             snapshot_every: int | None = None) -> DataFrame:
+    """Rank a written link graph; write ``snapshot/`` and the top ``k`` pages.
+
+    ``snapshot_every`` also saves ``snapshots/round=<n>/`` every that many
+    rounds, so a run that stops part-way can be continued with
+    :func:`resume_rank_job` from the last one instead of from the start.
+    """
+    graph = spark.read.parquet(graph_dir).select("page", "links")
+    ranks = None
+    for done, ranks in pagerank.pagerank_rounds(links.graph_nodes(graph), links.graph_edges(graph),
+                                                iterations, alpha):
+        if snapshot_every and done and done % snapshot_every == 0 and done < iterations:
+            save_graph(_snapshot(graph, ranks, done), f"{output_dir}/snapshots/round={done}", mode)
     save_graph(_snapshot(graph, ranks, iterations), f"{output_dir}/snapshot", mode)
     return _write_top(spark, f"{output_dir}/snapshot", output_dir, k, mode)
 

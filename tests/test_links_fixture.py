@@ -215,3 +215,15 @@ def test_pagerank_with_a_hot_source_matches_exact(spark):
     assert set(got) == set(want)
     for page, value in want.items():
         assert got[page] == pytest.approx(float(value), abs=1e-14)
+
+
+def test_periodic_snapshots_resume_to_the_same_ranks(spark, graph_dir, scratch):
+    link_jobs.rank_job(spark, f"{graph_dir}/graph", f"{scratch}/full", snapshot_every=3)
+    rounds = sorted(r.rounds for r in spark.read.parquet(f"{scratch}/full/snapshots")
+                    .select("rounds").distinct().collect())
+    assert rounds == [3, 6, 9]
+    link_jobs.resume_rank_job(spark, f"{scratch}/full/snapshots/round=6", f"{scratch}/resumed")
+    full = _ranks(spark.read.parquet(f"{scratch}/full/snapshot"))
+    again = _ranks(spark.read.parquet(f"{scratch}/resumed/snapshot"))
+    for page, value in full.items():
+        assert again[page] == pytest.approx(value, abs=1e-15)
