@@ -58,17 +58,18 @@ class Layout:
         self.schema = ", ".join(["part int", "settled boolean", *(f"{name} binary" for name in types)])
 
     def pack(self, part: np.ndarray, settled: bool = False, **arrays: np.ndarray) -> pa.RecordBatch:
-        """One row for each partition that gets values."""
+        """One row for each partition that gets values; arrays that are left out stay empty."""
         order = np.argsort(part, kind="stable")
         part = part[order]
         first = np.flatnonzero(~same_as_last(part))
         bounds = np.r_[first, len(part)]
         columns = [pa.array(part[first], pa.int32()), pa.array(np.full(len(first), settled))]
         for name, kind in self.types.items():
-            values = np.ascontiguousarray(arrays[name][order], dtype=kind)
-            offsets = (bounds * kind.itemsize).astype(np.int32)
+            given = name in arrays
+            values = np.ascontiguousarray(arrays[name][order], dtype=kind) if given else np.empty(0, kind)
+            offsets = (bounds * kind.itemsize * given).astype(np.int32)
             columns.append(pa.BinaryArray.from_buffers(
-                pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(values)]))
+                pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]))
         return pa.RecordBatch.from_arrays(columns, ["part", "settled", *self.types])
 
     def unpack(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -107,8 +108,10 @@ def exchange(sent: DataFrame, n: int, reduce: Callable[[Iterator[pa.RecordBatch]
     return sent.repartitionById(n, "part").mapInArrow(reduce, schema)
 
 
-def no_rows(*kinds: str) -> list[np.ndarray]:
-    return [np.empty(0, kind) for kind in kinds]
+def join_arrays(found: Iterable[tuple[np.ndarray, ...]], *kinds: str) -> list[np.ndarray]:
+    """Join tuples of arrays position by position; ``kinds`` are the types where there are none."""
+    joined = [np.concatenate(x) for x in zip(*found)]
+    return joined or [np.empty(0, kind) for kind in kinds]
 
 
 #: Places in documents: a document id and an offset (in words or bytes).
@@ -120,19 +123,26 @@ def places(found: dict[str, np.ndarray], n: int) -> pa.RecordBatch:
     return PLACES.pack(spread_ids(found["doc"], n), doc=found["doc"], pos=found["pos"])
 
 
-def by_document(found: DataFrame, n: int) -> DataFrame:
-    """Gather packed :data:`PLACES` into one row per document: ``doc_id, places array<int>``, sorted, without repeats."""
+def by_document(found: DataFrame, n: int, layout: Layout = PLACES, kind: str = "int") -> DataFrame:
+    """Gather packed rows into one row per document: ``doc_id, places``.
+
+    ``places`` is one array of the distinct values, sorted; where the layout has several
+    beside ``doc``, they take turns.
+    """
+    names = [name for name in layout.types if name != "doc"]
 
     def collect(batches):
-        found = yield from PLACES.gather(batches)
-        order = np.lexsort((found["pos"], found["doc"]))
-        doc, pos = found["doc"][order], found["pos"][order]
-        new = ~(same_as_last(doc) & same_as_last(pos))
-        doc, pos = doc[new], pos[new]
+        found = yield from layout.gather(batches)
+        order = np.lexsort([found[name] for name in reversed(names)] + [found["doc"]])
+        doc = found["doc"][order]
+        values = np.stack([found[name][order] for name in names], axis=1).astype("i4" if kind == "int" else "i8")
+        new = ~same_as_last(doc)
+        new[1:] |= (values[1:] != values[:-1]).any(axis=1)
+        doc, values = doc[new], values[new]
         first = np.flatnonzero(~same_as_last(doc))
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(doc)].astype(np.int32)),
-                                         pa.array(pos.astype(np.int32)))
+        bounds = np.r_[first, len(doc)] * len(names)
+        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.ravel()))
         whole = pa.RecordBatch.from_arrays([pa.array(doc[first]), lists], ["doc_id", "places"])
-        yield from (whole.slice(i, 1000) for i in range(0, max(1, len(whole)), 1000))
+        yield from (whole.slice(i, 1000) for i in range(0, len(whole), 1000))
 
-    return exchange(found, n, collect, "doc_id bigint, places array<int>")
+    return exchange(found, n, collect, f"doc_id bigint, places array<{kind}>")

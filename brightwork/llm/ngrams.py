@@ -115,9 +115,8 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, counts)
 
 
-def covered(places: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of ``size`` items lie in a window of ``length`` that starts at one of ``places``."""
-    edge = np.zeros(size + length + 1, np.int32)
-    np.add.at(edge, places, 1)
-    np.add.at(edge, places + length, -1)
+def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
+    """Which of ``size`` items lie in one of the given ranges."""
+    ends = np.minimum(starts + lengths, size)
+    edge = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(edge)[:size] > 0

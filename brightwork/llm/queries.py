@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightwork.llm.byte_dedup import remove_repeated_bytes
+from brightwork.llm.decontamination import find_benchmark_passages
 from brightwork.llm.substring_dedup import remove_repeated_passages
 from brightwork.plans.tables import table
 
@@ -17,3 +19,17 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word passages that an earlier place has."""
     kept = remove_repeated_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that an earlier place has."""
+    kept = remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item, with the items."""
+    found = find_benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brightwork.llm.blocks import (PLACES, Layout, by_document, exchange, no_rows, partition_count, places,
+from brightwork.llm.blocks import (PLACES, Layout, by_document, exchange, join_arrays, partition_count, places,
                                    same_as_last, spread, spread_ids)
 from brightwork.llm.ngrams import (NOT_SPACE, Texts, covered, fingerprints, texts, window_starts,
                                    word_fingerprints, words)
@@ -82,7 +82,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
 def _anchors(batches, window: int, n: int):
     length = window - PERIOD + 1
     for batch in batches:
-        key, doc, pos = _joined(_anchors_of(some, batch, length) for some in texts(batch.column("text")))
+        key, doc, pos = join_arrays((_anchors_of(some, batch, length) for some in texts(batch.column("text"))),
+                                    "u8", "i8", "i8")
         order = np.argsort(key)
         key, doc, pos = key[order], doc[order], pos[order]
         # An anchor that a batch has twice is a find already; one of its places is enough to tell the other batches.
@@ -93,11 +94,6 @@ def _anchors(batches, window: int, n: int):
         yield ANCHORS.pack(spread(key[~again], n), key=key[~again], doc=doc[~again], pos=pos[~again])
 
 
-def _joined(found) -> list[np.ndarray]:
-    found = list(zip(*found))
-    return [np.concatenate(x) for x in found] if found else no_rows("u8", "i8", "i8")
-
-
 def _anchors_of(some: Texts, batch: pa.RecordBatch, length: int):
     found = words(some, NOT_SPACE)
     starts = window_starts(found.rows, length)
@@ -121,7 +117,8 @@ def _windows(batches, window: int, n: int):
     """Fingerprints of the full windows around shared anchors."""
     for batch in batches:
         near = batch.filter(batch.column("places").is_valid())
-        key, doc, pos = _joined(_windows_of(some, near, window) for some in texts(near.column("text")))
+        key, doc, pos = join_arrays((_windows_of(some, near, window) for some in texts(near.column("text"))),
+                                    "u8", "i8", "i8")
         order, later = earlier_exists(key, doc, pos)
         key, doc, pos = key[order], doc[order], pos[order]
         yield WINDOWS.pack(spread_ids(doc[later], n), True, key=key[later], doc=doc[later], pos=pos[later])
