@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightwork.llm.bpe import decode_ids, encode_texts, ids_digest, tokenizer_path
 from brightwork.llm.byte_dedup import remove_repeated_bytes
 from brightwork.llm.decontamination import find_benchmark_passages
+from brightwork.llm.similarity_join import similar_documents
 from brightwork.llm.substring_dedup import remove_repeated_passages
 from brightwork.plans.tables import table
 
@@ -33,3 +35,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 90% of their three-word shingles, directly or through others, as groups."""
+    return similar_documents(table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document, and the text that they decode to."""
+    path = tokenizer_path()
+    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
