@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brightwork.llm.blocks import (PLACES, Layout, by_document, exchange, join_arrays, partition_count, places,
+from brightwork.llm.blocks import (PLACES, Layout, by_document, exchange, join_arrays, mix, partition_count, places,
                                    same_as_last, spread, spread_ids)
 from brightwork.llm.ngrams import SYMBOLS, Texts, covered, fingerprints, texts, window_starts
 
@@ -78,7 +78,8 @@ def _cut(some: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         least = np.minimum(least[:span - width], least[width - span:])
     chosen = (least[starts] & np.uint64((1 << 31) - 1)).astype(np.int64)
     first = np.flatnonzero(~same_as_last(chosen))
-    return starts[first], np.diff(np.r_[first, len(starts)]), chosen[first], keys[chosen[first]]
+    # Smallest fingerprints are all small: mixed again, they spread over all partitions.
+    return starts[first], np.diff(np.r_[first, len(starts)]), chosen[first], mix(keys[chosen[first]])
 
 
 def _grams(batches, window: int, n: int):
