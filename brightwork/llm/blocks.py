@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def partition_count(spark: SparkSession) -> int:
@@ -114,6 +115,19 @@ def join_arrays(found: Iterable[tuple[np.ndarray, ...]], *kinds: str) -> list[np
     return joined or [np.empty(0, kind) for kind in kinds]
 
 
+def add_columns(rows: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], schema: str) -> DataFrame:
+    """``rows`` with the columns of ``schema`` that ``compute`` makes of each batch; they replace those of the same name."""
+    new = StructType.fromDDL(schema)
+    kept = [field for field in rows.schema if field.name not in new.names]
+
+    def extend(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*(batch.column(x.name) for x in kept), *compute(batch)],
+                                             [*(x.name for x in kept), *new.names])
+
+    return rows.mapInArrow(extend, StructType([*kept, *new]))
+
+
 #: Places in documents: a document id and an offset (in words or bytes).
 PLACES = Layout(doc="i8", pos="u4")
 

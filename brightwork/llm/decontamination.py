@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brightwork.llm.blocks import join_arrays
+from brightwork.llm.blocks import add_columns, join_arrays
 from brightwork.llm.fm_index import FIRST_WORD, GAP, ShardIndex
 from brightwork.llm.ngrams import (ALPHANUMERIC, FOLDED_SYMBOLS, Texts, ranges, texts, word_fingerprints,
                                    words)
@@ -40,26 +40,21 @@ def find_benchmark_passages(documents: DataFrame, items: DataFrame, window: int
     """Where documents repeat ``window`` consecutive words of a benchmark item, or a whole shorter item.
 
     Words are runs of letters, digits and characters beyond ASCII; A-Z count as a-z.
-    ``documents`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``; other
-    columns are ignored.  Returns a row for every document: ``doc_id, n_words, n_hit`` (words
+    ``documents`` needs a ``text``, ``items`` ``item_id`` and ``text``.  Returns the documents
+    with four more columns, in place of any of the same names: ``n_words``, ``n_hit`` (words
     inside a repeated passage), ``item_ids`` (array of string, sorted) and ``spans`` (array
     of int: start and end byte of each stretch, in turn).  A null text has no words.  Items
     without an id are searched for but not named.
     """
-    documents = documents.select("doc_id", "text")
     items = items.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0)
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes) or 1
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.withColumns({"item_ids": F.array().cast("array<string>"), "hits": F.array().cast("array<int>")})
+    blocks, found = -(-size // block_bytes) or 1, documents
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         phrases = documents.sparkSession.sparkContext.broadcast(_phrases(part.toArrow(), window))
-        last = block == blocks - 1
-        found = found.mapInArrow(
-            lambda batches, own=phrases, last=last: _search(batches, own.value, last),
-            f"doc_id {kind}, " + ("n_words bigint, n_hit bigint, item_ids array<string>, spans array<int>" if last
-                                  else "text string, item_ids array<string>, hits array<int>"))
+        found = add_columns(
+            found, lambda batch, own=phrases, first=not block, last=block == blocks - 1: _search(batch, own.value, first, last),
+            "n_words bigint, n_hit bigint, item_ids array<string>, spans array<int>")
     return found
 
 
@@ -140,45 +135,41 @@ def _candidates(some: Texts, phrases: Phrases):
     return out, at, own
 
 
-def _search(batches, phrases: Phrases, last: bool):
-    """Add a block's finds to those of earlier blocks, which are ranges of word numbers in ``hits``."""
-    for batch in batches:
-        symbols, places, starts, ends, rows, total = [], [], [], [], [np.zeros(1, np.int64)], 0
-        for some in texts(batch.column("text")):
-            own_symbols, at, own = _candidates(some, phrases)
-            first = np.repeat(some.bounds[:-1], np.diff(own.rows))
-            for all_, more in ((symbols, own_symbols), (places, at + total), (starts, own.starts - first),
-                               (ends, own.ends - first), (rows, own.rows[1:] + total)):
-                all_.append(more)
-            total += len(own.starts)
-        rows = np.concatenate(rows)
-        edge, named = _hits(np.concatenate([*symbols, [GAP]]), np.concatenate([*places, [total]]).astype(np.int64),
-                            total, rows, phrases)
-        names = pa.array(phrases.names, pa.string()).take(pa.array(named[:, 1]))
-        bounds = np.searchsorted(named[:, 0], np.arange(len(rows)))
-        item_ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), names)
-        before = batch.column("hits")
-        if len(before.flatten()):
-            known = before.flatten().to_numpy().reshape(-1, 2) + np.repeat(rows[:-1], before.value_lengths().to_numpy() // 2)[:, None]
-            edge += np.bincount(known[:, 0], minlength=total + 1) - np.bincount(known[:, 1], minlength=total + 1)
-            item_ids = pa.array([sorted({*a, *b}) for a, b in zip(item_ids.to_pylist(), batch.column("item_ids").to_pylist())],
-                                item_ids.type)
-        hit = np.cumsum(edge)[:total] > 0
-        first, end = _stretches(hit, rows)
-        lists = (2 * np.searchsorted(first, rows)).astype(np.int32)
-        pairs = lambda a, b: pa.ListArray.from_arrays(
-            pa.array(lists), pa.array(np.stack([a, b], axis=1).ravel().astype(np.int32)))
-        if last:
-            hits = np.r_[0, np.cumsum(hit)]
-            starts, ends = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (starts, ends))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(rows)), pa.array(np.diff(hits[rows])), item_ids,
-                 pairs(starts[first], ends[end - 1])], ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
-        else:
-            row = np.repeat(rows[:-1], np.diff(lists) // 2)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), item_ids, pairs(first - row, end - row)],
-                ["doc_id", "text", "item_ids", "hits"])
+def _search(batch: pa.RecordBatch, phrases: Phrases, first: bool, last: bool) -> list[pa.Array]:
+    """Add a block's finds to those of earlier blocks; until the last, ``spans`` holds ranges of word numbers."""
+    symbols, places, starts, ends, rows, total = [], [], [], [], [np.zeros(1, np.int64)], 0
+    for some in texts(batch.column("text")):
+        own_symbols, at, own = _candidates(some, phrases)
+        origin = np.repeat(some.bounds[:-1], np.diff(own.rows))
+        for all_, more in ((symbols, own_symbols), (places, at + total), (starts, own.starts - origin),
+                           (ends, own.ends - origin), (rows, own.rows[1:] + total)):
+            all_.append(more)
+        total += len(own.starts)
+    rows = np.concatenate(rows)
+    edge, named = _hits(np.concatenate([*symbols, [GAP]]), np.concatenate([*places, [total]]).astype(np.int64),
+                        total, rows, phrases)
+    names = pa.array(phrases.names, pa.string()).take(pa.array(named[:, 1]))
+    bounds = np.searchsorted(named[:, 0], np.arange(len(rows)))
+    item_ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), names)
+    if not first:
+        before = batch.column("spans")
+        own = np.repeat(rows[:-1], before.value_lengths().to_numpy() // 2)
+        known = before.flatten().to_numpy().reshape(-1, 2) + own[:, None]
+        edge += np.bincount(known[:, 0], minlength=total + 1) - np.bincount(known[:, 1], minlength=total + 1)
+        item_ids = pa.array([sorted({*a, *b}) for a, b in zip(item_ids.to_pylist(), batch.column("item_ids").to_pylist())],
+                            item_ids.type)
+    hit = np.cumsum(edge)[:total] > 0
+    opening, end = _stretches(hit, rows)
+    lists = (2 * np.searchsorted(opening, rows)).astype(np.int32)
+    if last:
+        starts, ends = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (starts, ends))
+        opening, end = starts[opening], ends[end - 1]
+    else:
+        own = np.repeat(rows[:-1], np.diff(lists) // 2)
+        opening, end = opening - own, end - own
+    spans = pa.array(np.stack([opening, end], axis=1).ravel().astype(np.int32))
+    return [pa.array(np.diff(rows)), pa.array(np.diff(np.r_[0, np.cumsum(hit)][rows])), item_ids,
+            pa.ListArray.from_arrays(pa.array(lists), spans)]
 
 
 def _hits(symbols: np.ndarray, places: np.ndarray, total: int, rows: np.ndarray, phrases: Phrases):

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from brightwork.llm.bpe import decode_ids, encode_texts, ids_digest, tokenizer_path
 from brightwork.llm.byte_dedup import remove_repeated_bytes
 from brightwork.llm.decontamination import find_benchmark_passages
+from brightwork.llm.language_id import fit_languages, identify_languages, vocabulary_path
+from brightwork.llm.lm_scoring import score_fluency
+from brightwork.llm.nearest import nearest_neighbours
+from brightwork.llm.secret_scan import find_secrets, span_list
+from brightwork.llm.sharding import balanced_shards
 from brightwork.llm.similarity_join import similar_documents
 from brightwork.llm.substring_dedup import remove_repeated_passages
 from brightwork.plans.tables import table
@@ -48,3 +53,39 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), path), path)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model that a quarter of them is held out from."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_languages(documents.where(~held_out), vocabulary_path())
+    return identify_languages(documents.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: counts of the known forms, and all spans."""
+    found = find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda x: x.kind != "guess")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words."""
+    return score_fluency(table(spark, data_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards with as many documents each, copies kept together."""
+    placed = balanced_shards(table(spark, data_dir, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector, by inner product."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)

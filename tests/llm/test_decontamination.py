@@ -48,7 +48,7 @@ def test_matches_every_phrase(spark, block_bytes):
             text += " " + own[rng.randint(0, 8):].upper() + ". " + phrase(5)
         rows.append((i, text))
     rows += [(900, None), (901, ""), (902, "zehn"), (903, "x zehn un deux quatre")]
-    documents = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, hits int").repartition(3)
+    documents = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, spans int").repartition(3)
     table = spark.createDataFrame(items, "item_id string, text string")
     found = find_benchmark_passages(documents, table, block_bytes=block_bytes).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == brute_force(rows, items, 10)
@@ -58,7 +58,7 @@ def test_matches_every_phrase(spark, block_bytes):
 def test_cut_leaves_the_rest(spark):
     documents = spark.createDataFrame([(1, "Début: un deux trois quatre. Fin"), (2, "rien"), (3, None)], "doc_id long, text string")
     items = spark.createDataFrame([("a", "Un deux trois quatre")], "item_id string, text string")
-    found = documents.join(find_benchmark_passages(documents, items), "doc_id")
+    found = find_benchmark_passages(documents, items)
     rest = {r.doc_id: r.rest for r in found.select("doc_id", cut_spans("text", "spans").alias("rest")).collect()}
     assert rest == {1: "Début:  . Fin", 2: "rien", 3: None}
 
