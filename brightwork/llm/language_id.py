@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brightwork.llm.blocks import add_columns
-from brightwork.llm.ngrams import FOLDED_SYMBOLS, Texts, fingerprints, ranges, texts, word_fingerprints, words
+from brightwork.llm.ngrams import (FOLDED_SYMBOLS, Texts, between, fingerprints, ranges, running_sums, texts,
+                                   words)
 
 #: ASCII letters and every byte of a character beyond ASCII.
 LETTERS = np.zeros(256, bool)
@@ -36,7 +37,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 class Model(NamedTuple):
-    pieces: np.ndarray  # fingerprints, ascending
+    pieces: np.ndarray  # fingerprints of all pieces and their beginnings, ascending
+    whole: np.ndarray  # which of them are pieces
     languages: list[str]
     probabilities: np.ndarray  # by piece and language
 
@@ -46,15 +48,17 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def read_pieces(path: str) -> np.ndarray:
-    """Fingerprints of the vocabulary's pieces of letters, in lower case, without leading spaces."""
+def read_pieces(path: str) -> Model:
+    """The vocabulary's pieces of letters, in lower case and without leading spaces, as a model of no language."""
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]).strip(b" ").lower() for line in file}
     pieces |= {bytes([b]) for b in np.flatnonzero(LETTERS)}
-    pieces = [x for x in pieces if 0 < len(x) <= PIECE_BYTES and LETTERS[list(x)].all()]
-    ends = np.cumsum([len(x) for x in pieces])
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    return np.unique(fingerprints(FOLDED_SYMBOLS[data], np.r_[0, ends[:-1]], ends))
+    pieces = {x for x in pieces if 0 < len(x) <= PIECE_BYTES and LETTERS[list(x)].all()}
+    texts_ = sorted({x[:i] for x in pieces for i in range(1, len(x) + 1)})
+    ends = np.cumsum([len(x) for x in texts_])
+    keys = fingerprints(FOLDED_SYMBOLS[np.frombuffer(b"".join(texts_), np.uint8)], np.r_[0, ends[:-1]], ends)
+    order = np.argsort(keys)
+    return Model(keys[order], np.array([x in pieces for x in texts_])[order], [], np.empty((len(keys), 0)))
 
 
 def fit_languages(labelled: DataFrame, path: str, rounds: int = 2, rows: int = TRAINING_ROWS) -> Model:
@@ -67,8 +71,7 @@ def fit_languages(labelled: DataFrame, path: str, rounds: int = 2, rows: int = T
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL AND text IS NOT NULL")
     share = rows / max(labelled.count(), rows)
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    pieces = read_pieces(path)
-    spark, model = labelled.sparkSession, Model(pieces, [], np.empty((len(pieces), 0)))
+    spark, model = labelled.sparkSession, read_pieces(path)
     for _ in range(rounds):
         now = spark.sparkContext.broadcast(model)
         counts = (chosen.mapInArrow(lambda batches, now=now: _expected(batches, now.value), "lang string, piece int, n double")
@@ -77,9 +80,9 @@ def fit_languages(labelled: DataFrame, path: str, rounds: int = 2, rows: int = T
         if not languages:
             return model
         column = np.searchsorted(languages, counts.column("lang").to_numpy(zero_copy_only=False).astype(str))
-        table = np.full((len(pieces), len(languages)), 0.1)
+        table = np.where(model.whole[:, None], 0.1, np.zeros(len(languages)))
         table[counts.column("piece").to_numpy(), column] += counts.column("n").to_numpy()
-        model = Model(pieces, languages, table / table.sum(axis=0))
+        model = model._replace(languages=languages, probabilities=table / table.sum(axis=0))
     return model
 
 
@@ -120,18 +123,22 @@ def _distinct(some: Texts) -> Distinct:
 
 
 def _piece_numbers(own: Distinct, pieces: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-    """For each start and length, the words with a vocabulary piece there, and the piece."""
-    found = {}
-    flat, width = own.symbols.ravel(), own.symbols.shape[1]
+    """For each start and length, the words that have a piece or the beginning of one there, and its number."""
+    found, width = {}, own.symbols.shape[1]
+    sums = running_sums(own.symbols.ravel())
     for start in range(width):
-        for length in range(1, min(PIECE_BYTES, width - start) + 1):
-            which = np.flatnonzero(own.sizes >= start + length)
+        which = np.flatnonzero(own.sizes > start)
+        for length in range(1, PIECE_BYTES + 1):
+            which = which[own.sizes[which] >= start + length]
             begin = which * width + start
-            keys = fingerprints(flat, begin, begin + length)
+            keys = between(sums, begin, begin + length)
             place = np.minimum(np.searchsorted(pieces, keys), len(pieces) - 1)
             known = pieces[place] == keys
-            if known.any():
-                found[start, length] = which[known], place[known]
+            # What no piece begins with, no longer one does.
+            which = which[known]
+            if not len(which):
+                break
+            found[start, length] = which, place[known]
     return found
 
 
@@ -140,11 +147,8 @@ def _forward(own: Distinct, found: dict, probabilities: np.ndarray) -> np.ndarra
     width = own.symbols.shape[1]
     sums = np.zeros((width + 1, len(own.sizes), probabilities.shape[1]))
     sums[0] = 1
-    for start in range(width):
-        for length in range(1, min(PIECE_BYTES, width - start) + 1):
-            if (start, length) in found:
-                which, piece = found[start, length]
-                sums[start + length, which] += sums[start, which] * probabilities[piece] * BYTE_FACTOR ** length
+    for (start, length), (which, piece) in found.items():
+        sums[start + length, which] += sums[start, which] * probabilities[piece] * BYTE_FACTOR ** length
     return sums
 
 
@@ -162,7 +166,7 @@ def _expected(batches, model: Model):
                 if name in model.languages:
                     probabilities = model.probabilities[:, [model.languages.index(name)]]
                 else:
-                    probabilities = np.full((len(model.pieces), 1), 1 / len(model.pieces))
+                    probabilities = (model.whole / model.whole.sum())[:, None]
                 counts = _shares(own, found, probabilities, times, len(model.pieces))
                 piece = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(

@@ -42,12 +42,20 @@ def _powers_to(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def running_sums(symbols: np.ndarray) -> np.ndarray:
+    """What :func:`between` reads the fingerprints of all windows of ``symbols`` from."""
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * _powers_to(len(symbols))[0][:len(symbols)], out=sums[1:])
+    return sums
+
+
+def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _powers_to(len(sums))[1][starts] + (ends - starts).astype(np.uint64))
+
+
 def fingerprints(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Fingerprint of ``symbols[start:end]`` for each pair of bounds."""
-    up, down = _powers_to(len(symbols) + 1)
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * up[:len(symbols)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return between(running_sums(symbols), starts, ends)
 
 
 class Texts(NamedTuple):

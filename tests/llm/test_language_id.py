@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from brightwork.llm.language_id import (BYTE_FACTOR, Model, _distinct, _forward, _piece_numbers, _shares, fit_languages,
+from brightwork.llm.language_id import (BYTE_FACTOR, _distinct, _forward, _piece_numbers, _shares, fit_languages,
                                         identify_languages, read_pieces, vocabulary_path)
 from brightwork.llm.ngrams import FOLDED_SYMBOLS, fingerprints, texts
 from brightwork.plans.tables import table
@@ -62,7 +62,7 @@ def test_odd_rows(spark):
     assert [found[i][0] for i in (1, 2, None)] == ["de", "en", "de"]
     assert [found[i] for i in (3, 4, 5)] == [("und", 0.0)] * 3
     assert found[6][0] in ("de", "en")
-    nothing = Model(read_pieces(vocabulary_path()), [], np.empty((0, 0)))
+    nothing = read_pieces(vocabulary_path())
     assert {r.lang_pred for r in identify_languages(documents, nothing).collect()} == {"und"}
     assert fit_languages(documents.limit(0), vocabulary_path()).languages == []
     assert identify_languages(documents.limit(0), nothing).count() == 0
