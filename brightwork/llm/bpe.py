@@ -15,8 +15,6 @@ import codecs
 import hashlib
 import json
 import os
-from array import array
-from collections.abc import Iterable, Iterator
 from itertools import chain
 from math import inf
 
@@ -30,7 +28,7 @@ from pyspark.sql import functions as F
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 20
-#: Encoded words that a task remembers.
+#: Encoded words that a task remembers, about.
 KNOWN_WORDS = 1 << 17
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -47,11 +45,10 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Encoder(dict):
-    """The encoded words seen so far; others are encoded when they are looked up."""
+class Encoder:
+    """A byte-level tokenizer, with the encoded words that were seen last."""
 
     def __init__(self, tokenizer: str):
-        super().__init__()
         described = json.loads(tokenizer)
         as_byte = byte_characters()
         to_bytes = lambda piece: bytes(as_byte[c] for c in piece)
@@ -67,61 +64,86 @@ class Encoder(dict):
             self.merges[left << 32 | right] = rank
             self.made.setdefault(self.ids[self.pieces[left] + self.pieces[right]], (rank, left, right))
         self.lookahead = max(map(len, self.ids))
+        self.sizes = {i: len(piece) for i, piece in self.pieces.items()}
+        # Every end of a token, with the id if it is a token itself, or else -1.
+        self.endings = {piece[i:]: -1 for piece in self.ids for i in range(1, len(piece))} | self.ids
         self.ending, self.opening = self._edges(2), self._edges(1)
         self.neighbours: dict[int, bool] = {}
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(self.stream(word.encode()))
-        if len(word) <= 64:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-                self.neighbours.clear()
-            self[word] = found
+        self.known: dict[str, list[int]] = {}
+        # The word in hand, the last token of its prefixes where known, and where what is left of it begins.
+        self.word, self.last, self.floor = b"", {0: -1}, 0
+
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet, in order: each goes on from what it shares with the one before."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+            self.neighbours.clear()
+        self.known.update((special, [number]) for special, number in self.special.items())
+        for word in sorted(word for word in words if word not in self.known):
+            self.known[word] = self.stream(word.encode())
+
+    def stream(self, word: bytes) -> list[int]:
+        """Tokens of one word; what is stable leaves, and only the rest is looked at again."""
+        size, longest, found = len(word), self.lookahead, []
+        same = _shared_length(self.word, word)
+        self.last = {end: token for end, token in self.last.items() if end <= same}
+        self.word, self.floor = word, 0
+        for end in range(longest, size, longest):
+            for near in range(end - longest + 1, end + 1):
+                self._last_token(near)
+            stable = self._stable(end)
+            found += self._path(stable)
+            # The token before the cut stays, as the neighbour of what follows.
+            self.last = {at: token for at, token in self.last.items() if at >= stable}
+            self.floor = stable
+        self._last_token(size)
+        found += self._path(size)
+        if self.floor:
+            self.word, self.last = b"", {0: -1}
         return found
 
-    def stream(self, word: bytes) -> Iterator[int]:
-        """Tokens of one word; only the bytes and tokens that are not stable yet are kept."""
-        ids, fits, longest, last, first = self.ids, self.fits, self.lookahead, [-1], 0
-        # last[i]: the token that ends at byte first + i.
-        for end in range(1, len(word) + 1):
-            for begin in range(max(first, end - longest), end):
-                token = ids.get(word[begin:end])
-                if token is not None and fits(last[begin - first], token):
-                    break
-            last.append(token)
-            if len(last) > 4 * longest and end % longest == 0:
-                done = self._stable(last)
-                yield from self._path(last, done)
-                # The token before the cut stays, as the neighbour of what follows.
-                del last[:done]
-                first += done
-        yield from self._path(last, len(last) - 1)
-
-    def _path(self, last: list, end: int) -> list[int]:
-        found = []
-        while end > 0:
+    def _last_token(self, end: int) -> int:
+        """The token that ends at ``end`` when the word up to there is encoded; kept in ``last``."""
+        last = self.last
+        if end in last:
+            return last[end]
+        word, endings, neighbours, options = self.word, self.endings, self.neighbours, []
+        for begin in range(end - 1, self.floor - 1, -1):
+            token = endings.get(word[begin:end])
+            if token is None:
+                break
+            if token >= 0:
+                options.append((begin, token))
+        for begin, token in reversed(options):
+            before = last[begin] if begin in last else self._last_token(begin)
+            pair = before << 32 | token
+            fits = neighbours.get(pair)
+            if fits is None:
+                fits = neighbours[pair] = self.fits(before, token)
+            if fits:
+                last[end] = token
+                return token
+        raise ValueError("the vocabulary has no token for a byte")
+
+    def _path(self, end: int) -> list[int]:
+        found, last, sizes = [], self.last, self.sizes
+        while end > self.floor:
             found.append(last[end])
-            end -= len(self.pieces[last[end]])
+            end -= sizes[last[end]]
         return found[::-1]
 
-    def _stable(self, last: list) -> int:
+    def _stable(self, end: int) -> int:
         """The furthest border that the tokens of all prefixes within the lookahead go through."""
-        ends = set(range(len(last) - self.lookahead, len(last)))
+        ends = set(range(end - self.lookahead + 1, end + 1))
         while len(ends) > 1:
-            end = max(ends)
-            ends.remove(end)
-            ends.add(end - len(self.pieces[last[end]]))
+            furthest = max(ends)
+            ends.remove(furthest)
+            ends.add(furthest - self.sizes[self.last[furthest]])
         return ends.pop()
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left``: no merge crosses their border."""
-        if left < 0:
-            return True
-        pair = left << 32 | right
-        known = self.neighbours.get(pair)
-        if known is None:
-            known = self.neighbours[pair] = self._apart(self.ending[left], self.opening[right])
-        return known
+        return left < 0 or self._apart(self.ending[left], self.opening[right])
 
     def _edges(self, side: int) -> dict[int, list[tuple[int, float]]]:
         """The tokens at one side of each token while it is built, each with the rank at which it is merged on."""
@@ -149,18 +171,27 @@ class Encoder(dict):
             else:
                 j += 1
 
-    def encode(self, text: str) -> np.ndarray:
-        found, at = array("i"), 0
-        if self.special:
-            for special in self.split.finditer(text):
-                found.extend(self._words(text[at:special.start()]))
-                found.append(self.special[special.group()])
-                at = special.end()
-        found.extend(self._words(text[at:] if at else text))
-        return np.frombuffer(found, np.int32) if found else np.empty(0, np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        found, at = [], 0
+        while at < len(texts):
+            size, group = 0, []
+            while at < len(texts) and (size < BLOCK_CHARS or not group):
+                size += len(texts[at])
+                group.append(self._words(texts[at]))
+                at += 1
+            self.learn(set().union(*group))
+            found += [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32) for own in group]
+        return found
 
-    def _words(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, split_words(text)))
+    def _words(self, text: str) -> list[str]:
+        if not any(special in text for special in self.special):
+            return split_words(text)
+        found, at = [], 0
+        for special in self.split.finditer(text):
+            found += [split_words(text[at:special.start()]), (special.group(),)]
+            at = special.end()
+        return list(chain(*found, split_words(text[at:])))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
@@ -170,23 +201,24 @@ class Encoder(dict):
         return "".join([*found, decoder.decode(b"", True)])
 
 
-def split_words(text: str, block: int = BLOCK_CHARS) -> Iterable[str]:
-    if len(text) <= block:
-        return WORD.findall(text)
-    return _split_blocks(text, block)
+def _shared_length(a: bytes, b: bytes) -> int:
+    for i, (x, y) in enumerate(zip(a, b)):
+        if x != y:
+            return i
+    return min(len(a), len(b))
 
 
-def _split_blocks(text: str, block: int) -> Iterator[str]:
-    """Words of a long text; those near a block's end are read again with what follows."""
-    at, size = 0, block
+def split_words(text: str, block: int = BLOCK_CHARS) -> list[str]:
+    """Words of a text, block by block; those near a block's end are read again with what follows."""
+    words, at, size = [], 0, block
     while at + size < len(text):
         found, end = WORD.findall(text, at, at + size), at + size
         while found and end > at + size - 4:
             end -= len(found.pop())
-        yield from found
+        words += found
         # A word longer than the block needs a longer one.
         at, size = end, block if found else 2 * size
-    yield from WORD.findall(text, at)
+    return words + WORD.findall(text, at)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -217,7 +249,7 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     def encode(batches):
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            found = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
+            found = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             bounds = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])

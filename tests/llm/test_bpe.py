@@ -29,7 +29,7 @@ def test_same_ids_as_the_library(encoder):
     texts += ["a" * 3001, "ab" * 2000, "".join(rng.choice("abcdef0") for _ in range(5000)), " " * 3000 + "x", "é" * 900]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text).tolist() == ids, repr(text[:60])
+        assert encoder.encode([text])[0].tolist() == ids, repr(text[:60])
         assert encoder.decode(np.array(ids, np.int32)) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -40,7 +40,7 @@ def test_long_texts_split_the_same_in_blocks():
 
 
 def test_cut_characters_become_replacements(encoder):
-    ids = encoder.encode("漢")
+    ids = encoder.encode(["漢"])[0]
     assert len(ids) > 1 and encoder.decode(ids[:-1]) == "�"
 
 
