@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brightwork.llm.blocks import Layout, exchange, join_arrays, mix, partition_count, same_as_last, spread, spread_ids
 from brightwork.llm.ngrams import FOLDED_SYMBOLS, NOT_SPACE, texts, word_fingerprints, words
 
-#: Words that the model tells apart; all others are one word to it.
+#: Words that the model tells apart at most, the most frequent; all others are one word to it.
 VOCABULARY = 65_535
 BACKOFF = 0.4
 
@@ -45,7 +46,11 @@ def score_fluency(documents: DataFrame, vocabulary: int = VOCABULARY) -> DataFra
                        lambda batches: _most_frequent(batches, vocabulary), "word bigint, n bigint, total bigint")
     counted = counted.persist()
     total = counted.agg(F.sum("total")).first()[0] or 0
-    frequent = counted.where("word IS NOT NULL").orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
+    # The least count that at most so many words reach; sorting the words themselves would gather them in one task.
+    by_count = counted.where("word IS NOT NULL").groupBy("n").agg(F.count("*").alias("words"))
+    reached = by_count.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = reached.where(F.col("words") <= vocabulary).agg(F.min("n")).first()[0]
+    frequent = counted.where(F.col("word").isNotNull() & (F.col("n") >= F.lit(least))).toArrow().combine_chunks()
     counted.unpersist()
     word = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(word)
@@ -84,8 +89,9 @@ def _bigrams(batches, model, n: int):
         for some in texts(batch.column("text")):
             own = words(some, NOT_SPACE)
             keys = word_fingerprints(some, own, FOLDED_SYMBOLS)
-            place = np.minimum(np.searchsorted(vocabulary, keys), max(0, len(vocabulary) - 1))
-            number = np.where(vocabulary[place] == keys, place + 1, 0).astype(np.uint64)
+            place = np.searchsorted(vocabulary, keys)
+            number = np.where(np.append(vocabulary, np.uint64(0))[place] == keys, place + 1, 0).astype(np.uint64)
+            number[place == len(vocabulary)] = 0
             rows = np.repeat(np.arange(len(own.rows) - 1), np.diff(own.rows))
             pair = np.r_[np.uint64(0), number[:-1]] << np.uint64(16) | number if len(number) else number
             opening = own.rows[:-1][own.rows[:-1] < own.rows[1:]]

@@ -46,3 +46,9 @@ def test_matches_plain_counts(spark, vocabulary):
 
 def test_empty_table(spark):
     assert score_fluency(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_words_that_are_all_as_frequent(spark):
+    # No word is more frequent than the others, so none gets a place of its own.
+    table = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_words, r.n_seen) for r in score_fluency(table, 3).collect()} == {1: (3, 2), 2: (3, 2)}
