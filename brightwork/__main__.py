@@ -12,7 +12,7 @@ Jobs and their arguments::
     resume-rank     SNAPSHOT_DIR --output DIR [--rounds 10] [--top 100]
     top-pages       INPUT... --output DIR [--format text|parquet] [--top 100]
     train           INPUT... --model DIR --output DIR [--format text|parquet] [--seed 42]
-    score           INPUT... --model DIR --output DIR [--format text|parquet] [--single-file]
+    score           INPUT... --model DIR --output DIR [--format text|parquet]
 
 Outputs are never overwritten unless ``--overwrite`` is given.
 """
@@ -61,7 +61,6 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=42)
     score = job("score", fmt="text")
     score.add_argument("--model", required=True)
-    score.add_argument("--single-file", action="store_true")
     return parser
 
 
@@ -99,8 +98,7 @@ def run(argv: list[str] | argparse.Namespace, spark: SparkSession) -> None:
         print(f"n_train={metrics.n_train} n_test={metrics.n_test} "
               f"n_wrong={metrics.n_wrong} test_error={metrics.test_error}")
     elif args.job == "score":
-        forest_jobs.forest_scoring_job(spark, args.model, args.inputs, args.output, args.format,
-                                       args.single_file, mode)
+        forest_jobs.forest_scoring_job(spark, args.model, args.inputs, args.output, args.format, mode)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -24,8 +24,9 @@ from pyspark.sql.types import StringType
 WHITESPACE_PATTERN = "[ \\t\\n\\r\\f]+"
 
 # A decimal number as the checklist reader accepts it: optional sign, digits,
-# optional fraction, optional exponent.  NaN, Infinity and empty text fail.
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional fraction, optional exponent, and nothing after it, not even a line
+# end.  NaN, Infinity and empty text fail.
+DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def is_eight_digits(col: Column | str) -> Column:

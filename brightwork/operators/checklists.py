@@ -79,7 +79,9 @@ MARKERS = ("X", "?")
 
 
 def checklist_fields(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``n_fields`` and the 23 named fields (NULL past the line's end).
+    """``line_id``, ``line``, its hash ``line_key``, ``n_fields`` and the 23 named fields.
+
+    Fields past the line's end are NULL.
 
     Each line is split once.  The fields come out of a one-row ``inline``
     generator: filters on them cannot be pushed below a generator, so the
@@ -89,8 +91,8 @@ def checklist_fields(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), ",", -1)
     row = F.struct(F.size("_parts").cast("int").alias("n_fields"),
                    *[F.get("_parts", pos).alias(name) for name, pos in FIELD_POSITIONS.items()])
-    return (lines.select("line_id", parts.alias("_parts"))
-            .select("line_id", F.inline(F.array(row))))
+    return (lines.select("line_id", "line", F.md5("line").alias("line_key"), parts.alias("_parts"))
+            .select("line_id", "line", "line_key", F.inline(F.array(row))))
 
 
 def is_dated() -> Column:
@@ -153,15 +155,29 @@ def reject_reason() -> Column:
 
 
 def checklist_rejects(fields: DataFrame, source: str) -> DataFrame:
-    """``(source, line_id, reason)`` for every line the classifier cannot read."""
-    return (fields.select(F.lit(source).alias("source"), "line_id", reject_reason().alias("reason"))
+    """``(source, line_id, reason, line)`` for every line the classifier cannot read."""
+    return (fields.select(F.lit(source).alias("source"), "line_id", reject_reason().alias("reason"), "line")
             .where(F.col("reason").isNotNull()))
 
 
+def checked_checklists(fields: DataFrame) -> DataFrame:
+    """Clean and unreadable lines in one table, told apart by ``rejected``.
+
+    Clean rows are those of :func:`clean_checklists`; unreadable ones carry
+    their ``reason`` and ``line``.  One pass over the lines serves both.
+    """
+    dated = (F.col("n_fields") >= MIN_FIELDS) & is_dated()
+    rows = fields.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull() | dated)
+    rejected = F.col("reason").isNotNull()
+    return rows.select("line_id", "line_key", "sampling_id", "target",
+                       *[_feature(name, default).alias(f"f_{name}") for name, default, _ in FEATURE_SLOTS],
+                       "reason", F.when(rejected, F.col("line")).alias("line"), rejected.alias("rejected"))
+
+
 def clean_checklists(fields: DataFrame) -> DataFrame:
     """Dated, readable rows: the fields plus the 19 features as doubles."""
     kept = dated_checklists(fields).where(reject_reason().isNull())
-    return kept.select("line_id", "sampling_id", "target",
+    return kept.select("line_id", "line_key", "sampling_id", "target",
                        *[_feature(name, default).alias(f"f_{name}")
                          for name, default, _ in FEATURE_SLOTS])
 

@@ -145,6 +145,16 @@ def station_coverage(obs: DataFrame) -> DataFrame:
 SUMMARY_MEASURES = ("sum_tmin", "n_tmin", "sum_tmax", "n_tmax")
 
 
+def summary_measures() -> list[Column]:
+    """Sums and counts of usable TMIN and TMAX readings, for any grouping of readings."""
+    usable = valid_condition()
+    found = []
+    for name, element in (("tmin", TMIN), ("tmax", TMAX)):
+        value = F.when(usable, _value_if(element))
+        found += [F.coalesce(F.sum(value), F.lit(0.0)).alias(f"sum_{name}"), F.count(value).alias(f"n_{name}")]
+    return found
+
+
 def summarize(obs: DataFrame, keys: Iterable[str] = ("station_id", "year")) -> DataFrame:
     """Mergeable sums and counts of TMIN and TMAX per key.
 
@@ -155,11 +165,7 @@ def summarize(obs: DataFrame, keys: Iterable[str] = ("station_id", "year")) -> D
     usable = select_elements(_usable(obs))
     if "year" in keys and "year" not in usable.columns:
         usable = with_year(usable)
-    return (usable.groupBy(*keys)
-            .agg(F.coalesce(F.sum(_value_if(TMIN)), F.lit(0.0)).alias("sum_tmin"),
-                 F.count(_value_if(TMIN)).alias("n_tmin"),
-                 F.coalesce(F.sum(_value_if(TMAX)), F.lit(0.0)).alias("sum_tmax"),
-                 F.count(_value_if(TMAX)).alias("n_tmax")))
+    return usable.groupBy(*keys).agg(*summary_measures())
 
 
 def add_summaries(summaries: DataFrame, keys: Iterable[str] = ("station_id",)) -> DataFrame:

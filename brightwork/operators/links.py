@@ -41,8 +41,9 @@ def article_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(articles: DataFrame, container_id: str = DEFAULT_CONTAINER_ID) -> DataFrame:
-    """``(line_id, page, well_formed, hrefs)``: strict parse of each page.
+    """``(line_id, page, well_formed, hrefs, html)``: strict parse of each page.
 
+    ``html`` is kept for malformed pages only.
     Parsing is the costliest step per byte.  A dump read as fewer partitions
     than the cluster has task slots (a few large compressed files) is spread
     over all slots first; a dump that already has enough partitions is parsed
@@ -118,14 +119,17 @@ def adjacency_from_hrefs(hrefs: DataFrame, pattern: str = LINK_PATTERN) -> DataF
     return flat.groupBy("page").agg(F.array_sort(F.collect_set(link)).alias("links"))
 
 
-def link_graph(adjacency: DataFrame, mark_parsed: bool = False) -> DataFrame:
+def link_graph(adjacency: DataFrame, mark_parsed: bool = False, known: DataFrame | None = None) -> DataFrame:
     """Adjacency of every node: parsed pages plus target-only pages with no links.
 
     ``mark_parsed`` adds ``parsed``: true for pages of ``adjacency``, false
-    for pages that are only link targets.
+    for pages that are only link targets.  ``known`` names the pages of
+    ``adjacency`` where a stored table has them already, so that they need
+    not be aggregated a second time.
     """
+    known = adjacency if known is None else known
     targets = adjacency.select(F.explode("links").alias("page")).distinct()
-    target_only = (targets.join(adjacency.select("page"), "page", "left_anti")
+    target_only = (targets.join(known.select("page"), "page", "left_anti")
                    .select("page", F.array().cast("array<string>").alias("links")))
     if mark_parsed:
         return (adjacency.select("page", "links", F.lit(True).alias("parsed"))
@@ -136,15 +140,17 @@ def link_graph(adjacency: DataFrame, mark_parsed: bool = False) -> DataFrame:
 def dump_rejects(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every dump line the link job does not use, with the reason.
 
-    ``parsed`` is :func:`parse_pages` over the articles of ``lines``.
+    ``parsed`` is :func:`parse_pages` over the articles of ``lines``.  The
+    line itself comes along: numbers of text lines hold for one run only.
     """
     no_colon = (lines.where(F.instr("line", ":") == 0)
                 .select("line_id", F.lit(None).cast("string").alias("page"),
-                        F.lit("no_colon").alias("reason")))
+                        F.lit("no_colon").alias("reason"), "line"))
+    dump_line = F.concat_ws(":", "page", "html").alias("line")
     excluded = (split_dump_lines(lines).where(~is_article_name())
-                .select("line_id", "page", F.lit("excluded_name").alias("reason")))
+                .select("line_id", "page", F.lit("excluded_name").alias("reason"), dump_line))
     malformed = (parsed.where(~F.col("well_formed"))
-                 .select("line_id", "page", F.lit("malformed").alias("reason")))
+                 .select("line_id", "page", F.lit("malformed").alias("reason"), dump_line))
     return no_colon.unionByName(excluded).unionByName(malformed)
 
 

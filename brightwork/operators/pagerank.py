@@ -31,6 +31,8 @@ from brightwork.functions import java_double_string
 from brightwork.session import cut_lineage
 
 ALPHA = 0.15
+# Significant digits of a rank that decide its place.
+RANK_DIGITS = 13
 ITERATIONS = 10
 
 
@@ -230,16 +232,16 @@ def rank_changes(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATION
     return out
 
 
-def top_pages(ranks: DataFrame, k: int = 100, digits: int | None = None) -> DataFrame:
+def top_pages(ranks: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` highest ranks, ties by page name; ``position`` is 1-based.
 
     Planned as a per-task top-k and a merge of at most ``k`` rows per task,
-    never a global sort.  ``digits`` rounds ranks first, so that ranks which
-    differ only by summation order (last bits) tie and order by name the
-    same way in every run.
+    never a global sort.  Ranks are rounded to 13 significant digits
+    first, so that ranks which differ only by summation order (last bits) tie
+    and order by name the same way in every run, however small they are.
     """
-    if digits is not None:
-        ranks = ranks.withColumn("rank", F.round("rank", digits))
+    scale = F.pow(F.lit(10.0), RANK_DIGITS - 1 - F.floor(F.log10("rank")))
+    ranks = ranks.withColumn("rank", F.when(F.col("rank") > 0, F.round(F.col("rank") * scale) / scale).otherwise(0.0))
     top = ranks.orderBy(F.col("rank").desc(), F.col("page").asc()).limit(k)
     order = Window.orderBy(F.col("rank").desc(), F.col("page").asc())
     return top.select(F.row_number().over(order).alias("position"), "page", "rank")

@@ -17,13 +17,14 @@ import pyarrow as pa
 
 DEFAULT_CONTAINER_ID = "bodycontent"
 
-PARSED_SCHEMA = "line_id bigint, page string, well_formed boolean, hrefs array<string>"
+PARSED_SCHEMA = "line_id bigint, page string, well_formed boolean, hrefs array<string>, html string"
 
 _ARROW_SCHEMA = pa.schema([
     pa.field("line_id", pa.int64()),
     pa.field("page", pa.string()),
     pa.field("well_formed", pa.bool_()),
     pa.field("hrefs", pa.list_(pa.string())),
+    pa.field("html", pa.string()),
 ])
 
 
@@ -69,12 +70,13 @@ def container_hrefs(html: str, container_id: str = DEFAULT_CONTAINER_ID) -> list
 
 def parse_batches(batches: Iterator[pa.RecordBatch],
                   container_id: str = DEFAULT_CONTAINER_ID) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: (line_id, page, html) -> (line_id, page, well_formed, hrefs)."""
+    """``mapInArrow`` body: (line_id, page, html) -> (line_id, page, well_formed, hrefs, html)."""
     for batch in batches:
         htmls = batch.column("html").to_pylist()
         found = [container_hrefs(h, container_id) if h is not None else None for h in htmls]
         yield pa.RecordBatch.from_arrays(
             [batch.column("line_id"), batch.column("page"),
              pa.array([f is not None for f in found], pa.bool_()),
-             pa.array([f if f is not None else [] for f in found], pa.list_(pa.string()))],
+             pa.array([f if f is not None else [] for f in found], pa.list_(pa.string())),
+             pa.array([h if f is None else None for h, f in zip(htmls, found)], pa.string())],
             schema=_ARROW_SCHEMA)

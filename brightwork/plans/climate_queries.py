@@ -59,19 +59,19 @@ def station_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "station_report_lines")
     climate_jobs.station_means_job(spark, table_path(data_dir, OBS), out, fmt="parquet", sep=", ")
-    return spark.read.text(f"{out}/report").withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(f"{out}/report").withColumnRenamed("value", "line")
 
 
 def station_report_lines_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "station_report_lines_compact")
     climate_jobs.station_means_job(spark, table_path(data_dir, OBS), out, fmt="parquet", sep=",")
-    return spark.read.text(f"{out}/report").withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(f"{out}/report").withColumnRenamed("value", "line")
 
 
 def series_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "series_report_lines")
     climate_jobs.station_series_job(spark, table_path(data_dir, OBS), out, fmt="parquet")
-    return spark.read.text(f"{out}/report").withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(f"{out}/report").withColumnRenamed("value", "line")
 
 
 def station_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def merge_station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = climate.summarize(_obs(spark, data_dir), ("station_id", "year"))
     # One file per year: a year holds at most one summary row per station.
     summaries.repartition("year").write.partitionBy("year").parquet(out)
-    batches = spark.read.parquet(out)
+    # The schema is given, as a partitioned table without rows has no file to read it from.
+    batches = spark.read.schema(summaries.schema).parquet(out)
     return climate.merge_summaries(batches)
 
 

@@ -20,7 +20,7 @@ def _fields(spark: SparkSession, data_dir: str, name: str = LABELED) -> DataFram
 
 
 def checklist_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fields(spark, data_dir)
+    return _fields(spark, data_dir).drop("line", "line_key")
 
 
 def dated_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,12 @@ def checklist_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checklist_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (checklists.checklist_rejects(_fields(spark, data_dir, LABELED), "labeled")
-            .unionByName(checklists.checklist_rejects(_fields(spark, data_dir, UNLABELED), "unlabeled")))
+    """Unreadable lines of both tables, written with their reason and read back."""
+    rejects = (checklists.checklist_rejects(_fields(spark, data_dir, LABELED), "labeled")
+               .unionByName(checklists.checklist_rejects(_fields(spark, data_dir, UNLABELED), "unlabeled")))
+    out = work_dir(spark, "checklist_rejects")
+    rejects.write.parquet(out)
+    return spark.read.parquet(out).select("source", "line_id", "reason")
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _train(spark, data_dir, "prediction_lines")
     forest_jobs.forest_scoring_job(spark, f"{out}/model", table_path(data_dir, UNLABELED),
                                    f"{out}/scoring", fmt="parquet")
-    return spark.read.text(f"{out}/scoring/lines").withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(f"{out}/scoring/lines").withColumnRenamed("value", "line")
 
 
 def forest_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def forest_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "forest_model_reload")
     ex = forest.holdout_split(forest_jobs.labelled_examples(_fields(spark, data_dir)))
     model = forest.train_forest(checklists.feature_vector(ex.where(F.col("side") == "train")))
-    to_score = forest_jobs.scoring_examples(_fields(spark, data_dir, UNLABELED))
+    to_score = forest_jobs.scoring_examples(checklists.clean_checklists(_fields(spark, data_dir, UNLABELED)))
     before = forest.predict(model, to_score).select(
         "line_id", F.col("prediction").cast("int").alias("prediction_before"))
     before.write.parquet(f"{out}/before")
@@ -199,9 +203,9 @@ FROM ({_features_sql(LABELED)}) AS x
 
 HOLDOUT_SPLIT_SQL = f"""
 SELECT line_id, sampling_id,
-       CASE WHEN ('0x' || substr(md5('{forest.SEED}:' || sampling_id), 1, 8))::BIGINT % 100 < 70
+       CASE WHEN ('0x' || substr(md5('{forest.SEED}:' || md5(line)), 1, 8))::BIGINT % 100 < 70
             THEN 'train' ELSE 'test' END AS side
-FROM ({_features_sql(LABELED)}) AS x
+FROM ({_features_sql(LABELED)}) AS x JOIN {LABELED} USING (line_id)
 """
 
 HOLDOUT_ERROR_RATE_SQL = f"""

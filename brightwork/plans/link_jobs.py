@@ -17,25 +17,28 @@ from brightwork.operators import links, pagerank
 from brightwork.sources import load_graph, read_page_dump, save_graph, write_lines, write_table
 from brightwork.sources.readers import Paths
 
-# Reported ranks are rounded to this many decimals before the top-k cut, so
-# near-equal ranks order the same way whatever the summation order was.
-RANK_DIGITS = 15
+
+def parse_job(spark: SparkSession, dump_paths: Paths, output_dir: str,
+              fmt: str = "text", mode: str = "errorifexists") -> DataFrame:
+    """Parse the dump once; write ``parsed/`` and, with line and reason, ``rejects/``."""
+    lines = read_page_dump(spark, dump_paths, fmt)
+    articles = links.article_pages(links.split_dump_lines(lines))
+    write_table(links.parse_pages(articles), f"{output_dir}/parsed", mode)
+    parsed = spark.read.parquet(f"{output_dir}/parsed")
+    write_table(links.dump_rejects(lines, parsed), f"{output_dir}/rejects", mode)
+    return parsed
 
 
 def link_graph_job(spark: SparkSession, dump_paths: Paths, output_dir: str,
                    fmt: str = "text", mode: str = "errorifexists") -> DataFrame:
-    """Parse the dump once and write ``parsed/``, ``rejects/`` and ``graph/``.
+    """:func:`parse_job`, then the link graph as ``graph/``.
 
     ``graph/`` holds ``(page, links, parsed)``: every node with its sorted
     links, ``parsed`` false for pages that are only link targets.
     """
-    lines = read_page_dump(spark, dump_paths, fmt)
-    articles = links.article_pages(links.split_dump_lines(lines))
-    write_table(links.parse_pages(articles), f"{output_dir}/parsed", mode)
-    parsed = spark.read.parquet(f"{output_dir}/parsed")
-    write_table(links.dump_rejects(lines, parsed), f"{output_dir}/rejects", mode)
+    parsed = parse_job(spark, dump_paths, output_dir, fmt, mode)
     adjacency = links.adjacency_from_hrefs(links.page_hrefs(parsed))
-    write_table(links.link_graph(adjacency, mark_parsed=True), f"{output_dir}/graph", mode)
+    write_table(links.link_graph(adjacency, mark_parsed=True, known=parsed.where("well_formed")), f"{output_dir}/graph", mode)
     return spark.read.parquet(f"{output_dir}/graph")
 
 
@@ -44,9 +47,8 @@ def _snapshot(graph: DataFrame, ranks: DataFrame, rounds: int) -> DataFrame:
             .select("page", "links", "out_degree", "rank", F.lit(rounds).alias("rounds")))
 
 
-def _write_top(spark: SparkSession, snapshot_dir: str, output_dir: str, k: int, mode: str,
-               digits: int | None = RANK_DIGITS) -> DataFrame:
-    top = pagerank.top_pages(load_graph(spark, snapshot_dir), k, digits)
+def _write_top(spark: SparkSession, snapshot_dir: str, output_dir: str, k: int, mode: str) -> DataFrame:
+    top = pagerank.top_pages(load_graph(spark, snapshot_dir), k)
     write_table(top, f"{output_dir}/top", mode)
     top = spark.read.parquet(f"{output_dir}/top")
     text = pagerank.top_pages_lines(top)
@@ -100,7 +102,6 @@ def top_pages_job(spark: SparkSession, dump_paths: Paths, output_dir: str, fmt:
     return rank_job(spark, f"{output_dir}/links/graph", f"{output_dir}/ranks", k=k, mode=mode)
 
 
-def top_pages_from_snapshot(spark: SparkSession, snapshot_dir: str, k: int = 100,
-                            digits: int | None = RANK_DIGITS) -> DataFrame:
+def top_pages_from_snapshot(spark: SparkSession, snapshot_dir: str, k: int = 100) -> DataFrame:
     """Top ``k`` pages of a saved snapshot, without recomputing ranks."""
-    return pagerank.top_pages(load_graph(spark, snapshot_dir), k, digits)
+    return pagerank.top_pages(load_graph(spark, snapshot_dir), k)

@@ -1,7 +1,7 @@
 """Named link-analysis queries over a folder of tables holding ``page_dump``.
 
-Every query runs the link job on the whole dump into a fresh work folder and
-reads what it needs from the written tables.  No DuckDB statement is given:
+Every query runs the link job on the whole dump, as far as it needs it, into a
+fresh work folder and reads its rows from the written tables.  No DuckDB statement is given:
 the graph comes out of strict XML parsing, which SQL cannot state; the tests
 check these queries against hand-worked graphs and a brute-force PageRank.
 """
@@ -9,6 +9,7 @@ check these queries against hand-worked graphs and a brute-force PageRank.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brightwork.operators import links, pagerank
 from brightwork.plans import link_jobs
@@ -25,6 +26,12 @@ def _link_tables(spark: SparkSession, data_dir: str, name: str) -> str:
     return out
 
 
+def _parsed_tables(spark: SparkSession, data_dir: str, name: str) -> str:
+    out = work_dir(spark, name)
+    link_jobs.parse_job(spark, table_path(data_dir, DUMP), out, fmt="parquet")
+    return out
+
+
 def _graph(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The written link graph ``(page, links)``."""
     return _flagged_graph(spark, data_dir, name).select("page", "links")
@@ -35,12 +42,14 @@ def _flagged_graph(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def dump_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages of the dump; lines without a colon are set aside in the work folder."""
     lines = spark.read.parquet(table_path(data_dir, DUMP)).select("line_id", "line")
+    lines.where(~F.contains("line", F.lit(":"))).write.parquet(f"{work_dir(spark, 'dump_pages')}/no_colon")
     return links.split_dump_lines(lines)
 
 
 def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{_link_tables(spark, data_dir, 'dump_rejects')}/rejects")
+    return spark.read.parquet(f"{_parsed_tables(spark, data_dir, 'dump_rejects')}/rejects").drop("line")
 
 
 def article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +57,12 @@ def article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_hrefs(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _link_tables(spark, data_dir, "page_hrefs")
+    out = _parsed_tables(spark, data_dir, "page_hrefs")
     return links.page_hrefs(spark.read.parquet(f"{out}/parsed"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _link_tables(spark, data_dir, "page_links")
+    out = _parsed_tables(spark, data_dir, "page_links")
     return links.page_links(links.page_hrefs(spark.read.parquet(f"{out}/parsed")))
 
 

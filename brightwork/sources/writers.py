@@ -65,20 +65,13 @@ def write_pairs(df: DataFrame, path: str, style: str = "tab", key: str = "page",
     write_lines(df.select(line.alias("line")), path, mode)
 
 
-def write_predictions(predictions: DataFrame, path: str, single_file: bool = False,
-                      mode: str = "errorifexists") -> None:
-    """Headerless ``sampling_id,prediction`` lines, written by every task in parallel.
-
-    ``single_file=True`` gathers them into one file through one task, which
-    suits small outputs only.
-    """
+def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Headerless ``sampling_id,prediction`` lines, written by every task in parallel."""
     from pyspark.sql import functions as F
 
     lines = predictions.select(
         F.concat(F.col("sampling_id"), F.lit(","), F.col("prediction").cast("int").cast("string"))
         .alias("line"))
-    if single_file:
-        lines = lines.repartition(1)
     write_lines(lines, path, mode)
 
 

@@ -1,6 +1,7 @@
 """Running aggregates over streams of readings or text lines.
 
-Each stream is a Structured Streaming aggregation in update mode.  Spark
+Each stream is a batch aggregation (``climate.station_means``,
+``wordcount.word_count`` and the like) applied to a stream, in update mode.  Spark
 keeps the running sums and counts in its checkpointed state store; every
 micro-batch writes the rows it changed to ``<sink>/batch_id=<n>/``.  A batch
 replayed after a failure rewrites the same folder with the same rows, so the
@@ -23,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from brightwork.functions import tokenize
-from brightwork.operators import climate
+# Keeps the running sums on local disk, so a large key space does not have to fit in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 OBSERVATION_TABLE_SCHEMA = StructType(
     [StructField(name, StringType()) for name in ("station_id", "obs_date", "element")]
@@ -43,32 +44,6 @@ def parquet_stream(spark: SparkSession, source_dir: str, schema: StructType,
     return reader.parquet(source_dir)
 
 
-# ------------------------------------------------------------ aggregations
-
-def running_station_means(obs: DataFrame) -> DataFrame:
-    usable = climate.select_elements(obs.where(climate.valid_condition()))
-    return (usable.groupBy("station_id")
-            .agg(F.avg(F.when(F.col("element") == climate.TMIN, F.col("value"))).alias("mean_tmin"),
-                 F.avg(F.when(F.col("element") == climate.TMAX, F.col("value"))).alias("mean_tmax")))
-
-
-def running_station_year_means(obs: DataFrame) -> DataFrame:
-    usable = climate.with_year(climate.select_elements(obs.where(climate.valid_condition())))
-    return (usable.groupBy("station_id", "year")
-            .agg(F.avg(F.when(F.col("element") == climate.TMIN, F.col("value"))).alias("mean_tmin"),
-                 F.avg(F.when(F.col("element") == climate.TMAX, F.col("value"))).alias("mean_tmax")))
-
-
-def running_mean_tmax(obs: DataFrame) -> DataFrame:
-    usable = climate.select_elements(obs.where(climate.valid_condition()), [climate.TMAX])
-    return usable.groupBy("station_id").agg(F.avg("value").alias("mean_tmax"))
-
-
-def running_word_count(lines: DataFrame) -> DataFrame:
-    return (lines.select(F.explode(tokenize("line")).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-
-
 # -------------------------------------------------------------- execution
 
 def run_update_log(aggregate: DataFrame, sink_dir: str, checkpoint: str,
@@ -89,14 +64,17 @@ def run_update_log(aggregate: DataFrame, sink_dir: str, checkpoint: str,
               .foreachBatch(lambda batch, batch_id: write_batch(batch.drop("batch_id"), batch_id)))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     spark = aggregate.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
     if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_to_end(aggregate: DataFrame, sink_dir: str, checkpoint: str,

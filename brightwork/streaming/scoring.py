@@ -2,8 +2,8 @@
 
 The model is loaded once when the stream starts.  Each micro-batch is
 cleaned with exactly the batch job's projection; its predictions and its
-rejected lines are written to ``predictions/batch_id=<n>/`` and
-``rejects/batch_id=<n>/``, so a replayed batch rewrites the same folders and
+clean and rejected lines are written to ``predictions/batch_id=<n>/`` and
+``checked/batch_id=<n>/``, so a replayed batch rewrites the same folders and
 nothing is lost or repeated across a restart from the checkpoint.
 """
 
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwork.operators import checklists, forest
-from brightwork.plans.forest_jobs import scoring_examples
+from brightwork.operators import forest
+from brightwork.plans.forest_jobs import scoring_examples, write_checked
 from brightwork.sources import load_model
 from brightwork.streaming.running import LINE_TABLE_SCHEMA, parquet_stream
 
@@ -24,10 +24,8 @@ def score_stream(spark: SparkSession, model_dir: str, source_dir: str, sink_dir:
     model = load_model(model_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        fields = checklists.checklist_fields(batch.select("line_id", "line"))
-        (checklists.checklist_rejects(fields, "unlabeled")
-         .write.mode("overwrite").parquet(f"{sink_dir}/rejects/batch_id={batch_id}"))
-        scored = forest.predict(model, scoring_examples(fields))
+        clean = write_checked(batch.select("line_id", "line"), f"{sink_dir}/checked/batch_id={batch_id}", "overwrite")
+        scored = forest.predict(model, scoring_examples(clean))
         (scored.select("line_id", "sampling_id", F.col("prediction").cast("int").alias("prediction"))
          .write.mode("overwrite").parquet(f"{sink_dir}/predictions/batch_id={batch_id}"))
 

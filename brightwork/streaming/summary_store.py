@@ -1,20 +1,23 @@
 """A stored per-station summary of TMIN and TMAX sums and counts.
 
 Readings arrive in daily loads (the calendar date of ``loaded_at``).  Each
-run merges every load day not yet applied into the stored summary and
-records those days, so a rerun after a stop skips what is done and applying
-a day twice changes nothing.  Sums and counts add, so merging several days
-in one commit gives exactly the table that applying them one at a time in
-day order would.
+run merges the load days after the last applied one into the stored summary
+and records them, so a rerun after a stop skips what is done and applying a
+day twice changes nothing.  Sums and counts add, so merging several days in
+one commit gives exactly the table that applying them one at a time in day
+order would.
 
 Layout below ``store_dir``::
 
+    loads/version=<n>/      sums per load day and station that commit n merges
     versions/version=<n>/   the summary after commit n (Parquet)
-    applied/version=<n>/    the load days commit n applied
+    applied/version=<n>/    the load days commit n applied, and how many
+                            readings without a load time it passed over
 
-A commit writes its summary version first and its applied-days entry last;
-an interrupted commit leaves an unreferenced version that the next run
-rewrites.  One writer at a time is assumed.
+``applied/version=0`` holds no day and marks the store as begun.
+A commit writes its applied-days entry last; an interrupted commit leaves
+unreferenced versions that the next run rewrites.  One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -23,23 +26,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from brightwork.operators import climate
 
 SUMMARY_COLUMNS = ("station_id", "sum_tmin", "n_tmin", "sum_tmax", "n_tmax")
+LOG_SCHEMA = "load_day date, n_undated bigint"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def applied_days(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """``(load_day, version)`` of every applied load day, or None for a new store."""
-    return _read_or_none(spark, f"{store_dir}/applied")
+    """``(load_day, n_undated, version)`` of every applied load day, or None for a new store.
+
+    A store that has summaries but no such log is damaged: applying loads to
+    it would count them anew, so that is an error.
+    """
+    if _exists(spark, f"{store_dir}/applied"):
+        return spark.read.parquet(f"{store_dir}/applied")
+    if _exists(spark, f"{store_dir}/versions"):
+        raise RuntimeError(f"{store_dir} has summaries but no log of the load days in them")
+    return None
 
 
 def current_version(spark: SparkSession, store_dir: str) -> int:
@@ -60,62 +69,55 @@ def stored_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     return climate.with_means(summary.select(*SUMMARY_COLUMNS))
 
 
+def due_readings(observations: DataFrame, after: dt.date | None, through: dt.date) -> DataFrame:
+    """Readings loaded on the days after ``after`` up to ``through``, and those without a load time.
+
+    A range of load times, unlike a list of days, reaches the scan.
+    """
+    def start_of(day: dt.date):
+        return F.lit(day.isoformat()).cast(observations.schema["loaded_at"].dataType)
+
+    due = F.col("loaded_at") < start_of(through + dt.timedelta(days=1))
+    if after is not None:
+        due &= F.col("loaded_at") >= start_of(after + dt.timedelta(days=1))
+    return observations.where(due | F.col("loaded_at").isNull())
+
+
 def apply_load_days(spark: SparkSession, observations: DataFrame, store_dir: str,
                     through_day: dt.date | None = None) -> int:
-    """Merge every pending load day (up to ``through_day``) into the store.
+    """Merge the load days after the last applied one, up to ``through_day``, into the store.
 
     ``observations`` are raw readings with ``loaded_at``; validity and
-    element rules are those of the station means.  A day is closed once
-    applied: readings of that day that arrive later are not added.  Readings
-    without a load time belong to no day and are never applied (they could
-    not be told apart from already applied ones on a rerun).  Returns the
-    version now current (unchanged when nothing was pending).
+    element rules are those of the station means.  Days are applied in order
+    and closed once applied, so ``through_day`` must be a day whose loads are
+    complete; by default it is yesterday (UTC).  Readings without a load time
+    belong to no day: they are counted in the log, never applied.  Returns
+    the version now current (unchanged when nothing was pending).
     """
-    with_day = (observations.withColumn("load_day", F.to_date("loaded_at"))
-                .where(F.col("load_day").isNotNull()))
+    through_day = through_day or dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     log = applied_days(spark, store_dir)
-    pending = with_day
-    if log is not None:
-        # One row per calendar day ever applied: bounded by the calendar,
-        # not by the data, so it is safe to broadcast.
-        pending = pending.join(F.broadcast(log.select("load_day").distinct()), "load_day", "left_anti")
-    if through_day is not None:
-        pending = pending.where(F.col("load_day") <= F.lit(through_day))
-    days = pending.select("load_day").distinct()
+    if log is None:
+        spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{store_dir}/applied/version=0")
     version = current_version(spark, store_dir)
-    if days.limit(1).count() == 0:
+    last_day = log.agg(F.max("load_day")).first()[0] if log is not None else None
+
+    path = f"{store_dir}/loads/version={version + 1}"
+    loads = due_readings(observations, last_day, through_day).groupBy(
+        F.to_date("loaded_at").alias("load_day"), "station_id").agg(
+        F.count(F.lit(1)).alias("n_readings"), *climate.summary_measures())
+    loads.write.mode("overwrite").parquet(path)
+    loads = spark.read.parquet(path)
+    dated = loads.where(F.col("load_day").isNotNull())
+    if dated.isEmpty():
         return version
-    new_version = version + 1
-    delta = climate.summarize(pending, ("station_id",)).select(*SUMMARY_COLUMNS)
+
+    delta = climate.add_summaries(dated)
     if version:
         base = spark.read.parquet(f"{store_dir}/versions/version={version}").select(*SUMMARY_COLUMNS)
         delta = climate.add_summaries(base.unionByName(delta))
-    (delta.write.mode("overwrite")
-     .parquet(f"{store_dir}/versions/version={new_version}"))
-    (days.withColumn("version", F.lit(new_version)).write.mode("overwrite")
-     .parquet(f"{store_dir}/applied/version={new_version}"))
-    return new_version
-
-
-def apply_day_by_day(spark: SparkSession, observations: DataFrame, store_dir: str,
-                     through_day: dt.date | None = None) -> int:
-    """Apply pending load days as one commit per day, oldest first.
-
-    Same final table as :func:`apply_load_days`; one commit per day costs a
-    job per day, so use it when each day's data arrives separately.
-    """
-    with_day = (observations.withColumn("load_day", F.to_date("loaded_at"))
-                .where(F.col("load_day").isNotNull()))
-    log = applied_days(spark, store_dir)
-    pending = with_day.select("load_day").distinct()
-    if log is not None:
-        pending = pending.join(F.broadcast(log.select("load_day").distinct()), "load_day", "left_anti")
-    if through_day is not None:
-        pending = pending.where(F.col("load_day") <= F.lit(through_day))
-    # The pending days are calendar dates: their number is bounded by the
-    # span of the loads, so listing them on the driver is safe.
-    version = current_version(spark, store_dir)
-    for row in pending.orderBy("load_day").collect():
-        version = apply_load_days(spark, with_day.where(F.col("load_day") == F.lit(row.load_day))
-                                  .drop("load_day"), store_dir, row.load_day)
-    return version
+    delta = delta.where("n_tmin + n_tmax > 0")
+    delta.write.mode("overwrite").parquet(f"{store_dir}/versions/version={version + 1}")
+    undated = loads.where(F.col("load_day").isNull()).agg(F.coalesce(F.sum("n_readings"), F.lit(0)))
+    (dated.select("load_day").distinct().withColumn("n_undated", undated.scalar())
+     .write.mode("overwrite").parquet(f"{store_dir}/applied/version={version + 1}"))
+    return version + 1

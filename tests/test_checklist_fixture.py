@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brightwork.operators import checklists, forest
 from brightwork.plans import forest_jobs
+from brightwork.streaming import scoring
 
 WIDTH = 1096
 
@@ -67,13 +68,19 @@ def test_count_type_codes(spark, code, category):
 def test_positions_read(spark):
     line = ",".join(str(i) for i in range(WIDTH))
     (row,) = checklists.checklist_fields(_df(spark, [line])).collect()
-    for name, pos in checklists.FIELD_POSITIONS.items():
-        assert row[name] == str(pos)
+    assert (row.sampling_id, row.year, row.month, row.day) == ("0", "4", "5", "6")
+    assert (row.count_type, row.effort_hours, row.effort_distance, row.n_observers, row.target) == (
+        "11", "12", "13", "16", "26")
+    assert (row.population_density, row.housing_density, row.elev_gt, row.elev_ned) == ("955", "956", "958", "959")
+    assert (row.bcr, row.temp_class, row.precip_class, row.snow_class) == ("960", "963", "966", "967")
+    assert (row.dist_from_flowing, row.dist_in_flowing, row.dist_from_standing, row.dist_in_standing,
+            row.dist_from_wet_veg, row.dist_in_wet_veg) == ("1090", "1091", "1092", "1093", "1094", "1095")
     assert row.n_fields == WIDTH
 
 
 @pytest.mark.parametrize("changes,reason", [
     (dict(p12=""), "bad_number"), (dict(p955="abc"), "bad_number"), (dict(p1095="NaN"), "bad_number"),
+    (dict(p1095="5\r"), "bad_number"), (dict(p1095="5\n"), "bad_number"),
     (dict(p960="38"), "bad_category"), (dict(p5="13"), "bad_category"), (dict(p963="1.5"), "bad_category"),
 ])
 def test_rejects(spark, changes, reason):
@@ -102,9 +109,9 @@ def test_vector_metadata(spark):
 
 def test_split_is_stable_and_bounded(spark):
     ids = [(i, f"S{i:06d}") for i in range(4000)]
-    df = spark.createDataFrame(ids, "line_id bigint, sampling_id string")
+    df = spark.createDataFrame(ids, "line_id bigint, line_key string")
     a = {r.line_id: r.side for r in forest.holdout_split(df, seed=7).collect()}
-    b = {r.line_id: r.side for r in forest.holdout_split(df.repartition(5).orderBy("sampling_id"), seed=7).collect()}
+    b = {r.line_id: r.side for r in forest.holdout_split(df.repartition(5).orderBy("line_key"), seed=7).collect()}
     c = {r.line_id: r.side for r in forest.holdout_split(df, seed=8).collect()}
     assert a == b and a != c
     n_train = sum(1 for s in a.values() if s == "train")
@@ -143,3 +150,20 @@ def test_forest_learns_planted_signal_and_survives_reload(spark, scratch):
     before = {r.line_id: r.prediction for r in scored.collect()}
     after = {r.line_id: r.prediction for r in again.collect()}
     assert before == after
+
+
+def test_stream_scores_as_the_batch_job_does(spark, scratch):
+    rng = random.Random(7)
+    # Invented checklists: presence depends on the month.
+    months = [rng.randint(1, 12) for _ in range(300)]
+    labeled = [make_line(p0=f"S{i}", p5=str(m), p26="1" if 4 <= m <= 8 else "0") for i, m in enumerate(months)]
+    unlabeled = [make_line(p0=f"S9{i}", p5=str(1 + i % 12), p26="?") for i in range(36)] + [make_line(p12="?x")]
+    _df(spark, labeled).write.parquet(f"{scratch}/labeled")
+    _df(spark, unlabeled).write.parquet(f"{scratch}/land/1")
+    forest_jobs.forest_training_job(spark, f"{scratch}/labeled", f"{scratch}/model", f"{scratch}/train", "parquet")
+    batch = forest_jobs.forest_scoring_job(spark, f"{scratch}/model", f"{scratch}/land/1", f"{scratch}/batch", "parquet")
+    scoring.score_stream(spark, f"{scratch}/model", f"{scratch}/land/*/*.parquet", f"{scratch}/sink", f"{scratch}/ckpt")
+    streamed = scoring.scored_lines(spark, f"{scratch}/sink")
+    rows = sorted(map(tuple, streamed.collect()))
+    assert rows == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+    assert len(rows) == 36 and {r[2] for r in rows} == {0, 1}

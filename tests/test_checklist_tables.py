@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from brightwork.operators import checklists
+from brightwork.plans import forest_jobs
 from brightwork.plans import forest_queries as fq
+from brightwork.sources import read_checklist_lines
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -34,3 +40,27 @@ def test_rejects_match_duckdb(spark, large_dir, odd_dir):
 def test_odd_features_match_duckdb(spark, odd_dir):
     assert assert_same_rows(fq.checklist_features(spark, odd_dir), odd_dir,
                             fq.CHECKLIST_FEATURES_SQL) > 0
+
+
+def test_split_keeps_its_bounds(spark, data_root):
+    for name in ("sf0.001", "sf0.01", "sf0.1", "odd"):
+        data_dir = os.path.join(data_root, name)
+        rows = (fq.holdout_split(spark, data_dir).join(fq.training_examples(spark, data_dir), "line_id")
+                .groupBy("label").agg(F.count("*").alias("n"), F.count_if(F.col("side") == "train").alias("train")).collect())
+        for n, train in [(r.n, r.train) for r in rows] + [(sum(r.n for r in rows), sum(r.train for r in rows))]:
+            assert abs(train - 0.7 * n) <= max(3, 3 * (0.21 * n) ** 0.5), name
+
+
+def test_rejected_lines_are_kept_in_one_pass(spark, small_dir, scratch, capsys):
+    lines = spark.read.parquet(f"{small_dir}/checklists_labeled.parquet").select("line")
+    lines.where("line != ''").write.text(f"{scratch}/text")
+    with open(f"{scratch}/text/more.txt", "w") as file:
+        file.write("S1,made-up short line\n")
+    read = read_checklist_lines(spark, f"{scratch}/text", "text")
+    kept = forest_jobs.write_checked(read, f"{scratch}/checked")
+    rejects = spark.read.parquet(f"{scratch}/checked").where("rejected = 'true'")
+    assert ("short", "S1,made-up short line") in {(r.reason, r.line) for r in rejects.select("reason", "line").collect()}
+    assert kept.count() == fq.training_examples(spark, small_dir).count()
+    checklists.checked_checklists(checklists.checklist_fields(read)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan text") == 1 and plan.count("split(") == 1

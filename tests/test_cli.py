@@ -43,8 +43,8 @@ def test_train_then_score(spark, scratch):
     run(["train", f"{scratch}/labeled.csv", "--model", f"{scratch}/model", "--output", f"{scratch}/train"], spark)
     metrics = spark.read.parquet(f"{scratch}/train/metrics").collect()[0]
     assert metrics.n_train + metrics.n_test == 240
-    run(["score", f"{scratch}/unlabeled.csv", "--model", f"{scratch}/model", "--output", f"{scratch}/score",
-         "--single-file"], spark)
+    run(["score", f"{scratch}/unlabeled.csv", "--model", f"{scratch}/model", "--output", f"{scratch}/score"],
+        spark)
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/score/lines").collect())
     assert len(lines) == 24 and all(line.startswith("S0") for line in lines)
     assert {line.split(",")[1] for line in lines} <= {"0", "1"}

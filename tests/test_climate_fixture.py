@@ -8,7 +8,7 @@ import os
 import pytest
 
 from brightwork.operators import climate
-from brightwork.plans import climate_jobs
+from brightwork.plans import climate_jobs, climate_queries
 from brightwork.sources import read_observations
 
 # Eight-field readings in the by-year layout; values are invented.
@@ -118,3 +118,10 @@ def test_station_coverage(spark, obs_dir):
     assert got["S4"] == (1991, 1991, 0, 0, 1, 0)
     assert got["S5"] == (None, None, 0, 0, 0, 2)
     assert got["S6"] == (1992, 1992, 0, 0, 2, 0)
+
+
+def test_merging_no_summaries(spark, scratch):
+    rows = [("S1", "20000101", "PRCP", 1.0)]
+    spark.createDataFrame(rows, "station_id string, obs_date string, element string, value double").write.parquet(
+        f"{scratch}/weather_obs.parquet")
+    assert climate_queries.merge_station_summaries(spark, scratch).count() == 0

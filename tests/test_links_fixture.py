@@ -6,9 +6,10 @@ import bz2
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from brightwork.operators import links, pagerank
-from brightwork.plans import link_jobs
+from brightwork.plans import link_jobs, link_queries
 
 # Invented dump lines covering the parsing rules: case-insensitive container
 # and link tags, ' & ' in text, an external DTD with &nbsp;, a malformed
@@ -227,3 +228,20 @@ def test_periodic_snapshots_resume_to_the_same_ranks(spark, graph_dir, scratch):
     again = _ranks(spark.read.parquet(f"{scratch}/resumed/snapshot"))
     for page, value in full.items():
         assert again[page] == pytest.approx(value, abs=1e-15)
+
+
+def test_tiny_ranks_keep_their_order(spark):
+    # As in a graph of 10^15 pages; a and b differ by the order of summation only.
+    rows = [("big", 1.0), ("b", 0.1 + 0.2), ("a", 0.3), ("c", 4e-16), ("e", 3e-16), ("d", 5e-16), ("f", 0.0)]
+    top = pagerank.top_pages(spark.createDataFrame(rows, "page string, rank double"), 7)
+    assert [r.page for r in top.orderBy("position").collect()] == ["big", "a", "b", "d", "c", "e", "f"]
+
+
+def test_link_queries_on_the_fixture(spark, dump_path, scratch):
+    lines = spark.read.text(dump_path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    lines.write.parquet(f"{scratch}/page_dump.parquet")
+    found = {r.page: r.links for r in link_queries.page_links(spark, scratch).collect()}
+    graph = {r.page: r.links for r in link_queries.merged_adjacency(spark, scratch).collect()}
+    assert {page: sorted(names) for page, names in found.items()} == graph
+    text = {r.tab_line.split("\t")[0]: r.position for r in link_queries.top_pages_lines(spark, scratch).collect()}
+    assert text == {page: i for i, page in enumerate(["A", "C", "B", "D", "E", "F"], 1)}

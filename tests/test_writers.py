@@ -37,10 +37,7 @@ def test_pairs_and_predictions(spark, scratch):
     preds = spark.createDataFrame([("S000123", 1.0), ("S9900000001", 0.0)],
                                   "sampling_id string, prediction double")
     write_predictions(preds, f"{scratch}/parts")
-    write_predictions(preds, f"{scratch}/single", single_file=True)
     assert _text(spark, f"{scratch}/parts") == ["S000123,1", "S9900000001,0"]
-    assert _text(spark, f"{scratch}/single") == ["S000123,1", "S9900000001,0"]
-    assert spark.read.text(f"{scratch}/single").rdd.getNumPartitions() == 1
 
 
 def test_graph_snapshot_round_trip(spark, scratch):
