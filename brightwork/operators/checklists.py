@@ -41,6 +41,9 @@ FIELD_POSITIONS = {
     "dist_in_wet_veg": 1095,
 }
 
+# One field for each species.
+SPECIES_POSITIONS = range(19, 953)
+
 # A usable line has at least this many comma-separated fields.
 MIN_FIELDS = 1096
 
@@ -215,3 +218,26 @@ def feature_vector(df: DataFrame, prefix: str = "f_", output: str = "features")
                                 handleInvalid="error")
     out = assembler.transform(staged)
     return out.select(*keep, output)
+
+
+def species_frequency(lines: DataFrame) -> DataFrame:
+    """Share of each month's dated checklists that report each species.
+
+    One row per species field and month: ``position, species, month,
+    n_checklists, n_present, frequency``.  A species is reported by any text
+    but exactly '?' or '0'; its name comes from the header line, the first of
+    several, and is NULL without one.
+    """
+    # As in checklist_fields, a one-row generator keeps filters from splitting each line again.
+    rows = lines.select("line_id", F.explode(F.array(F.split("line", ",", -1))).alias("parts"))
+    rows = rows.where(F.size("parts") >= MIN_FIELDS).select(
+        "line_id", *[F.get("parts", FIELD_POSITIONS[name]).alias(name) for name in ("year", "month", "day")],
+        F.slice("parts", SPECIES_POSITIONS[0] + 1, len(SPECIES_POSITIONS)).alias("species"))
+    header = rows.where(F.col("year") == "YEAR").agg(F.min_by("species", "line_id").alias("species"))
+    names = header.select(F.posexplode("species").alias("at", "species"))
+    counts = (rows.where(is_dated()).select("month", F.posexplode("species").alias("at", "seen"))
+              .groupBy("at", "month")
+              .agg(F.count(F.lit(1)).alias("n_checklists"), F.count_if(~F.col("seen").isin("?", "0")).alias("n_present")))
+    return counts.join(names, "at", "left").select(
+        (F.col("at") + SPECIES_POSITIONS[0]).alias("position"), "species", "month", "n_checklists", "n_present",
+        (F.col("n_present") / F.col("n_checklists")).alias("frequency"))

@@ -194,6 +194,29 @@ def merge_summaries(*batches: DataFrame) -> DataFrame:
     return with_means(add_summaries(stacked)).select("station_id", "mean_tmin", "mean_tmax")
 
 
+def regional_means(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean TMIN and TMAX per region and year, over readings rather than stations.
+
+    ``stations`` gives each ``station_id`` a ``region``; readings of stations
+    that it does not list go to the NULL region.  Readings are summed per
+    station and year before they meet the list, so the busiest station
+    brings one row a year to the join.
+    """
+    yearly = summarize(obs, ("station_id", "year")).join(stations.select("station_id", "region"), "station_id", "left")
+    sums = yearly.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("n_stations"), *[F.sum(name).alias(name) for name in SUMMARY_MEASURES])
+    return with_means(sums).select("region", "year", "n_stations", "n_tmin", "mean_tmin", "n_tmax", "mean_tmax")
+
+
+def station_days(obs: DataFrame) -> DataFrame:
+    """Current TMIN and TMAX per station and day: the reading loaded last, of several the largest."""
+    def current(element: str) -> Column:
+        return F.max(F.when(F.col("element") == element, F.struct("loaded_at", "value")))["value"]
+
+    return select_elements(_usable(obs)).groupBy("station_id", "obs_date").agg(
+        current(TMIN).alias("tmin"), current(TMAX).alias("tmax"))
+
+
 # ---------------------------------------------------------------- reports
 
 def station_report_lines(means: DataFrame, sep: str = ", ",

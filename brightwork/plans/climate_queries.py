@@ -93,6 +93,17 @@ def merge_station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.merge_summaries(batches)
 
 
+def regional_climate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.regional_means(_obs(spark, data_dir), table(spark, data_dir, "stations"))
+
+
+def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily station table, written for other jobs and read back."""
+    out = work_dir(spark, "station_days")
+    climate.station_days(_obs(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ------------------------------------------------------------ DuckDB oracles
 
 _VALID = "value IS NOT NULL AND regexp_full_match(obs_date, '[0-9]{8}')"
@@ -207,3 +218,21 @@ FROM (
   GROUP BY station_id
 ) AS s
 """
+
+REGIONAL_CLIMATE_HISTORY_SQL = f"""
+SELECT region, CAST(substr(obs_date, 1, 4) AS INTEGER) AS year, count(DISTINCT station_id) AS n_stations,
+       count(CASE WHEN element = 'TMIN' THEN 1 END) AS n_tmin, avg(CASE WHEN element = 'TMIN' THEN value END) AS mean_tmin,
+       count(CASE WHEN element = 'TMAX' THEN 1 END) AS n_tmax, avg(CASE WHEN element = 'TMAX' THEN value END) AS mean_tmax
+FROM weather_obs LEFT JOIN stations USING (station_id)
+WHERE {_VALID} AND element IN ('TMIN', 'TMAX')
+GROUP BY ALL
+"""
+
+STATION_DAYS_SQL = f"""
+SELECT station_id, obs_date, max(CASE WHEN element = 'TMIN' THEN value END) AS tmin,
+       max(CASE WHEN element = 'TMAX' THEN value END) AS tmax
+FROM (SELECT *, rank() OVER (PARTITION BY station_id, obs_date, element ORDER BY loaded_at DESC) AS age
+      FROM weather_obs WHERE {_VALID} AND element IN ('TMIN', 'TMAX')) AS s
+WHERE age = 1
+GROUP BY ALL
+"""

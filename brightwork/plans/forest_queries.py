@@ -119,6 +119,10 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select("line_id", "sampling_id", checklists.feature_array("f_").alias("features"))
 
 
+def species_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checklists.species_frequency(table(spark, data_dir, LABELED))
+
+
 # ------------------------------------------------------------ DuckDB oracles
 
 def _fields_sql(table_name: str) -> str:
@@ -221,3 +225,15 @@ SCORING_FEATURES_SQL = f"""
 SELECT line_id, sampling_id, [{", ".join(checklists.FEATURE_NAMES)}] AS features
 FROM ({_features_sql(UNLABELED)}) AS x
 """
+
+SPECIES_FREQUENCY_SQL = f"""
+WITH s AS (SELECT line_id, string_split(line, ',') AS parts FROM {LABELED}),
+full_lines AS (SELECT * FROM s WHERE len(parts) >= 1096),
+header AS (SELECT parts FROM full_lines WHERE parts[5] = 'YEAR' ORDER BY line_id LIMIT 1),
+seen AS (SELECT parts[6] AS month, unnest(range(19, 953)) AS position, unnest(parts[20:953]) AS n
+         FROM full_lines WHERE parts[5] NOT IN ('?', 'YEAR') AND parts[6] <> '?' AND parts[7] <> '?')
+SELECT CAST(position AS INTEGER) AS position, (SELECT parts FROM header)[position + 1] AS species, month,
+       count(*) AS n_checklists, count(*) FILTER (WHERE n NOT IN ('?', '0')) AS n_present,
+       count(*) FILTER (WHERE n NOT IN ('?', '0')) / count(*) AS frequency
+FROM seen GROUP BY position, month
+"""

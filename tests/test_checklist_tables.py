@@ -20,6 +20,7 @@ CASES = [
     (fq.count_type_codes, fq.COUNT_TYPE_CODES_SQL),
     (fq.checklist_features, fq.CHECKLIST_FEATURES_SQL),
     (fq.training_examples, fq.TRAINING_EXAMPLES_SQL),
+    (fq.species_frequency, fq.SPECIES_FREQUENCY_SQL),
     (fq.holdout_split, fq.HOLDOUT_SPLIT_SQL),
     (fq.holdout_error_rate, fq.HOLDOUT_ERROR_RATE_SQL),
     (fq.scoring_features, fq.SCORING_FEATURES_SQL),

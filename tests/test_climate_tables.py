@@ -17,6 +17,8 @@ CASES = [
     (cq.observations_typed, cq.OBSERVATIONS_TYPED_SQL),
     (cq.observation_quarantine, cq.OBSERVATION_QUARANTINE_SQL),
     (cq.merge_station_summaries, cq.STATION_MEANS_SQL),
+    (cq.regional_climate_history, cq.REGIONAL_CLIMATE_HISTORY_SQL),
+    (cq.station_days, cq.STATION_DAYS_SQL),
     (cq.station_element_coverage, cq.STATION_ELEMENT_COVERAGE_SQL),
 ]
 
