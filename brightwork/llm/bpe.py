@@ -12,6 +12,7 @@ list is thus all the lookahead that a word of any length needs.
 from __future__ import annotations
 
 import codecs
+import gc
 import hashlib
 import json
 import os
@@ -29,7 +30,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 20
 #: Encoded words that a task remembers, about.
-KNOWN_WORDS = 1 << 17
+KNOWN_WORDS = 200_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -69,7 +70,7 @@ class Encoder:
         self.endings = {piece[i:]: -1 for piece in self.ids for i in range(1, len(piece))} | self.ids
         self.ending, self.opening = self._edges(2), self._edges(1)
         self.neighbours: dict[int, bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         # The word in hand, the last token of its prefixes where known, and where what is left of it begins.
         self.word, self.last, self.floor = b"", {0: -1}, 0
 
@@ -78,9 +79,9 @@ class Encoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
             self.neighbours.clear()
-        self.known.update((special, [number]) for special, number in self.special.items())
+        self.known.update((special, (number,)) for special, number in self.special.items())
         for word in sorted(word for word in words if word not in self.known):
-            self.known[word] = self.stream(word.encode())
+            self.known[word] = tuple(self.stream(word.encode()))
 
     def stream(self, word: bytes) -> list[int]:
         """Tokens of one word; what is stable leaves, and only the rest is looked at again."""
@@ -229,6 +230,8 @@ def _encoder(tokenizer: str) -> Encoder:
     key = hashlib.md5(tokenizer.encode()).hexdigest()
     if key not in _encoders:
         _encoders[key] = Encoder(tokenizer)
+        # Its tables stay for good, so the garbage collector need not go through them again and again.
+        gc.freeze()
     return _encoders[key]
 
 
