@@ -100,8 +100,10 @@ def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     """Keys of which two similar, unequal sets have at least one in common, with their rows.
 
     For sets of x and y elements that are similar enough, at most ``(x + y) * (100 - percent)
-    / (100 + percent)`` elements are in one only.  The range of fingerprints is cut into one
-    part more than that, by the size that the larger set can have at most.
+    / (100 + percent)`` elements are in one only, and each spoils one part at most.  The range
+    of fingerprints is cut into so many parts more, by the size that the larger set can have at
+    most, that some equal parts are left even if all parts that a set has no element in are
+    equal.  Sets with yet more such parts also share one of their first elements.
     """
     sizes = np.diff(bounds)
     level = np.searchsorted(LEVELS, sizes, "right") - 1
@@ -112,9 +114,11 @@ def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     steps = above[wider] - level[wider]
     scheme_rows = np.r_[rows, np.repeat(wider, steps)]
     scheme = np.r_[level[rows], ranges(level[wider] + 1, steps)]
-    parts = 2 * (LEVELS[scheme + 1] - 1) * (100 - percent) // (100 + percent) + 1
-    # One part means that only equal sets are similar.
-    scheme_rows, parts = scheme_rows[parts > 1], parts[parts > 1]
+    spoiled = 2 * (LEVELS[scheme + 1] - 1) * (100 - percent) // (100 + percent)
+    # Where no element may differ, only equal sets are similar.
+    scheme_rows, spoiled = scheme_rows[spoiled > 0], spoiled[spoiled > 0]
+    spare = spoiled // 8 + 1
+    parts = spoiled + spare + 1
     count = sizes[scheme_rows]
     chosen = elements[ranges(bounds[scheme_rows], count)]
     first_part = np.cumsum(parts) - parts
@@ -124,13 +128,10 @@ def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     row = np.repeat(scheme_rows, parts)
     filled = held > 0
     keys = fingerprints(chosen, (ends - held)[filled], ends[filled])
-    # Two sets may have nothing in common but an empty part.  They also share one of their first elements.
-    empty = np.flatnonzero(~filled)
-    own = row[empty]
+    sparse = np.add.reduceat((~filled).astype(np.int64), first_part) > spare if len(parts) else np.zeros(0, bool)
+    own = np.unique(scheme_rows[sparse])
     first = sizes[own] - (percent * sizes[own] + 99) // 100 + 1
-    number = (empty - np.repeat(first_part, parts)[empty]) << 32 | np.repeat(parts, parts)[empty]
-    extra = mix(elements[ranges(bounds[own], first)] ^ np.repeat(mix(number), first))
-    return np.r_[row[filled], np.repeat(own, first)], np.r_[keys, extra]
+    return np.r_[row[filled], np.repeat(own, first)], np.r_[keys, mix(elements[ranges(bounds[own], first)])]
 
 
 def _parts(batches, n: int):
