@@ -1,32 +1,27 @@
 """Fluency of documents under a bigram model of the corpus itself, by stupid backoff.
 
 A word scores its share among the words that follow its predecessor elsewhere, or, where
-it never follows it elsewhere, a discounted share of all words.  The bigram counts are
-partitioned by a hash of the bigram; every document's bigrams meet them there, and the
-partial scores are summed by document.
+it never follows it elsewhere, a discounted share of all words.  Every word of the corpus
+counts as itself.  Documents are dealt into blocks; a block asks for the counts of its
+distinct words and bigrams, by fingerprint, where a hash of the fingerprint sends them.
+The totals come back in the order in which they were asked for, and the block's documents
+are scored with them.  So a bigram, however frequent, is sent once for each block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from brightwork.llm.blocks import Layout, exchange, join_arrays, mix, partition_count, same_as_last, spread, spread_ids
+from brightwork.llm.blocks import exchange, join_arrays, mix, partition_count, same_as_last, spread
 from brightwork.llm.ngrams import FOLDED_SYMBOLS, NOT_SPACE, texts, word_fingerprints, words
 
-#: Words that the model tells apart at most, the most frequent; all others are one word to it.
-VOCABULARY = 65_535
 BACKOFF = 0.4
 
-COUNTS = Layout(word="u8", n="i8")
-BIGRAMS = Layout(pair="u4", doc="i8", n="u4")
-SCORES = Layout(doc="i8", score="f8", n="i8", seen="i8")
 
-
-def score_fluency(documents: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_fluency(documents: DataFrame) -> DataFrame:
     """Score every document by the bigrams of all other text: ``doc_id, n_words, n_seen, log10_score, mean_log10``.
 
     The model counts all documents; a bigram's own occurrences in the document that is
@@ -37,102 +32,99 @@ def score_fluency(documents: DataFrame, vocabulary: int = VOCABULARY) -> DataFra
     null mean; rows that share a ``doc_id`` are scored as one document; rows without a
     ``doc_id`` are left out.
     """
-    if not 0 < vocabulary < 1 << 16:
-        raise ValueError("the vocabulary must have 1 to 65,535 words")
     spark = documents.sparkSession
     n = partition_count(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    counted = exchange(documents.mapInArrow(lambda batches: _count_words(batches, n), COUNTS.schema), n,
-                       lambda batches: _most_frequent(batches, vocabulary), "word bigint, n bigint, total bigint")
-    counted = counted.persist()
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    # The least count that at most so many words reach; sorting the words themselves would gather them in one task.
-    by_count = counted.where("word IS NOT NULL").groupBy("n").agg(F.count("*").alias("words"))
-    reached = by_count.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("n"))))
-    least = reached.where(F.col("words") <= vocabulary).agg(F.min("n")).first()[0]
-    frequent = counted.where(F.col("word").isNotNull() & (F.col("n") >= F.lit(least))).toArrow().combine_chunks()
-    counted.unpersist()
-    word = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(word)
-    times = frequent.column("n").to_numpy()[order]
-    model = spark.sparkContext.broadcast((word[order], np.r_[total - times.sum(), times], total))
-
-    bigrams = documents.mapInArrow(lambda batches: _bigrams(batches, model.value, n), BIGRAMS.schema)
-    scores = exchange(bigrams, n, lambda batches: _score(batches, model.value, n), SCORES.schema)
-    return exchange(scores, n, _sum, "doc_id bigint, n_words bigint, n_seen bigint, log10_score double").withColumn(
-        "mean_log10", F.when(F.col("n_words") > 0, F.col("log10_score") / F.col("n_words")))
-
-
-def _count_words(batches, n: int):
-    for batch in batches:
-        found = [(word_fingerprints(some, words(some, NOT_SPACE), FOLDED_SYMBOLS),) for some in texts(batch.column("text"))]
-        word, times = np.unique(join_arrays(found, "u8")[0], return_counts=True)
-        yield COUNTS.pack(spread(word, n), word=word, n=times)
+    blocks = documents.withColumn("block", _block(spark, n)).repartition(n, "block")
+    asked = blocks.groupBy("block").applyInArrow(
+        lambda key, rows: _ask(key, rows, n), "block int, part int, keys binary, times binary")
+    told = exchange(asked, n, _tell, "block int, part int, times binary")
+    scores = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        _score, "doc_id bigint, n_words bigint, n_seen bigint, log10_score double")
+    return scores.withColumn("mean_log10", F.when(F.col("n_words") > 0, F.col("log10_score") / F.col("n_words")))
 
 
-def _most_frequent(batches, vocabulary: int):
-    """The partition's most frequent words, and a row without a word that counts all of them."""
-    sent = yield from COUNTS.gather(batches)
-    word, number = np.unique(sent["word"], return_inverse=True)
-    times = np.bincount(number, sent["n"], len(word)).astype(np.int64)
-    kept = np.lexsort((word.view(np.int64), -times))[:vocabulary]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([None, *word[kept].view(np.int64).tolist()], pa.int64()), pa.array(np.r_[0, times[kept]]),
-         pa.array(np.r_[times.sum(), np.zeros(len(kept), np.int64)])], ["word", "n", "total"])
+def _block(spark: SparkSession, n: int) -> Column:
+    """A document's block: one of up to ``n`` numbers that Spark's hash sends to different partitions."""
+    numbers = spark.range(20 * n).select(F.col("id").cast("int").alias("block"))
+    chosen = {part: block for block, part in numbers.select("block", F.pmod(F.hash("block"), F.lit(n))).collect()}
+    blocks = F.array(*(F.lit(chosen[part]) for part in sorted(chosen)))
+    return F.element_at(blocks, F.pmod(F.xxhash64("doc_id"), F.lit(len(chosen))).cast("int") + 1)
 
 
-def _bigrams(batches, model, n: int):
-    """Each document's bigrams with their counts; its first word stands alone, as a pair that no bigram is."""
-    vocabulary, _, _ = model
-    for batch in batches:
-        ids, found = batch.column("doc_id").to_numpy(), []
+def _packed(x: np.ndarray) -> bytes:
+    """64-bit integers, all first bytes before all second ones: small numbers compress to little."""
+    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of all words and then of all bigrams, each word's row, and which words end a bigram."""
+    found, first_row = [], 0
+    for batch in rows.select(["text"]).to_batches():
         for some in texts(batch.column("text")):
             own = words(some, NOT_SPACE)
-            keys = word_fingerprints(some, own, FOLDED_SYMBOLS)
-            place = np.searchsorted(vocabulary, keys)
-            number = np.where(np.append(vocabulary, np.uint64(0))[place] == keys, place + 1, 0).astype(np.uint64)
-            number[place == len(vocabulary)] = 0
-            rows = np.repeat(np.arange(len(own.rows) - 1), np.diff(own.rows))
-            pair = np.r_[np.uint64(0), number[:-1]] << np.uint64(16) | number if len(number) else number
-            opening = own.rows[:-1][own.rows[:-1] < own.rows[1:]]
-            found.append((np.delete(pair, opening), np.delete(rows, opening) + some.first_row,
-                          number[opening], rows[opening] + some.first_row))
-        pair, row, first, first_row = join_arrays(found, "u8", "i8", "u8", "i8")
-        key, times = np.unique(row.astype(np.uint64) << np.uint64(32) | pair, return_counts=True)
-        pair, doc = key & np.uint64(0xFFFFFFFF), ids[(key >> np.uint64(32)).astype(np.int64)]
-        yield BIGRAMS.pack(spread(mix(pair), n), pair=pair, doc=doc, n=times)
-        # First words, and documents without any, need no counts of bigrams.
-        empty = np.setdiff1d(np.arange(len(ids)), first_row)
-        yield BIGRAMS.pack(spread_ids(ids[np.r_[first_row, empty]], n), True, pair=np.r_[first, empty.astype(np.uint64) * 0],
-                           doc=ids[np.r_[first_row, empty]], n=np.r_[first_row * 0 + 1, empty * 0])
-
-
-def _score(batches, model, n: int):
-    _, times, total = model
-    alone = lambda x: SCORES.pack(
-        spread_ids(x["doc"], n), doc=x["doc"], n=x["n"], seen=x["n"] * 0,
-        score=np.log10(np.maximum(times[x["pair"]], 1) / max(total, 1)) * x["n"])
-    sent = yield from BIGRAMS.gather(batches, alone)
-    pair, number = np.unique(sent["pair"], return_inverse=True)
-    own = sent["n"].astype(np.int64)
-    elsewhere = np.bincount(number, own, len(pair)).astype(np.int64)[number] - own
-    before, word = times[sent["pair"] >> 16], times[sent["pair"] & 0xFFFF]
+            found.append((word_fingerprints(some, own, FOLDED_SYMBOLS),
+                          np.repeat(np.arange(len(own.rows) - 1), np.diff(own.rows)) + some.first_row + first_row))
+        first_row += len(batch)
+    word, row = join_arrays(found, "u8", "i8")
+    follows = same_as_last(row)
+    ends = np.flatnonzero(follows)
+    return np.r_[word, mix(mix(word[ends - 1]) + word[ends])], row, follows
+
+
+def _ask(key, rows: pa.Table, n: int) -> pa.Table:
+    """The block's distinct fingerprints, ascending, with their counts; 0 stands for any word."""
+    grams, row, _ = _grams(rows)
+    keys, times = np.unique(grams, return_counts=True)
+    keys, times = np.r_[np.uint64(0), keys], np.r_[len(row), times]
+    part = spread(keys, n)
+    first = np.flatnonzero(~same_as_last(part))
+    cut = lambda x: [_packed(x[a:b]) for a, b in zip(first, np.r_[first[1:], len(keys)])]
+    steps = np.diff(keys, prepend=np.uint64(0))
+    steps[first] = keys[first]
+    return pa.table({"block": pa.array([key[0].as_py()] * len(first), pa.int32()), "part": pa.array(part[first], pa.int32()),
+                     "keys": pa.array(cut(steps), pa.binary()), "times": pa.array(cut(times), pa.binary())})
+
+
+def _tell(batches):
+    """Answer every block with the totals of what it asked for, in its order."""
+    asked, found = [], []
+    for batch in batches:
+        for block, part, keys, times in zip(*(column.to_pylist() for column in batch.columns)):
+            asked.append((block, part, len(keys) // 8))
+            found.append((np.cumsum(_unpacked(keys), dtype=np.uint64), _unpacked(times)))
+    keys, times = join_arrays(found, "u8", "u8")
+    del found
+    keys, number = np.unique(keys, return_inverse=True)
+    totals, begin = np.bincount(number, times, len(keys)).astype(np.int64), 0
+    for block, part, size in asked:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int32()), pa.array([part], pa.int32()),
+             pa.array([_packed(totals[number[begin:begin + size]])], pa.binary())], ["block", "part", "times"])
+        begin += size
+
+
+def _score(rows: pa.Table, told: pa.Table) -> pa.Table:
+    told = told.sort_by("part").column("times").to_pylist()
+    times = np.concatenate([_unpacked(x) for x in told]).astype(np.int64)
+    total, times = times[0], times[1:]
+    grams, row, follows = _grams(rows)
+    number = np.unique(grams, return_inverse=True)[1]
+    del grams
+    ids, doc = np.unique(rows.column("doc_id").to_numpy(), return_inverse=True)
+    doc = doc[row]
+    alone, pair = times[number[:len(row)]], number[len(row):]
+    # How often the word's own document has the bigram.
+    _, same, own = np.unique(doc[follows] << 32 | pair, return_inverse=True, return_counts=True)
+    own = own[same]
+    elsewhere = times[pair] - own
     seen = elsewhere > 0
-    share = np.where(seen, elsewhere / np.maximum(before - own, 1), BACKOFF * word / max(total, 1))
-    score = own * np.log10(np.minimum(share, 1))
-    # One partial score for each document.
-    order = np.argsort(sent["doc"], kind="stable")
-    doc = sent["doc"][order]
-    first = np.flatnonzero(~same_as_last(doc))
-    if len(doc):
-        added = lambda x: np.add.reduceat(x[order], first)
-        yield SCORES.pack(spread_ids(doc[first], n), doc=doc[first], score=added(score), n=added(own), seen=added(own * seen))
-
-
-def _sum(batches):
-    sent = yield from SCORES.gather(batches)
-    doc, number = np.unique(sent["doc"], return_inverse=True)
-    added = lambda name: np.bincount(number, sent[name], len(doc))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(doc), pa.array(added("n").astype(np.int64)), pa.array(added("seen").astype(np.int64)),
-         pa.array(added("score"))], ["doc_id", "n_words", "n_seen", "log10_score"])
+    share = alone / total
+    share[follows] = np.where(seen, elsewhere / np.maximum(alone[np.flatnonzero(follows) - 1] - own, 1), BACKOFF * share[follows])
+    added = lambda x, of: np.bincount(of, x, len(ids))
+    return pa.table({"doc_id": ids, "n_words": np.bincount(doc, minlength=len(ids)),
+                     "n_seen": added(seen, doc[follows]).astype(np.int64), "log10_score": added(np.log10(np.minimum(share, 1)), doc)})

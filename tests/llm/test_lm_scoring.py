@@ -4,16 +4,11 @@ import random
 from collections import Counter
 from math import isclose, log10
 
-import pytest
-
 from brightwork.llm.lm_scoring import BACKOFF, score_fluency
 
 
-def plain_counts(rows, vocabulary):
+def plain_counts(rows):
     docs = {i: (t or "").lower().split() for i, t in rows}
-    words = Counter(w for d in docs.values() for w in d)
-    kept = {w for w, _ in words.most_common(vocabulary)}
-    docs = {i: [w if w in kept else None for w in d] for i, d in docs.items()}
     words, pairs = Counter(w for d in docs.values() for w in d), Counter(p for d in docs.values() for p in zip(d, d[1:]))
     total, out = sum(words.values()), {}
     for i, d in docs.items():
@@ -27,16 +22,14 @@ def plain_counts(rows, vocabulary):
     return out
 
 
-@pytest.mark.parametrize("vocabulary", [65_535, 12])
-def test_matches_plain_counts(spark, vocabulary):
+def test_matches_plain_counts(spark):
     rng = random.Random(6)
-    # Distinct counts, so that the cut of the vocabulary has no ties.
     words = [f"W{i}é" for i in range(20)]
     rows = [(i, " ".join(rng.choices(words, [1.35 ** j for j in range(20)], k=rng.randint(1, 80)))) for i in range(150)]
     rows += [(500, None), (501, " "), (502, "w3é"), (503, rows[0][1])]
     table = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n_words int").repartition(4)
-    found = {r.doc_id: r for r in score_fluency(table, vocabulary).collect()}
-    expected = plain_counts(rows, vocabulary)
+    found = {r.doc_id: r for r in score_fluency(table).collect()}
+    expected = plain_counts(rows)
     assert found.keys() == expected.keys()
     for i, (size, seen, score) in expected.items():
         assert (found[i].n_words, found[i].n_seen) == (size, seen)
@@ -48,7 +41,15 @@ def test_empty_table(spark):
     assert score_fluency(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_words_that_are_all_as_frequent(spark):
-    # No word is more frequent than the others, so none gets a place of its own.
+def test_rare_words_do_not_vouch_for_each_other(spark):
     table = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "doc_id long, text string")
-    assert {r.doc_id: (r.n_words, r.n_seen) for r in score_fluency(table, 3).collect()} == {1: (3, 2), 2: (3, 2)}
+    assert {r.doc_id: (r.n_words, r.n_seen) for r in score_fluency(table).collect()} == {1: (3, 0), 2: (3, 0)}
+
+
+def test_every_word_of_a_large_vocabulary_counts_as_itself(spark):
+    # 70,000 words that two documents share, and made-up words that no other document has.
+    rows = [(i, " ".join(f"w{j}" for j in range(i // 2 * 1000, i // 2 * 1000 + 1000))) for i in range(140)]
+    rows.append((999, " ".join(f"junk{j}" for j in range(100))))
+    found = {r.doc_id: r for r in score_fluency(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[999].n_seen == 0 and all(found[i].n_seen == 999 for i in range(140))
+    assert found[999].mean_log10 < min(found[i].mean_log10 for i in range(140)) - 4
