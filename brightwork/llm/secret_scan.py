@@ -65,9 +65,18 @@ def guess_cost(value: str) -> float:
     return least[-1]
 
 
+def _choices(part: str) -> int:
+    """Characters to try for each place of ``part``, by the classes in use."""
+    if part.isdigit() or len(part) == 1 and not part.isalnum():
+        return 10  # a lone sign is mostly one of a few separators
+    if part.isalpha() and (part.islower() or part.isupper()):
+        return 26
+    return 62 if part.isalnum() else 94
+
+
 def _part_cost(part: str, lower: str, plain: str) -> float:
     size = len(part)
-    cost = size + log10(2)  # ten likely characters for each place
+    cost = size * log10(_choices(part)) + log10(2)
     for word, changes in ((lower, 0), (plain, size)):
         if word in COMMON:
             cost = min(cost, log10(COMMON[word] + 1) + (part != lower) * log10(size + 1) + log10(changes + 1))
