@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from math import log10
+from math import inf, log10
 
 import pandas as pd
 import pyarrow as pa
@@ -27,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Where a credential may be given: a name for it, a sign, and a value without white space.
 CONTEXT = re.compile(r"""(?ai)(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?)["']?"""
-                     r"""\x20{0,3}[:=]\x20{0,3}["']?([^\s"'<>,;]{8,64})""")
+                     r"""\x20*[:=]\x20*["']?([^\s"'<>,;]{8,})""")
 #: What a text must hold for each pattern to be tried; found much faster.
 HINTS = {"assign": r"(?i)(passw|secret|token|api_?key)[a-z]*[\"']?\x20*[:=]", "access": "AKIA", "hex": "[0-9a-f]{16}",
          "guess": r"(?i)(passw|passphrase|passcode|pwd|secret|token|api[_-]?key|credential)[a-z]*[\"']?\x20*[:=]"}
@@ -46,22 +46,32 @@ COMMON = {word: rank for rank, word in enumerate(
 LOOKALIKES = str.maketrans("@48301!$57", "aabeoiisst")
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 WALKS = tuple(row[::step] for row in KEYBOARD for step in (1, -1))
+#: Characters of the longest word, date or walk; only repeats may be longer parts of a value.
+LONGEST = max(map(len, KEYBOARD))
 DATE = re.compile(r"(?:(?:19|20)\d\d[-./]?(?:0?[1-9]|1[0-2])[-./]?(?:0?[1-9]|[12]\d|3[01])"
                   r"|(?:0?[1-9]|[12]\d|3[01])[-./]?(?:0?[1-9]|1[0-2])[-./]?(?:19|20)?\d\d|(?:19|20)\d\d)")
 
 
-def guess_cost(value: str) -> float:
-    """Power of ten of the guesses that the cheapest division of ``value`` takes."""
+def guess_cost(value: str, enough: float = inf) -> float:
+    """Power of ten of the guesses that the cheapest division of ``value`` takes, or some number from ``enough`` on."""
     lower = value.lower()
     plain = lower.translate(LOOKALIKES)
-    least = [0.0]
+    least, repeat = [0.0], 0
     for end in range(1, len(value) + 1):
+        if lower[end - 1:end] != lower[repeat:repeat + 1]:
+            repeat = end - 1
+        first = max(0, end - LONGEST)
         costs = []
-        for start in range(end):
+        for start in range(first, end):
             cost = _part_cost(value[start:end], lower[start:end], plain[start:end])
             # Every further part doubles the ways to put them together.
             costs.append(least[start] + cost + (log10(2) if start else 0))
+        if repeat < first:
+            costs.append(least[repeat] + log10(40 * (end - repeat)) + (log10(2) if repeat else 0))
         least.append(min(costs))
+        # Every division of the whole value has a bound among the last ones, unless a repeat spans them.
+        if repeat >= first and min(least[first:]) >= enough:
+            return least[-1]
     return least[-1]
 
 
@@ -92,9 +102,14 @@ def _part_cost(part: str, lower: str, plain: str) -> float:
     return cost
 
 
-@lru_cache(100_000)
 def _is_hard(value: str) -> bool:
-    return guess_cost(value) >= HARD
+    # Long values are not worth the memory of remembering them.
+    return _is_hard_short(value) if len(value) <= 64 else guess_cost(value, HARD) >= HARD
+
+
+@lru_cache(100_000)
+def _is_hard_short(value: str) -> bool:
+    return guess_cost(value, HARD) >= HARD
 
 
 def secret_spans(text: str, tried: tuple[bool, ...] = (True,) * 4) -> list[tuple[int, int, int]]:
