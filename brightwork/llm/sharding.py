@@ -2,8 +2,8 @@
 
 Documents with equal texts are linked.  Starting from an even deal, every round moves
 documents towards the shard that holds most of their copies (label propagation).  A move
-takes a place that an unlinked document gives up, so shards stay as even as they were:
-that is the quota.  What is left of a group that fits into no shard stays spread.
+takes a place that an unlinked document or another linked one gives up, so shards stay as
+even as they were.  What is left of a group that fits into no shard stays spread.
 """
 
 from __future__ import annotations
@@ -55,36 +55,64 @@ def balanced_shards(documents: DataFrame, shards: int = 16, rounds: int = ROUNDS
     placed = number_rows(linked, [], F.xxhash64("row_key"), buckets, "number").withColumn(
         "shard", F.pmod("number", F.lit(shards)).cast("int")).drop("number")
     placed = cut_lineage(placed)
-    for _ in range(rounds):
-        moved = _round(placed, shards, buckets)
+    for number in range(rounds):
+        moved = _round(placed, shards, buckets, number)
         if moved is None:
             break
-        placed = cut_lineage(moved)
+        placed = moved
     return number_rows(placed, ["shard"], F.xxhash64("row_key"), buckets, "slot").select(
         "doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint"))
 
 
-def _round(placed: DataFrame, shards: int, buckets: int) -> DataFrame | None:
-    """Move linked documents to their group's main shard, as far as unlinked ones there can make room."""
+def _granted(wishes: dict[tuple[int, int], int], unlinked: list[int]) -> dict[tuple[int, int], int]:
+    """How many of the moves wished from shard to shard find a place that an unlinked or a moving document leaves."""
+    granted, free, sources = dict(wishes), list(unlinked), {}
+    for (shard, target), count in wishes.items():
+        free[shard] += count
+        free[target] -= count
+        sources.setdefault(target, []).append(shard)
+    full = [shard for shard, places in enumerate(free) if places < 0]
+    while full:
+        target = full[-1]
+        if free[target] >= 0:
+            full.pop()
+            continue
+        # Who stays takes a place at home, so those stay first whose shard has some to spare.
+        shard = max((x for x in sources[target] if granted[x, target]), key=free.__getitem__)
+        stay = min(-free[target], granted[shard, target], free[shard] if free[shard] > 0 else -free[target])
+        granted[shard, target] -= stay
+        free[target] += stay
+        free[shard] -= stay
+        if free[shard] < 0:
+            full.append(shard)
+    return {move: count for move, count in granted.items() if count}
+
+
+def _round(placed: DataFrame, shards: int, buckets: int, number: int) -> DataFrame | None:
+    """Move linked documents to their group's main shard, as far as others there make room; None if none wants to move."""
     group = ["text_key", "text_crc32", "size"]
     held = placed.where("linked").groupBy(*group, "shard").count()
-    # Of shards with as many copies, a hash picks one, so that groups don't all choose the same.
+    # Of shards with as many copies, a hash picks one, so that groups don't all choose the same,
+    # and another one in the next round, so that groups that found no room can change places.
     main = held.groupBy(*group).agg(F.max_by(
-        "shard", F.struct("count", F.xxhash64("text_key", "shard"))).alias("wanted"))
-    wishes = placed.join(main, group, "left").withColumn("moves", F.col("linked") & (F.col("wanted") != F.col("shard")))
-    room = {r.shard: r["count"] for r in placed.where("NOT linked").groupBy("shard").count().collect()}
-    movers = number_rows(wishes.where("moves"), ["wanted"], F.xxhash64("row_key"), buckets, "place")
-    quota = F.element_at(F.array(*(F.lit(room.get(i, 0)) for i in range(shards))), F.col("wanted") + 1)
-    accepted = movers.where(F.col("place") < quota).select("row_key", F.col("wanted").alias("target"))
-    accepted = cut_lineage(accepted.join(placed.select("row_key", "shard"), "row_key"))
-    flows = accepted.groupBy("shard", "target").count().collect()
-    if not flows:
+        "shard", F.struct("count", F.xxhash64("text_key", "shard", F.lit(number)))).alias("wanted"))
+    movers = cut_lineage(placed.where("linked").join(main, group).where("wanted != shard").select("row_key", "shard", "wanted"))
+    wishes = {(x.shard, x.wanted): x["count"] for x in movers.groupBy("shard", "wanted").count().collect()}
+    if not wishes:
         return None
-    # Unlinked documents leave the shards that got more than they gave, for those that gave more.
+    room = {x.shard: x["count"] for x in placed.where("NOT linked").groupBy("shard").count().collect()}
+    granted = _granted(wishes, [room.get(i, 0) for i in range(shards)])
+    if not granted:
+        return placed
+    quota = placed.sparkSession.createDataFrame(
+        [(*move, count) for move, count in granted.items()], "shard int, wanted int, quota bigint")
+    accepted = number_rows(movers, ["shard", "wanted"], F.xxhash64("row_key"), buckets, "place").join(
+        F.broadcast(quota), ["shard", "wanted"]).where("place < quota").select("row_key", F.col("wanted").alias("target"))
     surplus = [0] * shards
-    for flow in flows:
-        surplus[flow.target] += flow["count"]
-        surplus[flow.shard] -= flow["count"]
+    for (shard, target), count in granted.items():
+        surplus[target] += count
+        surplus[shard] -= count
+    # Unlinked documents leave the shards that got more than they gave, for those that gave more.
     leaving, places, begin = F.lit(None).cast("int"), 0, []
     for shard in range(shards):
         begin.append(places)
@@ -101,5 +129,5 @@ def _round(placed: DataFrame, shards: int, buckets: int) -> DataFrame | None:
         leaving = F.when((place >= low) & (place < high), shard).otherwise(leaving)
     leaving = fillers.where(F.col("place") < by_shard([max(0, x) for x in surplus])).select(
         "row_key", leaving.alias("target"))
-    return placed.join(accepted.select("row_key", "target").union(leaving), "row_key", "left").withColumn(
-        "shard", F.coalesce("target", "shard").cast("int")).drop("target")
+    return cut_lineage(placed.join(accepted.union(leaving), "row_key", "left").withColumn(
+        "shard", F.coalesce("target", "shard").cast("int")).drop("target"))

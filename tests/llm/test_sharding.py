@@ -43,6 +43,16 @@ def test_a_group_larger_than_a_shard(spark):
     assert max(held.values()) >= 100
 
 
+def test_nothing_but_pairs(spark):
+    rows = [(i, f"text {i // 2}") for i in range(4000)]
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 16).collect()
+    check(rows, found, 16)
+    places = defaultdict(set)
+    for r in found:
+        places[r.doc_id // 2].add(r.shard)
+    assert sum(len(x) > 1 for x in places.values()) <= 40
+
+
 def test_few_rows(spark):
     rows = [(1, "a"), (2, "a"), (3, None)]
     check(rows, balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 16).collect(), 16)
