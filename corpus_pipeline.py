@@ -19,15 +19,25 @@ from brightwork.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language; fill in languages that are not given."""
-    found = identify_languages(docs, fit_languages(docs, vocabulary_path()))
+    """Drop documents without text in a language; fill in languages that are not given.
+
+    Where no document has a language to learn from, all texts with letters stay, without one.
+    """
+    model = fit_languages(docs, vocabulary_path())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Rows without an id all stay: they cannot be told apart.
+    """
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,17 @@ def test_each_stage_does_its_part(spark, small_dir, scratch):
     assert all(r.n_tokens == len(r.ids) > 0 for r in tokens.values())
 
 
+def test_rows_without_languages_or_ids_stay(spark, small_dir, scratch):
+    # Made-up texts.
+    rows = [(1, "the dog ran over the hills"), (2, "12 !"), (3, "été"), (None, "a cat by night"), (None, "old hills"), (4, None)]
+    docs = spark.createDataFrame([(i, t, None, "web", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    table(spark, small_dir, "benchmark").write.parquet(f"{scratch}/benchmark.parquet")
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.run(spark, scratch).collect()]
+    assert sorted(found, key=str) == sorted([rows[0], rows[2], rows[3], rows[4]], key=str)
+
+
 def test_keeps_most_of_a_table(spark, small_dir):
     kept = corpus_pipeline.run(spark, small_dir)
     assert 150 < kept.count() <= 200
