@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from math import isclose, log10
 
-from brightwork.llm.lm_scoring import BACKOFF, score_fluency
+import pyarrow as pa
+
+from brightwork.llm.lm_scoring import BACKOFF, _ask, score_fluency
 
 
 def plain_counts(rows):
@@ -53,3 +55,9 @@ def test_every_word_of_a_large_vocabulary_counts_as_itself(spark):
     found = {r.doc_id: r for r in score_fluency(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[999].n_seen == 0 and all(found[i].n_seen == 999 for i in range(140))
     assert found[999].mean_log10 < min(found[i].mean_log10 for i in range(140)) - 4
+
+
+def test_a_frequent_pair_is_sent_once_for_each_block():
+    asked = _ask((pa.scalar(3),), pa.table({"doc_id": range(1000), "text": ["of the"] * 1000}), 1)
+    # Any word, both words and their pair.
+    assert [len(x) // 8 for x in asked.column("keys").to_pylist()] == [4]
