@@ -1,11 +1,12 @@
-"""Fluency of documents under a bigram model of the corpus itself, by stupid backoff.
+"""Fluency of documents under a trigram model of the corpus itself, by stupid backoff.
 
-A word scores its share among the words that follow its predecessor elsewhere, or, where
-it never follows it elsewhere, a discounted share of all words.  Every word of the corpus
+A word scores its share among the words that follow its two predecessors elsewhere; where
+it never follows them elsewhere, a discounted share of those that follow the last one, and
+where it never follows that either, a twice discounted share of all words.  Every word of the corpus
 counts as itself.  Documents are dealt into blocks; a block asks for the counts of its
-distinct words and bigrams, by fingerprint, where a hash of the fingerprint sends them.
+distinct words and n-grams, by fingerprint, where a hash of the fingerprint sends them.
 The totals come back in the order in which they were asked for, and the block's documents
-are scored with them.  So a bigram, however frequent, is sent once for each block.
+are scored with them.  So an n-gram, however frequent, is sent once for each block.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from brightwork.llm.blocks import exchange, join_arrays, mix, partition_count, s
 from brightwork.llm.ngrams import FOLDED_SYMBOLS, NOT_SPACE, texts, word_fingerprints, words
 
 BACKOFF = 0.4
+#: Words of the longest n-grams.
+ORDER = 3
 
 
 def score_fluency(documents: DataFrame) -> DataFrame:
-    """Score every document by the bigrams of all other text: ``doc_id, n_words, n_seen, log10_score, mean_log10``.
+    """Score every document by the trigrams of all other text: ``doc_id, n_words, n_seen, log10_score, mean_log10``.
 
-    The model counts all documents; a bigram's own occurrences in the document that is
+    The model counts all documents; an n-gram's own occurrences in the document that is
     scored are left out, so that a document does not vouch for itself, but copies in other
     documents do.  ``n_seen`` counts the words found after the same predecessor elsewhere.
     Words lie between ASCII white space, A-Z count as a-z.  ``documents`` needs ``doc_id``
@@ -61,8 +64,8 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints of all words and then of all bigrams, each word's row, and which words end a bigram."""
+def _grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Fingerprints of all words, then of all bigrams and so on; each word's row; and the last words of each order's."""
     found, first_row = [], 0
     for batch in rows.select(["text"]).to_batches():
         for some in texts(batch.column("text")):
@@ -71,9 +74,15 @@ def _grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                           np.repeat(np.arange(len(own.rows) - 1), np.diff(own.rows)) + some.first_row + first_row))
         first_row += len(batch)
     word, row = join_arrays(found, "u8", "i8")
-    follows = same_as_last(row)
-    ends = np.flatnonzero(follows)
-    return np.r_[word, mix(mix(word[ends - 1]) + word[ends])], row, follows
+    grams, ends, last = [word], [], word
+    for before in range(1, ORDER):
+        at = np.flatnonzero(row[before:] == row[:-before]) + before
+        longer = np.zeros_like(word)
+        longer[at] = mix(mix(last[at - 1]) + word[at])
+        grams.append(longer[at])
+        ends.append(at)
+        last = longer
+    return np.concatenate(grams), row, ends
 
 
 def _ask(key, rows: pa.Table, n: int) -> pa.Table:
@@ -112,19 +121,23 @@ def _score(rows: pa.Table, told: pa.Table) -> pa.Table:
     told = told.sort_by("part").column("times").to_pylist()
     times = np.concatenate([_unpacked(x) for x in told]).astype(np.int64)
     total, times = times[0], times[1:]
-    grams, row, follows = _grams(rows)
+    grams, row, ends = _grams(rows)
     number = np.unique(grams, return_inverse=True)[1]
     del grams
     ids, doc = np.unique(rows.column("doc_id").to_numpy(), return_inverse=True)
     doc = doc[row]
-    alone, pair = times[number[:len(row)]], number[len(row):]
-    # How often the word's own document has the bigram.
-    _, same, own = np.unique(doc[follows] << 32 | pair, return_inverse=True, return_counts=True)
-    own = own[same]
-    elsewhere = times[pair] - own
-    seen = elsewhere > 0
-    share = alone / total
-    share[follows] = np.where(seen, elsewhere / np.maximum(alone[np.flatnonzero(follows) - 1] - own, 1), BACKOFF * share[follows])
-    added = lambda x, of: np.bincount(of, x, len(ids))
-    return pa.table({"doc_id": ids, "n_words": np.bincount(doc, minlength=len(ids)),
-                     "n_seen": added(seen, doc[follows]).astype(np.int64), "log10_score": added(np.log10(np.minimum(share, 1)), doc)})
+    count, begin, found = times[number[:len(row)]], len(row), []
+    share = count / total
+    for at in ends:
+        gram = number[begin:begin + len(at)]
+        begin += len(at)
+        # How often the word's own document has the n-gram.
+        _, same, own = np.unique(doc[at] << 32 | gram, return_inverse=True, return_counts=True)
+        own = own[same]
+        elsewhere = times[gram] - own
+        share[at] = np.where(elsewhere > 0, elsewhere / np.maximum(count[at - 1] - own, 1), BACKOFF * share[at])
+        found.append(np.bincount(doc[at], elsewhere > 0, len(ids)).astype(np.int64))
+        count = np.zeros_like(count)
+        count[at] = times[gram]
+    return pa.table({"doc_id": ids, "n_words": np.bincount(doc, minlength=len(ids)), "n_seen": found[0],
+                     "log10_score": np.bincount(doc, np.log10(np.minimum(share, 1)), len(ids))})

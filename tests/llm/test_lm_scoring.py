@@ -1,4 +1,4 @@
-"""Bigram scores against plain counting."""
+"""Trigram scores against plain counting."""
 
 import random
 from collections import Counter
@@ -12,14 +12,21 @@ from brightwork.llm.lm_scoring import BACKOFF, _ask, score_fluency
 def plain_counts(rows):
     docs = {i: (t or "").lower().split() for i, t in rows}
     words, pairs = Counter(w for d in docs.values() for w in d), Counter(p for d in docs.values() for p in zip(d, d[1:]))
+    triples = Counter(t for d in docs.values() for t in zip(d, d[1:], d[2:]))
     total, out = sum(words.values()), {}
     for i, d in docs.items():
         own, score, seen = Counter(zip(d, d[1:])), log10(words[d[0]] / total) if d else 0.0, 0
+        own_triples, shares = Counter(zip(d, d[1:], d[2:])), {}
         for pair, n in own.items():
             others = pairs[pair] - n
             share = others / (words[pair[0]] - n) if others else BACKOFF * words[pair[1]] / total
-            score += n * log10(min(1, share))
+            shares[pair] = share
             seen += n * (others > 0)
+        score += log10(min(1, shares[tuple(d[:2])])) if len(d) > 1 else 0
+        for triple, n in own_triples.items():
+            others = triples[triple] - n
+            share = others / (pairs[triple[:2]] - n) if others else BACKOFF * shares[triple[1:]]
+            score += n * log10(min(1, share))
         out[i] = (len(d), seen, score)
     return out
 
