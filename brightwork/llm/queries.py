@@ -15,10 +15,12 @@ from brightwork.llm.decontamination import find_benchmark_passages
 from brightwork.llm.language_id import fit_languages, identify_languages, vocabulary_path
 from brightwork.llm.lm_scoring import score_fluency
 from brightwork.llm.nearest import nearest_neighbours
+from brightwork.llm.packing import pack_documents
 from brightwork.llm.secret_scan import find_secrets, span_list
 from brightwork.llm.sharding import balanced_shards
 from brightwork.llm.similarity_join import similar_documents
 from brightwork.llm.substring_dedup import remove_repeated_passages
+from brightwork.llm.word_tokens import word_tokenizer_path
 from brightwork.plans.tables import table
 
 
@@ -89,3 +91,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every 20th vector, by inner product."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4,096."""
+    return pack_documents(table(spark, data_dir, "documents"), word_tokenizer_path())
