@@ -21,16 +21,24 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightwork.llm.known_words import KnownWords
+
 #: Contractions, then letters, digits or other signs with one leading space, then white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 20
-#: Encoded words that a task remembers, about.
+#: Encoded words, and pairs of tokens that can be neighbours, that a task remembers, twice as many at most.
 KNOWN_WORDS = 200_000
+#: Where a text can be cut into words without a look at the rest: before a space, and between a letter and a sentence mark.
+CUT = "\0"
+SPACE = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: Texts in which a space within white space belongs to what is before it, or that hold the sign for a cut.
+UNCUT = rf"[{SPACE}] ([{SPACE}]|$)|\x00"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -70,18 +78,18 @@ class Encoder:
         self.endings = {piece[i:]: -1 for piece in self.ids for i in range(1, len(piece))} | self.ids
         self.ending, self.opening = self._edges(2), self._edges(1)
         self.neighbours: dict[int, bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = KnownWords(self._encode_words, KNOWN_WORDS)
         # The word in hand, the last token of its prefixes where known, and where what is left of it begins.
         self.word, self.last, self.floor = b"", {0: -1}, 0
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet, in order: each goes on from what it shares with the one before."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+    def _encode_words(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of some short texts, or special tokens; in order, so that each word goes on from what it shares with the last."""
+        if len(self.neighbours) > 10 * KNOWN_WORDS:
             self.neighbours.clear()
-        self.known.update((special, (number,)) for special, number in self.special.items())
-        for word in sorted(word for word in words if word not in self.known):
-            self.known[word] = tuple(self.stream(word.encode()))
+        own = [(text,) if text in self.special else split_words(text) for text in texts]
+        found = {word: (self.special[word],) if word in self.special else tuple(self.stream(word.encode()))
+                 for word in sorted(set(chain.from_iterable(own)))}
+        return [np.fromiter(chain.from_iterable(map(found.__getitem__, words)), np.int32) for words in own]
 
     def stream(self, word: bytes) -> list[int]:
         """Tokens of one word; what is stable leaves, and only the rest is looked at again."""
@@ -172,18 +180,32 @@ class Encoder:
             else:
                 j += 1
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        found, at = [], 0
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, joined, and where each text's begin; nulls are empty."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        found, at = [(np.empty(0, np.int32), np.zeros(1, np.int64))], 0
         while at < len(texts):
-            size, group = 0, []
-            while at < len(texts) and (size < BLOCK_CHARS or not group):
-                size += len(texts[at])
-                group.append(self._words(texts[at]))
-                at += 1
-            self.learn(set().union(*group))
-            found += [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32) for own in group]
-        return found
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + 4 * BLOCK_CHARS, "right")))
+            found.append(self.known.join(self._cut(texts.slice(at, end - at).fill_null(""))))
+            at = end
+        begins = np.cumsum([0, *(len(ids) for ids, _ in found)])
+        return np.concatenate([ids for ids, _ in found]), np.concatenate(
+            [found[0][1], *(bounds[1:] + begin for (_, bounds), begin in zip(found[1:], begins[1:]))])
+
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """Each text in short parts whose tokens do not depend on each other."""
+        marked = pc.replace_substring_regex(pc.replace_substring(texts, " ", CUT + " "), r"(\pL)([.,;:!?])", rf"\1{CUT}\2")
+        parts = pc.split_pattern(marked, CUT)
+        whole = pc.match_substring_regex(texts, UNCUT)
+        for special in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, special))
+        whole = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if not len(whole):
+            return parts
+        words = pa.array([self._words(texts[int(i)].as_py()) for i in whole], parts.type)
+        order = np.arange(len(texts))
+        order[whole] = len(texts) + np.arange(len(whole))
+        return pa.concat_arrays([parts, words]).take(pa.array(order))
 
     def _words(self, text: str) -> list[str]:
         if not any(special in text for special in self.special):
@@ -252,9 +274,8 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     def encode(batches):
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            found = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            bounds = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+            ids, bounds = encoder.encode(batch.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")

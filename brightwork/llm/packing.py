@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brightwork.llm.word_tokens import WordTokenizer
+from brightwork.llm.word_tokens import word_tokenizer
 from brightwork.session import work_dir
 
 #: Pieces of one length that one task numbers.
@@ -173,7 +173,7 @@ def _numbered(pieces: DataFrame, parts: int) -> DataFrame:
 
 
 def _pieces(batches, described: str, capacity: int, end: int):
-    tokenizer = WordTokenizer(described)
+    tokenizer = word_tokenizer(described)
     for batch in batches:
         for first, ids, bounds in tokenizer.encode(batch.column("text")):
             rows = len(bounds) - 1

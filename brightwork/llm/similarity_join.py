@@ -4,8 +4,10 @@ A document is the set of its n-grams' fingerprints in ascending order, which is
 order for the whole corpus.  Two sets that are similar enough differ in few elements, so
 of sufficiently many stretches of that order at least one holds the same elements in
 both.  These stretches only decide which sets meet: sets that share one go to the same
-group as the smallest set that shares it.  Each group then stores its sets in a prefix
-tree and searches it (:mod:`brightwork.llm.set_trie`).
+group as the smallest set that shares it.  Similar sets share several, so a set that has
+fewer of them in common with all others together, say from one passage that many documents
+quote, goes nowhere.  Each group then stores its sets in a prefix tree and searches it
+(:mod:`brightwork.llm.set_trie`).
 
 Equal sets are one set throughout, and a group reports a link to one member for each
 set at most, so neither copies nor near copies are ever paired with each other.
@@ -18,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brightwork.llm.blocks import (Layout, by_document, exchange, join_arrays, mix, partition_count, same_as_last,
-                                   spread, spread_ids)
+from brightwork.llm.blocks import Layout, exchange, mix, partition_count, same_as_last, spread, spread_ids
 from brightwork.llm.components import connected_components
 from brightwork.llm.ngrams import (FOLDED_SYMBOLS, NOT_SPACE, Texts, fingerprints, ranges, texts, window_starts,
                                    word_fingerprints, words)
@@ -32,7 +33,7 @@ LEVELS = np.unique((1.25 ** np.arange(150)).astype(np.int64))
 GROUP_SETS = 20_000
 
 SHARED = Layout(key="u8", doc="i8")
-GROUPS = Layout(doc="i8", leader="i8")
+GROUPS = Layout(doc="i8", leader="i8", times="i4")
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -48,20 +49,21 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     spark = documents.sparkSession
     n = partition_count(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    path = work_dir(spark, "shingle-sets")
+    folder = work_dir(spark, "shingle-sets")
     documents.mapInArrow(lambda batches: _describe(batches, size, percent),
-                         "doc_id bigint, n_shingles bigint, whole bigint, parts array<bigint>").write.parquet(path)
-    sets = spark.read.parquet(path)
-    filled = sets.where("n_shingles > 0")
-    first = filled.groupBy("whole").agg(F.min("doc_id").alias("first"))
+                         "doc_id bigint, n_shingles bigint, whole bigint, least bigint").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    first = sets.where("n_shingles > 0").groupBy("whole").agg(F.min("doc_id").alias("first"), F.min("least").alias("least"))
 
-    meeting = exchange(filled.mapInArrow(lambda batches: _parts(batches, n), SHARED.schema), n,
-                       lambda batches: _leaders(batches, n), GROUPS.schema)
-    groups = by_document(meeting, n, GROUPS, "bigint").withColumnRenamed("doc_id", "whole").join(first, "whole")
-    links = connected_components(_links(documents, groups.select(F.col("first").alias("doc_id"), "places"), size, percent))
+    shared = exchange(documents.mapInArrow(lambda batches: _parts(batches, size, percent, n), SHARED.schema), n,
+                      lambda batches: _leaders(batches, n), GROUPS.schema)
+    meeting = exchange(shared, n, _meeting, "whole bigint, leaders array<bigint>, shared bigint")
+    meeting.join(first, "whole").where("shared >= least").select(
+        F.col("first").alias("doc_id"), F.explode("leaders").alias("leader")).write.parquet(f"{folder}/members")
+    links = connected_components(_links(documents, spark.read.parquet(f"{folder}/members"), f"{folder}/groups", size, percent))
 
     return (sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("whole")).alias("whole"))
-            .join(first, "whole", "left").withColumn("node", F.coalesce("first", "doc_id"))
+            .join(first.select("whole", "first"), "whole", "left").withColumn("node", F.coalesce("first", "doc_id"))
             .join(links, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
 
@@ -86,18 +88,14 @@ def _describe(batches, size: int, percent: int):
         for some in texts(batch.column("text")):
             elements, bounds = shingle_sets(some, size)
             whole = fingerprints(elements, bounds[:-1], bounds[1:])
-            row, key = _shared_parts(elements, bounds, percent)
-            order = np.argsort(row, kind="stable")
-            lists = np.searchsorted(row[order], np.arange(len(bounds))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(some.first_row, len(bounds) - 1), pa.array(np.diff(bounds)),
-                 pa.array(whole.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(lists), pa.array(key[order].view(np.int64)))],
-                ["doc_id", "n_shingles", "whole", "parts"])
+                 pa.array(whole.view(np.int64)), pa.array(_shared_parts(elements, bounds, percent)[2])],
+                ["doc_id", "n_shingles", "whole", "least"])
 
 
-def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two similar, unequal sets have at least one in common, with their rows.
+def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys that similar, unequal sets have in common, with their rows, and how many of them each set shares at least.
 
     For sets of x and y elements that are similar enough, at most ``(x + y) * (100 - percent)
     / (100 + percent)`` elements are in one only, and each spoils one part at most.  The range
@@ -117,7 +115,7 @@ def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     spoiled = 2 * (LEVELS[scheme + 1] - 1) * (100 - percent) // (100 + percent)
     # Where no element may differ, only equal sets are similar.
     scheme_rows, spoiled = scheme_rows[spoiled > 0], spoiled[spoiled > 0]
-    spare = spoiled // 8 + 1
+    spare = spoiled // 4 + 1
     parts = spoiled + spare + 1
     count = sizes[scheme_rows]
     chosen = elements[ranges(bounds[scheme_rows], count)]
@@ -128,24 +126,28 @@ def _shared_parts(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     row = np.repeat(scheme_rows, parts)
     filled = held > 0
     keys = fingerprints(chosen, (ends - held)[filled], ends[filled])
-    sparse = np.add.reduceat((~filled).astype(np.int64), first_part) > spare if len(parts) else np.zeros(0, bool)
-    own = np.unique(scheme_rows[sparse])
+    left = spare + 1 - (np.add.reduceat((~filled).astype(np.int64), first_part) if len(parts) else 0)
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(least, scheme_rows, np.maximum(left, 1))
+    own = np.unique(scheme_rows[left < 1])
     first = sizes[own] - (percent * sizes[own] + 99) // 100 + 1
-    return np.r_[row[filled], np.repeat(own, first)], np.r_[keys, mix(elements[ranges(bounds[own], first)])]
+    return np.r_[row[filled], np.repeat(own, first)], np.r_[keys, mix(elements[ranges(bounds[own], first)])], least
 
 
-def _parts(batches, n: int):
+def _parts(batches, size: int, percent: int, n: int):
     for batch in batches:
-        parts = batch.column("parts")
-        key = parts.flatten().to_numpy().view(np.uint64)
-        whole = np.repeat(batch.column("whole").to_numpy(), parts.value_lengths().to_numpy())
-        order = np.lexsort((whole, key))
-        order = order[~(same_as_last(key[order]) & same_as_last(whole[order]))]
-        yield SHARED.pack(spread(key[order], n), key=key[order], doc=whole[order])
+        for some in texts(batch.column("text")):
+            elements, bounds = shingle_sets(some, size)
+            row, key, _ = _shared_parts(elements, bounds, percent)
+            whole = fingerprints(elements, bounds[:-1], bounds[1:]).view(np.int64)[row]
+            # A set's keys stay together, so that its number is repeated and takes little room.
+            order = np.lexsort((key, whole))
+            order = order[~(same_as_last(key[order]) & same_as_last(whole[order]))]
+            yield SHARED.pack(spread(key[order], n), key=key[order], doc=whole[order])
 
 
 def _leaders(batches, n: int):
-    """For each set that shares a part with others, the smallest set that has it."""
+    """For each set that shares parts with others, the smallest set that has each, and how many parts that is."""
     sent = yield from SHARED.gather(batches)
     order = np.lexsort((sent["doc"], sent["key"]))
     key, whole = sent["key"][order], sent["doc"][order]
@@ -153,24 +155,46 @@ def _leaders(batches, n: int):
     key, whole = key[new], whole[new]
     first = np.flatnonzero(~same_as_last(key))
     members = np.diff(np.r_[first, len(key)])
-    leader = np.repeat(whole[first], members)
     shared = np.repeat(members > 1, members)
-    pairs = np.unique(np.stack([whole[shared], leader[shared]], axis=1), axis=0)
-    yield GROUPS.pack(spread_ids(np.ascontiguousarray(pairs[:, 0]), n), doc=pairs[:, 0], leader=pairs[:, 1])
-
-
-def _links(documents: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a, b``: links that connect each group's similar sets."""
-
-    def members(batches):
+    whole, leader = whole[shared], np.repeat(whole[first], members)[shared]
+    order = np.lexsort((leader, whole))
+    whole, leader = whole[order], leader[order]
+    first = np.flatnonzero(~(same_as_last(whole) & same_as_last(leader)))
+    yield GROUPS.pack(spread_ids(whole[first], n), doc=whole[first], leader=leader[first],
+                      times=np.diff(np.r_[first, len(whole)]))
+
+
+def _meeting(batches):
+    """All leaders of each set, and how many parts it shares with any other."""
+    found = yield from GROUPS.gather(batches)
+    order = np.lexsort((found["leader"], found["doc"]))
+    whole, leader, times = (found[name][order] for name in ("doc", "leader", "times"))
+    first = np.flatnonzero(~same_as_last(whole))
+    shared = np.add.reduceat(times.astype(np.int64), first) if len(first) else np.empty(0, np.int64)
+    new = ~(same_as_last(whole) & same_as_last(leader))
+    bounds = np.r_[0, np.cumsum(new)][np.r_[first, len(whole)]]
+    lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(leader[new]))
+    rows = pa.RecordBatch.from_arrays([pa.array(whole[first]), lists, pa.array(shared)], ["whole", "leaders", "shared"])
+    yield from (rows.slice(i, 1000) for i in range(0, len(rows), 1000))
+
+
+def _links(documents: DataFrame, members: DataFrame, path: str, size: int, percent: int) -> DataFrame:
+    """``a, b``: links that connect the similar sets of each group, given as ``doc_id, leader``."""
+    counts = members.groupBy("leader").count().where("count > 1").select(
+        "leader", F.ceil(F.col("count") / GROUP_SETS).alias("blocks"))
+    # Written, so that its size decides whether the texts have to move to it.
+    members.join(counts, "leader").groupBy("doc_id").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups")).write.parquet(path)
+    groups = documents.sparkSession.read.parquet(path)
+
+    def read_sets(batches):
         for batch in batches:
             for some in texts(batch.column("text")):
                 elements, bounds = shingle_sets(some, size)
                 rows = range(some.first_row, some.first_row + len(bounds) - 1)
                 own = pa.array([elements[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(name).slice(rows.start, len(rows)) for name in ("doc_id", "places")] + [own],
-                    ["doc_id", "places", "elements"])
+                    [batch.column(name).slice(rows.start, len(rows)) for name in ("doc_id", "groups")] + [own],
+                    ["doc_id", "groups", "elements"])
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()
@@ -178,13 +202,10 @@ def _links(documents: DataFrame, groups: DataFrame, size: int, percent: int) ->
         linked = ids[found] != ids
         return pa.table({"a": ids[linked], "b": ids[found][linked]})
 
-    large = (groups.select(F.explode("places").alias("leader")).groupBy("leader").count()
-             .where(F.col("count") > GROUP_SETS).select("leader", F.ceil(F.col("count") / GROUP_SETS).alias("blocks")))
-    near = documents.join(groups.hint("shuffle_hash"), "doc_id").mapInArrow(
-        members, "doc_id bigint, places array<bigint>, elements binary")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return (near.select("doc_id", "elements", F.explode("places").alias("leader")).join(large, "leader", "left")
-            .fillna(1, ["blocks"]).withColumn("own", block)
+    near = documents.join(groups, "doc_id").mapInArrow(
+        read_sets, "doc_id bigint, groups array<struct<leader: bigint, blocks: bigint>>, elements binary")
+    return (near.select("doc_id", "elements", F.inline("groups"))
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
             .groupBy("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
             .applyInArrow(compare, "a bigint, b bigint"))

@@ -1,12 +1,12 @@
 """Token ids by a word-level tokenizer file, each distinct word encoded once.
 
-The tokenizer never joins characters across white space, so the ids of a text are those of its
-words in turn.  A batch's words are numbered by Arrow, only new ones reach the tokenizer, and the
-ids are put together by number.
+The tokenizer never joins characters across white space, nor a letter with the sentence mark after
+it, so the ids of a text are those of its words and marks in turn.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -15,9 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from brightwork.llm.known_words import KnownWords
+
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Encoded words that a task remembers; as many older ones stay until that many newer ones came.
+#: Encoded words that a task remembers, twice as many at most.
 KNOWN_WORDS = 200_000
+#: Words that go to the tokenizer at once.
+ENCODED_WORDS = 10_000
 #: Text that is split into words at once, in bytes; a longer text is split alone.
 PIECE_BYTES = 1 << 22
 
@@ -34,8 +38,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(described)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known = KnownWords(self._encode, KNOWN_WORDS)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For some rows at a time: the first one's number, all their ids, and where each row's begin; nulls are empty."""
@@ -43,29 +46,27 @@ class WordTokenizer:
         while first < len(column):
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
-            words = pc.ascii_split_whitespace(column.slice(first, last - first).fill_null(""))
-            numbered = words.flatten().dictionary_encode()
-            ids, starts = self._ids(numbered.dictionary.to_pylist())
-            number = numbered.indices.to_numpy()
-            sizes = np.diff(starts)[number]
-            upto = np.r_[0, np.cumsum(sizes)]
-            found = ids[np.arange(upto[-1]) + np.repeat(starts[number] - upto[:-1], sizes)]
-            yield first, found, upto[np.r_[0, np.cumsum(words.value_lengths().to_numpy())]]
+            marked = pc.replace_substring_regex(column.slice(first, last - first).fill_null(""), r"(\pL)([.,;:!?])", r"\1 \2")
+            yield first, *self.known.join(pc.ascii_split_whitespace(marked))
             first = last
 
-    def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words' ids, joined, and where each word's begin."""
-        found = [self.recent.get(word) for word in words]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        new = []
-        for i in missing:
-            found[i] = self.older.get(words[i])
-            if found[i] is None:
-                new.append(i)
-        for i, encoded in zip(new, self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)):
-            found[i] = np.array(encoded.ids, np.int32)
-        if len(self.recent) > KNOWN_WORDS:
-            self.recent, self.older = {}, self.recent
-        self.recent.update((words[i], found[i]) for i in missing)
-        starts = np.r_[0, np.cumsum([len(x) for x in found], dtype=np.int64)].astype(np.int64)
-        return np.concatenate([np.empty(0, np.int32), *found]), starts
+    def _encode(self, words: list[str]) -> Iterator[np.ndarray]:
+        # Capitals make no difference, except in special tokens and before an accent.
+        plain = [word.lower() if word.isascii() and "<" not in word else word for word in words]
+        distinct, found = list(dict.fromkeys(plain)), {}
+        for at in range(0, len(distinct), ENCODED_WORDS):
+            some = distinct[at:at + ENCODED_WORDS]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found.update((word, np.array(x.ids, np.int32)) for word, x in zip(some, encoded))
+        return map(found.__getitem__, plain)
+
+
+_tokenizers: dict[str, WordTokenizer] = {}
+
+
+def word_tokenizer(described: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words that it knows by then."""
+    key = hashlib.md5(described.encode()).hexdigest()
+    if key not in _tokenizers:
+        _tokenizers[key] = WordTokenizer(described)
+    return _tokenizers[key]

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,7 +11,7 @@ from brightwork.llm.bpe import WORD, Encoder, decode_ids, encode_texts, split_wo
 
 #: Made up to mix scripts, contractions, odd white space and the special token.
 PARTS = [*"aab  \n\t\r'slé’漢字😀12²½٣\x1c\x1f\x85\xa0 　​<|>endoftext._-=́ǅ\x00",
-         "<|endoftext|>", "'ll", "'re", " the"]
+         "<|endoftext|>", "'ll", "'re", " the", *".,;:!?"]
 
 
 @pytest.fixture(scope="module")
@@ -25,11 +26,12 @@ def made_up(rng, size):
 
 def test_same_ids_as_the_library(encoder):
     library, rng = Tokenizer.from_file(tokenizer_path()), random.Random(4)
-    texts = [made_up(rng, rng.randint(0, 40)) for _ in range(3000)]
+    texts = [made_up(rng, rng.randint(0, 40)) for _ in range(20_000)]
     texts += ["a" * 3001, "ab" * 2000, "".join(rng.choice("abcdef0") for _ in range(5000)), " " * 3000 + "x", "é" * 900]
-    for text in texts:
+    together, bounds = encoder.encode(pa.array(texts))
+    for text, begin, end in zip(texts, bounds, bounds[1:]):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert encoder.encode([text])[0].tolist() == ids, repr(text[:60])
+        assert together[begin:end].tolist() == ids, repr(text[:60])
         assert encoder.decode(np.array(ids, np.int32)) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -40,7 +42,7 @@ def test_long_texts_split_the_same_in_blocks():
 
 
 def test_cut_characters_become_replacements(encoder):
-    ids = encoder.encode(["漢"])[0]
+    ids, _ = encoder.encode(pa.array(["漢"]))
     assert len(ids) > 1 and encoder.decode(ids[:-1]) == "�"
 
 

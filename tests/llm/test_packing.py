@@ -51,7 +51,7 @@ def test_whole_table_in_the_fewest_sequences(spark, mid_dir, monkeypatch, number
 
 
 def test_odd_texts(spark):
-    texts = {1: None, 2: "", 3: " \t\n\x0b\x0c\r ", 4: "It's 12 3, É é ́x ΑΣ ΣΑΣ. İ", 5: "<|endoftext|> a<|startoftext|>b",
+    texts = {1: None, 2: "", 3: " \t\n\x0b\x0c\r ", 4: "It's 12 3, É é ́x ΑΣ ΣΑΣ. İ", 5: "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> H̱ H.̱ É.s don't. Don'T.'S",
              6: "x" * 3000, 7: "\x1c\x1d\x85 a\x00b", 8: "word " * 50_000, 9: "同じ文書 同じ文書"}
     documents = spark.createDataFrame([(i, x, 0) for i, x in texts.items()], "doc_id int, text string, length int")
     check(texts, pack_documents(documents, word_tokenizer_path(), capacity=64, with_ids=True).collect(), 64)

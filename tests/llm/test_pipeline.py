@@ -45,6 +45,23 @@ def test_rows_without_languages_or_ids_stay(spark, small_dir, scratch):
     assert sorted(found, key=str) == sorted([rows[0], rows[2], rows[3], rows[4]], key=str)
 
 
+def test_columns_named_like_results_stay(spark, small_dir, scratch):
+    rng = random.Random(4)
+    # Made-up texts; the second id stands for two of them.
+    text = lambda: " ".join(rng.choice("the dog and a cat ran over old hills by night".split()) for _ in range(40))
+    rows = [(i, text(), "en", 0.123 + i, "own", [f"{i}"], {"a": i}) for i in (1, 2, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, spans string, item_ids array<string>, "
+                                       "secrets map<string, long>")
+    table(spark, small_dir, "benchmark").write.parquet(f"{scratch}/benchmark.parquet")
+    left = docs
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, left, scratch).write.parquet(f"{scratch}/{number}")
+        left = spark.read.parquet(f"{scratch}/{number}")
+    assert left.schema == docs.schema
+    expected = [rows[0], min(rows[1:3], key=lambda r: r[1]), rows[3]]
+    assert sorted((tuple(r) for r in left.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_keeps_most_of_a_table(spark, small_dir):
     kept = corpus_pipeline.run(spark, small_dir)
     assert 150 < kept.count() <= 200
