@@ -46,29 +46,15 @@ def tokenize(col: Column | str) -> Column:
     return F.filter(F.split(c, WHITESPACE_PATTERN), lambda t: t != F.lit(""))
 
 
-_REPLACEMENT = "\ufffd"
-
-
 def decode_form_or_raw(col: Column | str) -> Column:
     """Form-decode UTF-8 text ('+' is a space, %XX are bytes), else keep it raw.
 
-    ``try_url_decode`` returns NULL for most bad escapes, but it reads the two
-    characters after '%' as a signed hex number, so '%+a' would decode; any
-    '%' not followed by two hex digits is therefore checked separately.
-    Bytes that are not UTF-8 come back as U+FFFD, which is also treated as a
-    failure unless the input itself spelled that character (literally or as
-    %EF%BF%BD).
+    Malformed UTF-8 becomes U+FFFD.  The text stays raw where any '%' is not
+    followed by a two-character hexadecimal number of zero or more; as in
+    Java's decoder, the first character may be a sign.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    decoded = F.try_url_decode(raw)
-    bad_escape = raw.rlike("%(?![0-9A-Fa-f]{2})")
-
-    def count_of(text: Column, needle: str) -> Column:
-        return (F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle)
-
-    legit = count_of(raw, _REPLACEMENT) + count_of(F.upper(raw), "%EF%BF%BD")
-    bad_bytes = count_of(decoded, _REPLACEMENT) > legit
-    return F.when(decoded.isNull() | bad_escape | bad_bytes, raw).otherwise(decoded)
+    return F.coalesce(F.try_url_decode(raw), raw)
 
 
 _REPR = re.compile(r"^(-?)(\d+)(?:\.(\d*))?(?:e([+-]?\d+))?$")

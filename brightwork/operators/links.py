@@ -17,8 +17,8 @@ from brightwork.operators.xhtml import DEFAULT_CONTAINER_ID, PARSED_SCHEMA, pars
 
 # Relative links to local pages: a leading dot, any path, and a final
 # segment without '~' ending in .html; the name is the captured group.
-# The dot matches any character and the match must cover the whole text.
-LINK_PATTERN = r"(?s)^\..*/([^~]+)\.html\z"
+# The path has no line end in it, but one may follow .html.
+LINK_PATTERN = r"^\..*/([^~]+)\.html$"
 
 
 def split_dump_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwork.operators import links, pagerank
+from brightwork.operators import links, pagerank, reach, related
 from brightwork.plans import link_jobs
 from brightwork.plans.tables import table_path
 from brightwork.session import work_dir
@@ -173,3 +173,19 @@ def top_pages_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     link_jobs.top_pages_job(spark, table_path(data_dir, DUMP), out, fmt="parquet")
     return link_jobs.top_pages_from_snapshot(spark, f"{out}/ranks/snapshot")
 
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """See-also lists: the ten pages most alike each page in who links to them."""
+    return related.related_pages(links.graph_edges(_graph(spark, data_dir, "related_pages")))
+
+
+def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of pages that readers can move between in both directions."""
+    graph = _graph(spark, data_dir, "page_clusters")
+    return reach.page_clusters(links.graph_nodes(graph), links.graph_edges(graph))
+
+
+def page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages lie within one to five clicks of each page, to within a few per cent."""
+    graph = _graph(spark, data_dir, "page_reach")
+    return reach.page_reach(links.graph_nodes(graph), links.graph_edges(graph))

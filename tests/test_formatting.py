@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from brightwork.functions import decode_form_or_raw, java_double_string
 from brightwork.functions.scalars import format_java_double
+from brightwork.operators.links import resolve_link
 
 
 @pytest.mark.parametrize("value,text", [
@@ -24,10 +26,14 @@ def test_java_notation_in_spark(spark):
     assert [r[0] for r in df.select(java_double_string("v")).collect()] == ["70.0", None, "9.82E-4"]
 
 
-def test_form_decoding(spark):
-    hrefs = ["./Km%C2%B2.html", "./a+b.html", "./a+100%.html", "./%FF.html", "./%EF%BF%BD.html",
-             "./%+a.html"]
-    df = spark.createDataFrame([(h,) for h in hrefs], "h string")
-    got = [r[0] for r in df.select(decode_form_or_raw("h")).collect()]
-    assert got == ["./Km².html", "./a b.html", "./a+100%.html", "./%FF.html", "./\ufffd.html",
-                   "./%+a.html"]
+@pytest.mark.parametrize("href, decoded, name", [
+    ("./Km%C2%B2.html", "./Km².html", "Km²"), ("./a+b.html", "./a b.html", "a b"), ("./a%2Fb.html", "./a/b.html", "b"),
+    ("./a+100%.html", "./a+100%.html", "a+100%"), ("./a%E9.html", "./a\ufffd.html", "a\ufffd"),
+    ("./%EF%BF%BD.html", "./\ufffd.html", "\ufffd"), ("./a%+ab.html", "./a\nb.html", "a\nb"), ("./%-1+.html", "./%-1+.html", "%-1+"),
+    ("./x/a.html%0A", "./x/a.html\n", "a"), ("./x%0Ay/a.html", "./x\ny/a.html", "x\ny/a"), ("./x/a.html%0A%0A", "./x/a.html\n\n", ""),
+    ("./a.html#b", "./a.html#b", ""), ("http://x/a.html", "http://x/a.html", ""), ("./a~b.html", "./a~b.html", ""),
+    ("./~a/b.html", "./~a/b.html", "b"),
+])
+def test_links_are_decoded_and_reduced_to_a_name(spark, href, decoded, name):
+    row = spark.createDataFrame([(href,)], "h string").select(decode_form_or_raw("h"), resolve_link(F.col("h"))).first()
+    assert tuple(row) == (decoded, name)

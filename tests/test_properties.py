@@ -54,31 +54,18 @@ def test_repartitioning_changes_nothing(spark, mid_dir):
 
 
 def _form_decode_or_raw(text: str) -> str:
-    """Form decoding with strict escapes and strict UTF-8; the raw text on failure."""
-    out = bytearray()
-    i = 0
-    try:
-        while i < len(text):
-            ch = text[i]
-            if ch == "+":
-                out += b" "
-                i += 1
-            elif ch == "%":
-                pair = text[i + 1:i + 3]
-                if len(pair) < 2 or not all(c in "0123456789abcdefABCDEF" for c in pair):
-                    return text
-                out.append(int(pair, 16))
-                i += 3
-            else:
-                out += ch.encode("utf-8")
-                i += 1
-        return out.decode("utf-8")
-    except UnicodeDecodeError:
+    """Form decoding; the raw text if any escape is no number or a negative one."""
+    def decoded(run: re.Match) -> str:
+        return bytes(int(pair, 16) for pair in run.group()[1:].replace("%", " ").split(" ")).decode("utf-8", "replace")
+
+    escape = "%(?:[0-9A-Fa-f]{2}|[+][0-9A-Fa-f]|-0)"
+    if "%" in re.sub(escape, "", text):
         return text
+    return re.sub(f"(?:{escape})+|[+]", lambda run: " " if run.group() == "+" else decoded(run), text)
 
 
 HREF_PIECES = st.sampled_from(["a", "B", "+", "%", "%2", "%41", "%2F", "%C2%B2", "%FF", "%e2%82%ac",
-                               "%E2%82", "%+a", "%-1", "~", "/", ".", "\u00e9"])
+                               "%E2%82", "%+a", "%-1", "%-0", "~", "/", ".", "\u00e9"])
 
 
 @settings(max_examples=25, deadline=None)
@@ -91,7 +78,7 @@ def test_form_decoding_matches_python(spark, hrefs):
     assert got == [_form_decode_or_raw(h) for h in hrefs]
 
 
-PATH_PIECES = st.sampled_from([".", "./", "../", "/", "a", "~", ".html", "html", "#x", "\n", " ", "%"])
+PATH_PIECES = st.sampled_from([".", "./", "../", "/", "a", "~", ".html", "html", "#x", "\n", "\r\n", "\u2028", " ", "%"])
 
 
 @settings(max_examples=10, deadline=None)
@@ -105,6 +92,6 @@ def test_link_pattern_matches_python(spark, paths):
     got = [r[0] for r in df.select(F.regexp_extract("p", LINK_PATTERN, 1)).collect()]
     want = []
     for p in paths:
-        m = re.fullmatch(r"\..*/([^~]+)\.html", p, re.S)
+        m = re.fullmatch(r"\.[^\n\r\x85\u2028\u2029]*/([^~]+)\.html(\r\n|[\n\r\x85\u2028\u2029])?", p)
         want.append(m.group(1) if m else "")
     assert got == want
