@@ -9,10 +9,15 @@ narrow projection with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brightwork.functions import is_decimal
+from brightwork.session import cut_lineage
 
 # Zero-based positions of the fields the classifier reads.
 FIELD_POSITIONS = {
@@ -220,6 +225,76 @@ def feature_vector(df: DataFrame, prefix: str = "f_", output: str = "features")
     return out.select(*keep, output)
 
 
+def checklist_places(lines: DataFrame) -> DataFrame:
+    """``line_id, sampling_id, obs_date, latitude, longitude`` of every dated checklist.
+
+    ``obs_date`` is the day as eight digits, null where year, month or day is other text than
+    digits; a coordinate that is no decimal number is null.
+    """
+    names = {"sampling_id": 0, "lat": 2, "lon": 3, "year": 4, "month": 5, "day": 6}
+    rows = lines.select("line_id", F.explode(F.array(F.split("line", ",", -1))).alias("parts"))
+    rows = rows.select("line_id", F.size("parts").alias("n_fields"), *[F.get("parts", at).alias(name) for name, at in names.items()])
+
+    def digits(name: str, width: int) -> Column:
+        number = F.regexp_replace(name, "^0+(?=[0-9])", "")
+        padded = F.concat(F.repeat(F.lit("0"), width - F.length(number)), number)
+        return F.when(F.col(name).rlike("^[0-9]+\\z"), padded)
+
+    coordinate = lambda name: F.when(is_decimal(name), F.col(name).try_cast("double"))
+    return dated_checklists(rows).select(
+        "line_id", "sampling_id", F.concat(digits("year", 4), digits("month", 2), digits("day", 2)).alias("obs_date"),
+        coordinate("lat").alias("latitude"), coordinate("lon").alias("longitude"))
+
+
+def species_pairs(lines: DataFrame) -> DataFrame:
+    """Species that are reported on the same checklists more often than chance would have it.
+
+    One row per two species fields whose ``lift = n * n_both / (n_a * n_b)`` is above 1:
+    ``position_a, position_b, species_a, species_b, n_a, n_b, n_both, lift``.  Each task multiplies
+    the table of its checklists and species with itself, so there is no row for a pair on a
+    checklist, and what leaves a task does not grow with the number of checklists.
+    """
+    rows, names = _species(lines)
+    seen = F.transform("species", lambda x: (~x.isin("?", "0")).cast("byte"))
+    counts = (rows.where(is_dated()).select(seen.alias("seen"))
+              .mapInArrow(_pairs_seen, "a int, b int, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n_both")))
+    # The species' own counts are on the diagonal, that of all checklists comes as a species that is always there.
+    everywhere = len(SPECIES_POSITIONS)
+    counts = cut_lineage(counts)
+    own = counts.where((F.col("b") == everywhere) & (F.col("a") < everywhere))
+    total = counts.where(F.col("a") == everywhere).agg(F.max("n_both")).first()[0] or 0
+    ends = lambda x: own.select(F.col("a").alias(x), F.col("n_both").alias(f"n_{x}")).join(names.toDF(x, f"species_{x}"), x, "left")
+    place = lambda x: (F.col(x) + SPECIES_POSITIONS[0]).alias(f"position_{x}")
+    above = F.lit(total) * F.col("n_both") > F.col("n_a") * F.col("n_b")
+    return (counts.where((F.col("a") < F.col("b")) & (F.col("b") < everywhere)).join(ends("a"), "a").join(ends("b"), "b").where(above)
+            .select(place("a"), place("b"), "species_a", "species_b", "n_a", "n_b", "n_both",
+                    (F.lit(total) * F.col("n_both") / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
+def _pairs_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows have both of every two marks; an extra mark, the last one, is on every row."""
+    size = len(SPECIES_POSITIONS)
+    found = np.zeros((size + 1, size + 1), np.int64)
+    for batch in batches:
+        seen = batch.column("seen").flatten().to_numpy().reshape(len(batch), size)
+        seen = np.column_stack([seen, np.ones(len(batch))]).astype(np.float32)
+        found += (seen.T @ seen).astype(np.int64)
+    a, b = np.nonzero(np.triu(found))
+    yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(found[a, b])], ["a", "b", "n"])
+
+
+def _species(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Full lines with their species fields, and the species' names by place."""
+    # As in checklist_fields, a one-row generator keeps filters from splitting each line again.
+    rows = lines.select("line_id", F.explode(F.array(F.split("line", ",", -1))).alias("parts"))
+    rows = rows.where(F.size("parts") >= MIN_FIELDS).select(
+        "line_id", F.size("parts").alias("n_fields"),
+        *[F.get("parts", FIELD_POSITIONS[name]).alias(name) for name in ("year", "month", "day")],
+        F.slice("parts", SPECIES_POSITIONS[0] + 1, len(SPECIES_POSITIONS)).alias("species"))
+    header = rows.where(F.col("year") == "YEAR").agg(F.min_by("species", "line_id").alias("species"))
+    return rows, header.select(F.posexplode("species").alias("at", "species"))
+
+
 def species_frequency(lines: DataFrame) -> DataFrame:
     """Share of each month's dated checklists that report each species.
 
@@ -228,13 +303,7 @@ def species_frequency(lines: DataFrame) -> DataFrame:
     but exactly '?' or '0'; its name comes from the header line, the first of
     several, and is NULL without one.
     """
-    # As in checklist_fields, a one-row generator keeps filters from splitting each line again.
-    rows = lines.select("line_id", F.explode(F.array(F.split("line", ",", -1))).alias("parts"))
-    rows = rows.where(F.size("parts") >= MIN_FIELDS).select(
-        "line_id", *[F.get("parts", FIELD_POSITIONS[name]).alias(name) for name in ("year", "month", "day")],
-        F.slice("parts", SPECIES_POSITIONS[0] + 1, len(SPECIES_POSITIONS)).alias("species"))
-    header = rows.where(F.col("year") == "YEAR").agg(F.min_by("species", "line_id").alias("species"))
-    names = header.select(F.posexplode("species").alias("at", "species"))
+    rows, names = _species(lines)
     counts = (rows.where(is_dated()).select("month", F.posexplode("species").alias("at", "seen"))
               .groupBy("at", "month")
               .agg(F.count(F.lit(1)).alias("n_checklists"), F.count_if(~F.col("seen").isin("?", "0")).alias("n_present")))

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brightwork.functions import is_eight_digits, java_double_string, null_as_none
 
@@ -217,6 +218,51 @@ def station_days(obs: DataFrame) -> DataFrame:
         current(TMIN).alias("tmin"), current(TMAX).alias("tmax"))
 
 
+def reading_versions(obs: DataFrame) -> DataFrame:
+    """Every current reading that a station, day and element ever had, with the time it was current.
+
+    ``known_from`` is the load time that brought the value, ``known_to`` the one that brought
+    another, NULL for the current one.  Of readings loaded at the same time the largest counts.
+    One exchange by station, day and element serves all steps.
+    """
+    key = ["station_id", "obs_date", "element"]
+    # Adding zero makes -0.0 and 0.0 the same value.
+    loaded = (select_elements(_usable(obs)).select(*key, (F.col("value") + F.lit(0.0)).alias("value"), "loaded_at")
+              .repartition(*key).groupBy(*key, "loaded_at").agg(F.max("value").alias("value")))
+    order = Window.partitionBy(*key).orderBy("loaded_at")
+    changes = loaded.withColumn("before", F.lag("value").over(order)).where(~F.col("value").eqNullSafe(F.col("before")))
+    return changes.select(*key, "value", F.col("loaded_at").alias("known_from"), F.lead("loaded_at").over(order).alias("known_to"))
+
+
+def days_as_of(versions: DataFrame, at: Column) -> DataFrame:
+    """:func:`station_days` as it was known at the time ``at``, from :func:`reading_versions`."""
+    known = versions.where((F.col("known_from") <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at)))
+    return known.groupBy("station_id", "obs_date").agg(F.max(_value_if(TMIN)).alias("tmin"), F.max(_value_if(TMAX)).alias("tmax"))
+
+
+def heat_waves(days: DataFrame, percent: int = 95) -> DataFrame:
+    """Runs of consecutive days above the station's own percentile: ``station_id, first_date, last_date, n_days, max_tmax, threshold``.
+
+    ``days`` is :func:`station_days`; days without a TMAX or a real date do not count.  The
+    threshold is the smallest TMAX that ``percent`` of the station's days do not exceed, exactly.
+    It comes from counts per distinct value, so a station is never sorted day by day for it.
+    """
+    days = days.where(F.col("tmax").isNotNull()).select(
+        "station_id", "obs_date", "tmax", F.try_to_date("obs_date", "yyyyMMdd").alias("day")).where("day IS NOT NULL")
+    values = days.groupBy("station_id", "tmax").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("station_id").orderBy("tmax"))
+    total = F.sum("n").over(Window.partitionBy("station_id"))
+    thresholds = (values.select("station_id", "tmax", upto.alias("upto"), total.alias("total"))
+                  .where(100 * F.col("upto") >= percent * F.col("total")).groupBy("station_id").agg(F.min("tmax").alias("threshold")))
+    hot = days.join(thresholds, "station_id").where("tmax > threshold")
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    # Days of one run are as far from their place in the order as each other.
+    return (hot.withColumn("run", F.date_sub("day", place)).groupBy("station_id", "threshold", "run")
+            .agg(F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
+                 F.count(F.lit(1)).cast("int").alias("n_days"), F.max("tmax").alias("max_tmax"))
+            .select("station_id", "first_date", "last_date", "n_days", "max_tmax", "threshold"))
+
+
 # ---------------------------------------------------------------- reports
 
 def station_report_lines(means: DataFrame, sep: str = ", ",

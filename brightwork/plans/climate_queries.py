@@ -104,6 +104,18 @@ def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot spells of each station, from the daily station table."""
+    return climate.heat_waves(station_days(spark, data_dir))
+
+
+def readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily readings, written so that any earlier table can be read from it."""
+    out = work_dir(spark, "readings_as_of")
+    climate.reading_versions(_obs(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ------------------------------------------------------------ DuckDB oracles
 
 _VALID = "value IS NOT NULL AND regexp_full_match(obs_date, '[0-9]{8}')"
@@ -236,3 +248,24 @@ FROM (SELECT *, rank() OVER (PARTITION BY station_id, obs_date, element ORDER BY
 WHERE age = 1
 GROUP BY ALL
 """
+
+HEAT_WAVES_SQL = f"""
+WITH days AS (SELECT station_id, obs_date, tmax, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day
+              FROM ({STATION_DAYS_SQL}) AS d WHERE tmax IS NOT NULL),
+limits AS (SELECT station_id, quantile_disc(tmax, 0.95) AS threshold FROM days WHERE day IS NOT NULL GROUP BY station_id),
+hot AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run
+        FROM days JOIN limits USING (station_id) WHERE day IS NOT NULL AND tmax > threshold)
+SELECT station_id, min(obs_date) AS first_date, max(obs_date) AS last_date, CAST(count(*) AS INTEGER) AS n_days,
+       max(tmax) AS max_tmax, any_value(threshold) AS threshold
+FROM hot GROUP BY station_id, run
+"""
+
+READINGS_AS_OF_SQL = f"""
+WITH loaded AS (SELECT station_id, obs_date, element, loaded_at, max(value + 0.0) AS value
+                FROM weather_obs WHERE {_VALID} AND element IN ('TMIN', 'TMAX') GROUP BY ALL),
+changes AS (SELECT * FROM loaded
+            QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY station_id, obs_date, element ORDER BY loaded_at))
+SELECT station_id, obs_date, element, value, loaded_at AS known_from,
+       lead(loaded_at) OVER (PARTITION BY station_id, obs_date, element ORDER BY loaded_at) AS known_to
+FROM changes
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwork.operators import checklists, forest
-from brightwork.plans import forest_jobs
+from brightwork.operators import checklists, forest, nearest_station
+from brightwork.plans import climate_queries, forest_jobs
 from brightwork.plans.tables import table, table_path
 from brightwork.session import work_dir
 from brightwork.sources import load_model, save_model
@@ -123,6 +123,19 @@ def species_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return checklists.species_frequency(table(spark, data_dir, LABELED))
 
 
+def species_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checklists.species_pairs(table(spark, data_dir, LABELED))
+
+
+def checklist_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both checklist tables with the day's temperatures at the nearest station that reported."""
+    days = climate_queries.station_days(spark, data_dir)
+    places = [checklists.checklist_places(table(spark, data_dir, name)).withColumn("source", F.lit(source))
+              for name, source in ((LABELED, "labeled"), (UNLABELED, "unlabeled"))]
+    found = nearest_station.checklist_weather(places[0].union(places[1]), days, table(spark, data_dir, "stations"))
+    return found.select("source", "line_id", "sampling_id", "station_id", "distance_km", "tmin", "tmax")
+
+
 # ------------------------------------------------------------ DuckDB oracles
 
 def _fields_sql(table_name: str) -> str:
@@ -237,3 +250,20 @@ SELECT CAST(position AS INTEGER) AS position, (SELECT parts FROM header)[positio
        count(*) FILTER (WHERE n NOT IN ('?', '0')) / count(*) AS frequency
 FROM seen GROUP BY position, month
 """
+
+SPECIES_PAIRS_SQL = f"""
+WITH s AS (SELECT line_id, string_split(line, ',') AS parts FROM {LABELED}),
+full_lines AS (SELECT * FROM s WHERE len(parts) >= 1096),
+header AS (SELECT parts FROM full_lines WHERE parts[5] = 'YEAR' ORDER BY line_id LIMIT 1),
+kept AS (SELECT line_id, parts FROM full_lines WHERE parts[5] NOT IN ('?', 'YEAR') AND parts[6] <> '?' AND parts[7] <> '?'),
+flat AS (SELECT line_id, CAST(unnest(range(19, 953)) AS INTEGER) AS position, unnest(parts[20:953]) AS seen FROM kept),
+present AS (SELECT line_id, position FROM flat WHERE seen NOT IN ('?', '0')),
+own AS (SELECT position, count(*) AS n FROM present GROUP BY position),
+both_seen AS (SELECT a.position AS position_a, b.position AS position_b, count(*) AS n_both
+              FROM present a JOIN present b ON a.line_id = b.line_id AND a.position < b.position GROUP BY ALL)
+SELECT position_a, position_b, (SELECT parts FROM header)[position_a + 1] AS species_a,
+       (SELECT parts FROM header)[position_b + 1] AS species_b, a.n AS n_a, b.n AS n_b, n_both,
+       (SELECT count(*) FROM kept) * n_both / (a.n * b.n) AS lift
+FROM both_seen JOIN own a ON a.position = position_a JOIN own b ON b.position = position_b
+WHERE (SELECT count(*) FROM kept) * n_both > a.n * b.n
+"""

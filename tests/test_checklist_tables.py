@@ -21,6 +21,7 @@ CASES = [
     (fq.checklist_features, fq.CHECKLIST_FEATURES_SQL),
     (fq.training_examples, fq.TRAINING_EXAMPLES_SQL),
     (fq.species_frequency, fq.SPECIES_FREQUENCY_SQL),
+    (fq.species_pairs, fq.SPECIES_PAIRS_SQL),
     (fq.holdout_split, fq.HOLDOUT_SPLIT_SQL),
     (fq.holdout_error_rate, fq.HOLDOUT_ERROR_RATE_SQL),
     (fq.scoring_features, fq.SCORING_FEATURES_SQL),
@@ -65,3 +66,7 @@ def test_rejected_lines_are_kept_in_one_pass(spark, small_dir, scratch, capsys):
     checklists.checked_checklists(checklists.checklist_fields(read)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Scan text") == 1 and plan.count("split(") == 1
+
+
+def test_species_pairs_on_odd_tables(spark, odd_dir):
+    assert_same_rows(fq.species_pairs(spark, odd_dir), odd_dir, fq.SPECIES_PAIRS_SQL)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from brightwork.operators import climate
 from brightwork.plans import climate_queries as cq
 from tests.oracle import assert_same_rows
 
@@ -20,6 +22,8 @@ CASES = [
     (cq.regional_climate_history, cq.REGIONAL_CLIMATE_HISTORY_SQL),
     (cq.station_days, cq.STATION_DAYS_SQL),
     (cq.station_element_coverage, cq.STATION_ELEMENT_COVERAGE_SQL),
+    (cq.heat_waves, cq.HEAT_WAVES_SQL),
+    (cq.readings_as_of, cq.READINGS_AS_OF_SQL),
 ]
 
 
@@ -43,3 +47,26 @@ def test_summary_upsert_matches_single_pass(spark, mid_dir):
 def test_coverage_on_odd_tables(spark, odd_dir):
     from tests.oracle import assert_same_rows as same
     same(cq.station_element_coverage(spark, odd_dir), odd_dir, cq.STATION_ELEMENT_COVERAGE_SQL)
+
+
+def test_new_queries_on_odd_tables(spark, odd_dir):
+    assert_same_rows(cq.heat_waves(spark, odd_dir), odd_dir, cq.HEAT_WAVES_SQL)
+    assert_same_rows(cq.readings_as_of(spark, odd_dir), odd_dir, cq.READINGS_AS_OF_SQL)
+
+
+def test_versions_give_back_every_earlier_table(spark, mid_dir):
+    obs = spark.read.parquet(f"{mid_dir}/weather_obs.parquet")
+    versions = cq.readings_as_of(spark, mid_dir)
+    first, last = obs.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    for at in (first, first + (last - first) / 2, last):
+        at = F.lit(at).cast(obs.schema["loaded_at"].dataType)
+        then, expected = climate.days_as_of(versions, at), climate.station_days(obs.where(F.col("loaded_at") <= at))
+        assert set(map(tuple, then.collect())) == set(map(tuple, expected.collect()))
+
+
+def test_hot_spells(spark):
+    # A made-up year: 2 of 40 days may be above the threshold.
+    days = [("A", f"202002{d:02}", 10.0) for d in range(1, 28)] + [("A", f"202003{d:02}", 11.0) for d in range(3, 14)]
+    days += [("A", "20200229", 30.0), ("A", "20200301", 31.0), ("A", "20200230", 99.0), ("A", "20200302", None), ("B", "20200101", 5.0)]
+    found = climate.heat_waves(spark.createDataFrame([(*d, None) for d in days], "station_id string, obs_date string, tmax double, tmin double"))
+    assert [tuple(r) for r in found.collect()] == [("A", "20200229", "20200301", 2, 31.0, 11.0)]
