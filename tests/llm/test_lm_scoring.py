@@ -10,24 +10,20 @@ from brightwork.llm.lm_scoring import BACKOFF, _ask, score_fluency
 
 
 def plain_counts(rows):
-    docs = {i: (t or "").lower().split() for i, t in rows}
-    words, pairs = Counter(w for d in docs.values() for w in d), Counter(p for d in docs.values() for p in zip(d, d[1:]))
-    triples = Counter(t for d in docs.values() for t in zip(d, d[1:], d[2:]))
-    total, out = sum(words.values()), {}
+    """Scores of every document by counts of all others, taken anew for each."""
+    docs, out = {i: (t or "").lower().split() for i, t in rows}, {}
+    grams = lambda d: [tuple(d[max(0, at - size + 1):at + 1]) for size in (1, 2, 3) for at in range(size - 1, len(d))]
     for i, d in docs.items():
-        own, score, seen = Counter(zip(d, d[1:])), log10(words[d[0]] / total) if d else 0.0, 0
-        own_triples, shares = Counter(zip(d, d[1:], d[2:])), {}
-        for pair, n in own.items():
-            others = pairs[pair] - n
-            share = others / (words[pair[0]] - n) if others else BACKOFF * words[pair[1]] / total
-            shares[pair] = share
-            seen += n * (others > 0)
-        score += log10(min(1, shares[tuple(d[:2])])) if len(d) > 1 else 0
-        for triple, n in own_triples.items():
-            others = triples[triple] - n
-            share = others / (pairs[triple[:2]] - n) if others else BACKOFF * shares[triple[1:]]
-            score += n * log10(min(1, share))
-        out[i] = (len(d), seen, score)
+        others = Counter(x for j, other in docs.items() if j != i for x in grams(other))
+        total = sum(len(other) for j, other in docs.items() if j != i)
+
+        def share(gram):
+            if len(gram) == 1:
+                return max(others[gram], 1) / max(total, 1)
+            return others[gram] / others[gram[:-1]] if others[gram] else BACKOFF * share(gram[1:])
+
+        ends = [tuple(d[max(0, at - 2):at + 1]) for at in range(len(d))]
+        out[i] = (len(d), sum(others[x[-2:]] > 0 for x in ends[1:]), sum(log10(min(1, share(x))) for x in ends))
     return out
 
 
@@ -64,7 +60,14 @@ def test_every_word_of_a_large_vocabulary_counts_as_itself(spark):
     assert found[999].mean_log10 < min(found[i].mean_log10 for i in range(140)) - 4
 
 
+def test_a_document_does_not_count_for_its_own_words(spark):
+    rows = [(1, "a b a c"), (2, "a b")]
+    found = {r.doc_id: r.log10_score for r in score_fluency(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # Elsewhere half of all words are "a", which "b" always follows; "b a", "a c" and "c" are not there.
+    assert isclose(found[1], log10(1 / 2) + log10(1) + log10(0.4 * 0.4 / 2) + log10(0.4 * 0.4 / 2))
+
+
 def test_a_frequent_pair_is_sent_once_for_each_block():
     asked = _ask((pa.scalar(3),), pa.table({"doc_id": range(1000), "text": ["of the"] * 1000}), 1)
-    # Any word, both words and their pair.
-    assert [len(x) // 8 for x in asked.column("keys").to_pylist()] == [4]
+    # Any word and both words, then their pair.
+    assert [len(x) // 8 for x in asked.column("keys").to_pylist()] == [3, 1]
