@@ -16,6 +16,7 @@ import gc
 import hashlib
 import json
 import os
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from math import inf
 
@@ -32,6 +33,8 @@ from brightwork.llm.known_words import KnownWords
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 20
+#: Rows that are encoded or decoded at once.
+BATCH_ROWS = 1_000
 #: Encoded words, and pairs of tokens that can be neighbours, that a task remembers, twice as many at most.
 KNOWN_WORDS = 200_000
 #: Where a text can be cut into words without a look at the rest: before a space, and between a letter and a sentence mark.
@@ -54,17 +57,31 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Encoder:
+class Decoder:
+    """The bytes of each token of a byte-level tokenizer."""
+
+    def __init__(self, tokenizer: str):
+        described, as_byte = json.loads(tokenizer), byte_characters()
+        self.special = {x["content"]: x["id"] for x in described["added_tokens"]}
+        self.pieces = {i: bytes(as_byte[c] for c in piece) for piece, i in described["model"]["vocab"].items()
+                       if piece not in self.special} | {i: x.encode() for x, i in self.special.items()}
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        found = [decoder.decode(b"".join(map(self.pieces.__getitem__, ids[i:i + BLOCK_CHARS].tolist())))
+                 for i in range(0, len(ids), BLOCK_CHARS)]
+        return "".join([*found, decoder.decode(b"", True)])
+
+
+class Encoder(Decoder):
     """A byte-level tokenizer, with the encoded words that were seen last."""
 
     def __init__(self, tokenizer: str):
+        super().__init__(tokenizer)
         described = json.loads(tokenizer)
-        as_byte = byte_characters()
-        to_bytes = lambda piece: bytes(as_byte[c] for c in piece)
         vocabulary = described["model"]["vocab"]
-        self.special = {x["content"]: x["id"] for x in described["added_tokens"]}
-        self.ids = {to_bytes(piece): i for piece, i in vocabulary.items() if piece not in self.special}
-        self.pieces = {i: piece for piece, i in self.ids.items()} | {i: x.encode() for x, i in self.special.items()}
+        self.ids = {piece: i for i, piece in self.pieces.items() if i not in self.special.values()}
         self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self.merges, self.made = {}, {}
         for rank, pair in enumerate(described["model"]["merges"]):
@@ -216,13 +233,6 @@ class Encoder:
             at = special.end()
         return list(chain(*found, split_words(text[at:])))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        found = [decoder.decode(b"".join(map(self.pieces.__getitem__, ids[i:i + BLOCK_CHARS].tolist())))
-                 for i in range(0, len(ids), BLOCK_CHARS)]
-        return "".join([*found, decoder.decode(b"", True)])
-
 
 def _shared_length(a: bytes, b: bytes) -> int:
     for i, (x, y) in enumerate(zip(a, b)):
@@ -244,17 +254,22 @@ def split_words(text: str, block: int = BLOCK_CHARS) -> list[str]:
     return words + WORD.findall(text, at)
 
 
-_encoders: dict[str, Encoder] = {}
+_loaded: dict[tuple[type, str], Decoder] = {}
 
 
-def _encoder(tokenizer: str) -> Encoder:
-    """One encoder for all tasks of a worker process."""
-    key = hashlib.md5(tokenizer.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = Encoder(tokenizer)
+def _load(kind: type, tokenizer: str) -> Decoder:
+    """One encoder or decoder for all tasks of a worker process."""
+    key = kind, hashlib.md5(tokenizer.encode()).hexdigest()
+    if key not in _loaded:
+        _loaded[key] = kind(tokenizer)
         # Its tables stay for good, so the garbage collector need not go through them again and again.
         gc.freeze()
-    return _encoders[key]
+    return _loaded[key]
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, as texts and their ids take much room beside each other."""
+    return (batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, len(batch), BATCH_ROWS))
 
 
 def _shared(spark: SparkSession, path: str):
@@ -272,8 +287,8 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches):
-        encoder = _encoder(tokenizer.value)
-        for batch in batches:
+        encoder = _load(Encoder, tokenizer.value)
+        for batch in _slices(batches):
             ids, bounds = encoder.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -287,9 +302,9 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batches):
-        encoder = _encoder(tokenizer.value)
-        for batch in batches:
-            found = [encoder.decode(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32))
+        decoder = _load(Decoder, tokenizer.value)
+        for batch in _slices(batches):
+            found = [decoder.decode(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32))
                      for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "ids", "text"])
 

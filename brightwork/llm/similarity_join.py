@@ -60,7 +60,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     meeting = exchange(shared, n, _meeting, "whole bigint, leaders array<bigint>, shared bigint")
     meeting.join(first, "whole").where("shared >= least").select(
         F.col("first").alias("doc_id"), F.explode("leaders").alias("leader")).write.parquet(f"{folder}/members")
-    links = connected_components(_links(documents, spark.read.parquet(f"{folder}/members"), f"{folder}/groups", size, percent))
+    links = connected_components(_links(documents, spark.read.parquet(f"{folder}/members"), size, percent))
 
     return (sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("whole")).alias("whole"))
             .join(first.select("whole", "first"), "whole", "left").withColumn("node", F.coalesce("first", "doc_id"))
@@ -178,13 +178,11 @@ def _meeting(batches):
     yield from (rows.slice(i, 1000) for i in range(0, len(rows), 1000))
 
 
-def _links(documents: DataFrame, members: DataFrame, path: str, size: int, percent: int) -> DataFrame:
+def _links(documents: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """``a, b``: links that connect the similar sets of each group, given as ``doc_id, leader``."""
     counts = members.groupBy("leader").count().where("count > 1").select(
         "leader", F.ceil(F.col("count") / GROUP_SETS).alias("blocks"))
-    # Written, so that its size decides whether the texts have to move to it.
-    members.join(counts, "leader").groupBy("doc_id").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups")).write.parquet(path)
-    groups = documents.sparkSession.read.parquet(path)
+    groups = members.join(counts, "leader").groupBy("doc_id").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
 
     def read_sets(batches):
         for batch in batches:
@@ -202,7 +200,7 @@ def _links(documents: DataFrame, members: DataFrame, path: str, size: int, perce
         linked = ids[found] != ids
         return pa.table({"a": ids[linked], "b": ids[found][linked]})
 
-    near = documents.join(groups, "doc_id").mapInArrow(
+    near = documents.join(groups.hint("shuffle_hash"), "doc_id").mapInArrow(
         read_sets, "doc_id bigint, groups array<struct<leader: bigint, blocks: bigint>>, elements binary")
     return (near.select("doc_id", "elements", F.inline("groups"))
             .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
