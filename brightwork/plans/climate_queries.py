@@ -210,8 +210,9 @@ def station_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = obs.agg(F.min(F.to_date("loaded_at")), F.max(F.to_date("loaded_at"))).collect()[0]
     if first is not None:
         summary_store.apply_load_days(spark, obs, store, first + (last - first) / 2)
-    summary_store.apply_load_days(spark, obs, store)
-    summary_store.apply_load_days(spark, obs, store)
+    # The table is complete, so its last load day is too, whatever today's date.
+    summary_store.apply_load_days(spark, obs, store, last)
+    summary_store.apply_load_days(spark, obs, store, last)
     return summary_store.stored_summary(spark, store)
 
 
