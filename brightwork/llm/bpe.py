@@ -36,7 +36,7 @@ BLOCK_CHARS = 1 << 20
 #: Rows that are encoded or decoded at once.
 BATCH_ROWS = 1_000
 #: Encoded words, and pairs of tokens that can be neighbours, that a task remembers, twice as many at most.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 #: Where a text can be cut into words without a look at the rest: before a space, and between a letter and a sentence mark.
 CUT = "\0"
 SPACE = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
