@@ -73,6 +73,11 @@ class Decoder:
                  for i in range(0, len(ids), BLOCK_CHARS)]
         return "".join([*found, decoder.decode(b"", True)])
 
+    def texts(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null ids give an empty text."""
+        none = np.empty(0, np.int32)
+        return pa.array([self.decode(ids.values.to_numpy() if ids.is_valid else none) for ids in lists], pa.string())
+
 
 class Encoder(Decoder):
     """A byte-level tokenizer, with the encoded words that were seen last."""
@@ -283,17 +288,33 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     Special tokens of the file are recognised in the texts and never added.  ``documents``
     needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty text has no ids.
     """
+    return _encoded(documents, path, False)
+
+
+def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
+    """:func:`encode_texts` with the text that the ids decode to: ``doc_id, ids, text``.
+
+    One Python worker does both, so an executor holds the tokenizer's tables once for each of its
+    tasks, not twice as with :func:`decode_ids` after :func:`encode_texts`.
+    """
+    return _encoded(documents, path, True)
+
+
+def _encoded(documents: DataFrame, path: str, back: bool) -> DataFrame:
     tokenizer = _shared(documents.sparkSession, path)
     kind = documents.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "ids", "text"] if back else ["doc_id", "ids"]
 
     def encode(batches):
         encoder = _load(Encoder, tokenizer.value)
         for batch in _slices(batches):
             ids, bounds = encoder.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+            columns = [batch.column("doc_id"), lists]
+            yield pa.RecordBatch.from_arrays([*columns, encoder.texts(lists)] if back else columns, names)
 
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    schema = f"doc_id {kind}, ids array<int>" + (", text string" if back else "")
+    return documents.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
@@ -304,9 +325,7 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     def decode(batches):
         decoder = _load(Decoder, tokenizer.value)
         for batch in _slices(batches):
-            found = [decoder.decode(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32))
-                     for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoder.texts(batch.column("ids"))], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwork.llm.bpe import decode_ids, encode_texts, ids_digest, tokenizer_path
+from brightwork.llm.bpe import encode_and_decode, ids_digest, tokenizer_path
 from brightwork.llm.byte_dedup import remove_repeated_bytes
 from brightwork.llm.decontamination import find_benchmark_passages
 from brightwork.llm.language_id import fit_languages, identify_languages, vocabulary_path
@@ -51,8 +51,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    path = tokenizer_path()
-    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), path), path)
+    decoded = encode_and_decode(table(spark, data_dir, "documents"), tokenizer_path())
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
 

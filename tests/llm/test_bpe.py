@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from brightwork.llm.bpe import WORD, Encoder, decode_ids, encode_texts, split_words, tokenizer_path
+from brightwork.llm.bpe import WORD, Encoder, decode_ids, encode_and_decode, encode_texts, split_words, tokenizer_path
 
 #: Made up to mix scripts, contractions, odd white space and the special token.
 PARTS = [*"aab  \n\t\r'slé’漢字😀12²½٣\x1c\x1f\x85\xa0 　​<|>endoftext._-=́ǅ\x00",
@@ -51,6 +51,8 @@ def test_round_trip_of_a_table(spark):
     rows = [(i, made_up(rng, 50), 7) for i in range(50)] + [(100, None, 7), (101, "", 7), (None, "a", 7), (1, "again", 7)]
     table = spark.createDataFrame(rows, "doc_id long, text string, ids int")
     back = decode_ids(encode_texts(table, tokenizer_path()), tokenizer_path()).collect()
+    at_once = encode_and_decode(table, tokenizer_path()).collect()
+    assert sorted(map(repr, at_once)) == sorted(map(repr, back))
     key = lambda x: (x[0] is None, x)
     assert sorted(((r.doc_id, r.text) for r in back), key=key) == sorted(((i, t or "") for i, t, _ in rows), key=key)
     assert encode_texts(table.limit(0), tokenizer_path()).count() == 0
