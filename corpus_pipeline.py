@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwork.llm.bpe import decode_ids, encode_texts, tokenizer_path
+from brightwork.llm.bpe import encode_and_decode, tokenizer_path
 from brightwork.llm.decontamination import cut_spans, find_benchmark_passages
 from brightwork.llm.language_id import UNKNOWN, fit_languages, identify_languages, vocabulary_path
 from brightwork.llm.secret_scan import find_secrets, hide_secrets
@@ -76,9 +76,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to: ``doc_id, n_tokens, ids, text``."""
-    path = tokenizer_path()
-    encoded = encode_texts(docs, path)
-    return decode_ids(encoded, path).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
+    return encode_and_decode(docs, tokenizer_path()).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
 
 
 def _with_text(docs: DataFrame, found: DataFrame, text: Column) -> DataFrame:
