@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brightwork.operators import climate, wordcount
-from brightwork.streaming import running, summary_store
+from brightwork.streaming import running, silence, summary_store
 
 
 def _obs(spark, rows):
@@ -104,3 +104,22 @@ def test_summary_store_reads_only_new_loads(spark, scratch, capsys):
     summary_store.due_readings(obs, dt.date(2000, 1, 1), dt.date(2000, 1, 5)).explain()
     pushed = capsys.readouterr().out.split("PushedFilters")[1]
     assert "GreaterThanOrEqual(loaded_at,2000-01-02" in pushed and "LessThan(loaded_at,2000-01-06" in pushed
+
+
+def test_silent_stations_are_reported_once(spark, scratch):
+    at = lambda days, **more: dt.datetime(2000, 1, 1) + dt.timedelta(days=days, **more)
+    source, sink = f"{scratch}/land/*/*.parquet", f"{scratch}/sink"
+
+    def land(number, *seen):
+        _obs(spark, [_row(s, None, "PRCP", None, t) for s, t in seen]).write.parquet(f"{scratch}/land/{number:04}")
+        for _ in range(2):
+            silence.watch_stations(spark, source, sink, f"{scratch}/ckpt", 1)
+        return sorted(map(tuple, silence.station_alerts(spark, sink).collect()), key=repr)
+
+    # Thirty days are not yet a silence, a microsecond more is one.
+    assert land(1, ("A", at(0)), ("A", at(0)), ("B", at(0)), ("B", at(30))) == []
+    assert land(2, ("B", at(30, microseconds=1))) == [("A", at(0), None)]
+    assert land(3, ("A", at(50)), ("B", at(55))) == [("A", at(0), at(50))]
+    # A late reading shortens the silence, another one ends it.
+    assert land(4, ("A", at(10)), ("C", at(1))) == [("A", at(10), at(50)), ("C", at(1), None)]
+    assert land(5, ("A", at(25))) == [("C", at(1), None)]
