@@ -33,6 +33,37 @@ def on_earth(lat: Column, lon: Column) -> Column:
     return F.coalesce(lat.between(-90, 90) & lon.between(-180, 180), F.lit(False))
 
 
+def _cell(lon: Column, ring: Column, height: float) -> Column:
+    return F.floor((lon + 180) / (F.lit(360.0) / _cells_around(ring, height)))
+
+
+def _grid_height(reach_km: float) -> float:
+    """Height of the grid's rings: slightly more than the reach, so that rounding moves no station out of the cells around."""
+    return degrees(reach_km / EARTH_RADIUS_KM) * (1 + 1e-6)
+
+
+def listed_in_cells(stations: DataFrame, reach_km: float) -> DataFrame:
+    """Stations with a position, and their cell: ``station_id, ring, cell, at_lat, at_lon``."""
+    height, ring = _grid_height(reach_km), F.col("ring")
+    return (stations.where(on_earth(F.col("latitude"), F.col("longitude"))).withColumn("ring", _ring(F.col("latitude"), height))
+            .withColumn("cell", F.pmod(_cell(F.col("longitude"), ring, height), _cells_around(ring, height)))
+            .select("station_id", "ring", "cell", F.col("latitude").alias("at_lat"), F.col("longitude").alias("at_lon")))
+
+
+def cells_in_reach(places: DataFrame, reach_km: float) -> DataFrame:
+    """``places`` once for each ``ring, cell`` that may hold a station within reach."""
+    height, latitude, longitude = _grid_height(reach_km), F.col("latitude"), F.col("longitude")
+    low, ring = F.radians(F.lit(height)), _ring(latitude, height)
+    # How far the reach goes to the east and west; near a pole it goes all the way round.
+    wide = F.when(F.abs(latitude) + height < 90, F.degrees(F.asin(F.sin(low) / F.cos(F.radians(latitude))))).otherwise(180.0)
+    return (places.withColumn("wide", wide).withColumn("ring", F.explode(F.sequence(ring - 1, ring + 1)))
+            .withColumn("cells", _cells_around(F.col("ring"), height))
+            .withColumn("first", _cell(longitude - F.col("wide"), F.col("ring"), height))
+            .withColumn("last", F.least(_cell(longitude + F.col("wide"), F.col("ring"), height), F.col("first") + F.col("cells") - 1))
+            .withColumn("cell", F.explode(F.sequence("first", "last")))
+            .withColumn("cell", F.pmod("cell", "cells")).select(*places.columns, "ring", "cell"))
+
+
 def nearest_station_days(places: DataFrame, days: DataFrame, stations: DataFrame, reach_km: float = 100.0) -> DataFrame:
     """``places(obs_date, latitude, longitude)`` with ``station_id, distance_km, tmin, tmax`` of the nearest station.
 
@@ -40,28 +71,10 @@ def nearest_station_days(places: DataFrame, days: DataFrame, stations: DataFrame
     position in ``stations``, at most ``reach_km`` away, count; of equally near ones the first by
     ``station_id``.  Repeated places come back once, those without a station or position not at all.
     """
-    # Slightly more than the reach, so that rounding moves no station out of the cells around.
-    height = degrees(reach_km / EARTH_RADIUS_KM) * (1 + 1e-6)
     latitude, longitude = F.col("latitude"), F.col("longitude")
-
-    def cell(lon: Column, ring: Column) -> Column:
-        return F.floor((lon + 180) / (F.lit(360.0) / _cells_around(ring, height)))
-
-    low = F.radians(F.lit(height))
-    # How far the reach goes to the east and west; near a pole it goes all the way round.
-    wide = F.when(F.abs(latitude) + height < 90, F.degrees(F.asin(F.sin(low) / F.cos(F.radians(latitude))))).otherwise(180.0)
-    listed = (stations.where(on_earth(latitude, longitude)).withColumn("ring", _ring(latitude, height))
-              .withColumn("cell", F.pmod(cell(longitude, F.col("ring")), _cells_around(F.col("ring"), height)))
-              .select("station_id", "ring", "cell", latitude.alias("at_lat"), longitude.alias("at_lon")))
-    known = days.join(listed, "station_id")
-    ring = _ring(latitude, height)
-    asked = (places.select("obs_date", "latitude", "longitude").where(on_earth(latitude, longitude) & F.col("obs_date").isNotNull())
-             .distinct().withColumn("wide", wide).withColumn("ring", F.explode(F.sequence(ring - 1, ring + 1)))
-             .withColumn("cells", _cells_around(F.col("ring"), height))
-             .withColumn("first", cell(longitude - F.col("wide"), F.col("ring")))
-             .withColumn("last", F.least(cell(longitude + F.col("wide"), F.col("ring")), F.col("first") + F.col("cells") - 1))
-             .withColumn("cell", F.explode(F.sequence("first", "last")))
-             .withColumn("cell", F.pmod("cell", "cells")).select("obs_date", "latitude", "longitude", "ring", "cell"))
+    known = days.join(listed_in_cells(stations, reach_km), "station_id")
+    dated = places.select("obs_date", "latitude", "longitude").where(on_earth(latitude, longitude) & F.col("obs_date").isNotNull())
+    asked = cells_in_reach(dated.distinct(), reach_km)
     away = distance_km(latitude, longitude, F.col("at_lat"), F.col("at_lon"))
     near = asked.join(known, ["obs_date", "ring", "cell"]).withColumn("distance_km", away).where(F.col("distance_km") <= reach_km)
     # To the millimetre, so that rounding does not part stations that are equally near.

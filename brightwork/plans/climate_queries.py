@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brightwork.operators import climate
+from brightwork.operators.station_breaks import largest_shifts, neighbour_differences
 from brightwork.plans import climate_jobs
 from brightwork.plans.tables import table, table_path
 from brightwork.session import work_dir
@@ -116,6 +117,12 @@ def readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each station's yearly maximum temperatures shift most against its ten nearest neighbours."""
+    yearly = climate.yearly_means(_obs(spark, data_dir))
+    return largest_shifts(neighbour_differences(yearly, table(spark, data_dir, "stations")))
+
+
 # ------------------------------------------------------------ DuckDB oracles
 
 _VALID = "value IS NOT NULL AND regexp_full_match(obs_date, '[0-9]{8}')"
@@ -270,3 +277,26 @@ SELECT station_id, obs_date, element, value, loaded_at AS known_from,
        lead(loaded_at) OVER (PARTITION BY station_id, obs_date, element ORDER BY loaded_at) AS known_to
 FROM changes
 """
+
+STATION_BREAKS_SQL = f"""
+WITH placed AS (SELECT station_id, min({{'lat': radians(latitude), 'lon': radians(longitude)}}) AS spot FROM stations
+                WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY station_id),
+series AS (SELECT station_id, year, spot, mean_tmax - avg(mean_tmax) OVER (PARTITION BY station_id) AS level
+           FROM ({STATION_YEAR_MEANS_SQL}) AS y JOIN placed USING (station_id) WHERE mean_tmax IS NOT NULL),
+present AS (SELECT DISTINCT station_id, spot FROM series),
+near AS (SELECT a.station_id, b.station_id AS neighbour FROM present AS a JOIN present AS b ON a.station_id <> b.station_id
+         QUALIFY row_number() OVER (PARTITION BY a.station_id ORDER BY round(12742 * asin(sqrt(least(1,
+           sin((a.spot.lat - b.spot.lat) / 2) ** 2 + cos(a.spot.lat) * cos(b.spot.lat) * sin((a.spot.lon - b.spot.lon) / 2) ** 2))), 6),
+           b.station_id) <= 10),
+around AS (SELECT near.station_id, year, avg(level) AS around FROM near JOIN series ON neighbour = series.station_id GROUP BY ALL),
+d AS (SELECT station_id, year, level - around AS d FROM series JOIN around USING (station_id, year)),
+z AS (SELECT *, (d - avg(d) OVER s) / stddev_samp(d) OVER s AS z, count(*) OVER s AS n, row_number() OVER (s ORDER BY year) AS k
+      FROM d WINDOW s AS (PARTITION BY station_id)
+      QUALIFY n >= 10 AND max(d) OVER s - min(d) OVER s > 5e-7),
+cuts AS (SELECT a.station_id, a.n, a.k, min(b.year) FILTER (b.k > a.k) AS break_year,
+                avg(b.d) FILTER (b.k > a.k) - avg(b.d) FILTER (b.k <= a.k) AS shift,
+                a.k * avg(b.z) FILTER (b.k <= a.k) ** 2 + (a.n - a.k) * avg(b.z) FILTER (b.k > a.k) ** 2 AS statistic
+         FROM z AS a JOIN z AS b ON a.station_id = b.station_id WHERE a.k < a.n GROUP BY a.station_id, a.n, a.k)
+SELECT station_id, CAST(n AS INTEGER) AS n_years, break_year, shift, statistic FROM cuts
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY round(statistic, 6) DESC, k) = 1
+"""
