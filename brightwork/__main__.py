@@ -13,6 +13,8 @@ Jobs and their arguments::
     top-pages       INPUT... --output DIR [--format text|parquet] [--top 100]
     train           INPUT... --model DIR --output DIR [--format text|parquet] [--seed 42]
     score           INPUT... --model DIR --output DIR [--format text|parquet]
+    search-index    INPUT... --output DIR [--format text|parquet]
+    presence-map    LABELED... --unlabeled PATH... --model DIR --output DIR [--format text|parquet]
 
 Outputs are never overwritten unless ``--overwrite`` is given.
 """
@@ -61,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=42)
     score = job("score", fmt="text")
     score.add_argument("--model", required=True)
+    job("search-index", fmt="text")
+    presence = job("presence-map", fmt="text")
+    presence.add_argument("--unlabeled", nargs="+", required=True)
+    presence.add_argument("--model", required=True)
     return parser
 
 
@@ -99,6 +105,10 @@ def run(argv: list[str] | argparse.Namespace, spark: SparkSession) -> None:
               f"n_wrong={metrics.n_wrong} test_error={metrics.test_error}")
     elif args.job == "score":
         forest_jobs.forest_scoring_job(spark, args.model, args.inputs, args.output, args.format, mode)
+    elif args.job == "search-index":
+        link_jobs.search_index_job(spark, args.inputs, args.output, args.format, mode)
+    elif args.job == "presence-map":
+        forest_jobs.presence_map_job(spark, args.model, args.inputs, args.unlabeled, args.output, args.format, mode)
 
 
 def main(argv: list[str] | None = None) -> None:

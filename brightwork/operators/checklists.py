@@ -46,6 +46,9 @@ FIELD_POSITIONS = {
     "dist_in_wet_veg": 1095,
 }
 
+# Where the birds were counted, in decimal degrees.
+PLACE_POSITIONS = {"lat": 2, "lon": 3}
+
 # One field for each species.
 SPECIES_POSITIONS = range(19, 953)
 
@@ -86,10 +89,10 @@ OTHER_COUNT_TYPE = 5
 MARKERS = ("X", "?")
 
 
-def checklist_fields(lines: DataFrame) -> DataFrame:
+def checklist_fields(lines: DataFrame, also: dict[str, int] | None = None) -> DataFrame:
     """``line_id``, ``line``, its hash ``line_key``, ``n_fields`` and the 23 named fields.
 
-    Fields past the line's end are NULL.
+    Fields past the line's end are NULL.  ``also`` names more fields by position.
 
     Each line is split once.  The fields come out of a one-row ``inline``
     generator: filters on them cannot be pushed below a generator, so the
@@ -98,7 +101,7 @@ def checklist_fields(lines: DataFrame) -> DataFrame:
     """
     parts = F.split(F.col("line"), ",", -1)
     row = F.struct(F.size("_parts").cast("int").alias("n_fields"),
-                   *[F.get("_parts", pos).alias(name) for name, pos in FIELD_POSITIONS.items()])
+                   *[F.get("_parts", pos).alias(name) for name, pos in {**FIELD_POSITIONS, **(also or {})}.items()])
     return (lines.select("line_id", "line", F.md5("line").alias("line_key"), parts.alias("_parts"))
             .select("line_id", "line", "line_key", F.inline(F.array(row))))
 
@@ -182,12 +185,12 @@ def checked_checklists(fields: DataFrame) -> DataFrame:
                        "reason", F.when(rejected, F.col("line")).alias("line"), rejected.alias("rejected"))
 
 
-def clean_checklists(fields: DataFrame) -> DataFrame:
-    """Dated, readable rows: the fields plus the 19 features as doubles."""
+def clean_checklists(fields: DataFrame, *also: str) -> DataFrame:
+    """Dated, readable rows: ids, the target, the 19 features as doubles, and the fields of ``also``."""
     kept = dated_checklists(fields).where(reject_reason().isNull())
     return kept.select("line_id", "line_key", "sampling_id", "target",
                        *[_feature(name, default).alias(f"f_{name}")
-                         for name, default, _ in FEATURE_SLOTS])
+                         for name, default, _ in FEATURE_SLOTS], *also)
 
 
 def checklist_features(fields: DataFrame) -> DataFrame:
@@ -231,7 +234,7 @@ def checklist_places(lines: DataFrame) -> DataFrame:
     ``obs_date`` is the day as eight digits, null where year, month or day is other text than
     digits; a coordinate that is no decimal number is null.
     """
-    names = {"sampling_id": 0, "lat": 2, "lon": 3, "year": 4, "month": 5, "day": 6}
+    names = {"sampling_id": 0, **PLACE_POSITIONS, "year": 4, "month": 5, "day": 6}
     rows = lines.select("line_id", F.explode(F.array(F.split("line", ",", -1))).alias("parts"))
     rows = rows.select("line_id", F.size("parts").alias("n_fields"), *[F.get("parts", at).alias(name) for name, at in names.items()])
 
@@ -240,10 +243,39 @@ def checklist_places(lines: DataFrame) -> DataFrame:
         padded = F.concat(F.repeat(F.lit("0"), width - F.length(number)), number)
         return F.when(F.col(name).rlike("^[0-9]+\\z"), padded)
 
-    coordinate = lambda name: F.when(is_decimal(name), F.col(name).try_cast("double"))
     return dated_checklists(rows).select(
         "line_id", "sampling_id", F.concat(digits("year", 4), digits("month", 2), digits("day", 2)).alias("obs_date"),
-        coordinate("lat").alias("latitude"), coordinate("lon").alias("longitude"))
+        _coordinate("lat").alias("latitude"), _coordinate("lon").alias("longitude"))
+
+
+def _coordinate(name: str) -> Column:
+    return F.when(is_decimal(name), F.col(name).try_cast("double"))
+
+
+def map_cell(checklists: DataFrame) -> DataFrame:
+    """Replace the text fields ``lat`` and ``lon`` by whole degrees, rounded down.
+
+    Both are null where either is no decimal number or no place on earth.
+    """
+    lat, lon = _coordinate("lat"), _coordinate("lon")
+    on_earth = lat.between(-90, 90) & lon.between(-180, 180)
+    return checklists.withColumns({name: F.when(on_earth, F.floor(c).cast("int")) for name, c in (("lat", lat), ("lon", lon))})
+
+
+def presence_map(labelled: DataFrame, scored: DataFrame) -> DataFrame:
+    """Checklists, reports and predictions of the target species by cell and month.
+
+    ``labelled`` has ``lat, lon, month, label``, ``scored`` the same with ``prediction``.  Returns
+    ``lat, lon, month, n_labeled, n_reported, n_unlabeled, n_predicted``; checklists without a
+    place have a null cell.
+    """
+    def side(rows: DataFrame, mark: str, labeled: bool) -> DataFrame:
+        return rows.select("lat", "lon", "month", F.lit(labeled).alias("labeled"), (F.col(mark) == 1).alias("present"))
+
+    labeled, present = F.col("labeled"), F.col("present")
+    return (side(labelled, "label", True).union(side(scored, "prediction", False)).groupBy("lat", "lon", "month")
+            .agg(F.count_if(labeled).alias("n_labeled"), F.count_if(labeled & present).alias("n_reported"),
+                 F.count_if(~labeled).alias("n_unlabeled"), F.count_if(~labeled & present).alias("n_predicted")))
 
 
 def species_pairs(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brightwork.functions import decode_form_or_raw
-from brightwork.operators.xhtml import DEFAULT_CONTAINER_ID, PARSED_SCHEMA, parse_batches
+from brightwork.operators.xhtml import DEFAULT_CONTAINER_ID, PARSED_SCHEMA, TEXT_SCHEMA, parse_batches
 
 # Relative links to local pages: a leading dot, any path, and a final
 # segment without '~' ending in .html; the name is the captured group.
@@ -40,10 +40,11 @@ def article_pages(pages: DataFrame) -> DataFrame:
     return pages.where(is_article_name())
 
 
-def parse_pages(articles: DataFrame, container_id: str = DEFAULT_CONTAINER_ID) -> DataFrame:
+def parse_pages(articles: DataFrame, container_id: str = DEFAULT_CONTAINER_ID, with_text: bool = False) -> DataFrame:
     """``(line_id, page, well_formed, hrefs, html)``: strict parse of each page.
 
-    ``html`` is kept for malformed pages only.
+    ``html`` is kept for malformed pages only.  ``with_text`` adds ``text``, that of the content
+    containers, and ``html_key``, a hash of the whole page.
     Parsing is the costliest step per byte.  A dump read as fewer partitions
     than the cluster has task slots (a few large compressed files) is spread
     over all slots first; a dump that already has enough partitions is parsed
@@ -53,7 +54,8 @@ def parse_pages(articles: DataFrame, container_id: str = DEFAULT_CONTAINER_ID) -
     slots = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < slots:
         pages = pages.repartition(slots)
-    return pages.mapInArrow(lambda it: parse_batches(it, container_id), PARSED_SCHEMA)
+    schema = f"{PARSED_SCHEMA}, {TEXT_SCHEMA}" if with_text else PARSED_SCHEMA
+    return pages.mapInArrow(lambda it: parse_batches(it, container_id, with_text), schema)
 
 
 def page_hrefs(parsed: DataFrame) -> DataFrame:

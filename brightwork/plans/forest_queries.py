@@ -119,6 +119,13 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select("line_id", "sampling_id", checklists.feature_array("f_").alias("features"))
 
 
+def presence_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported and predicted presence of the target species by one-degree cell and month."""
+    out = _train(spark, data_dir, "presence_map")
+    return forest_jobs.presence_map_job(spark, f"{out}/model", table_path(data_dir, LABELED),
+                                        table_path(data_dir, UNLABELED), f"{out}/map", fmt="parquet")
+
+
 def species_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return checklists.species_frequency(table(spark, data_dir, LABELED))
 

@@ -5,7 +5,7 @@ link graph (with a flag telling parsed pages from link targets), all
 written as Parquet.  ``rank_job``: link graph ->
 PageRank -> graph snapshot with ranks and the top pages as text.
 ``resume_rank_job`` continues from a snapshot.  ``top_pages_job`` chains the
-first two.
+first two.  ``search_index_job`` does the same and indexes the pages' words.
 """
 
 from __future__ import annotations
@@ -13,30 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightwork.operators import links, pagerank
+from brightwork.operators import links, pagerank, search
 from brightwork.sources import load_graph, read_page_dump, save_graph, write_lines, write_table
 from brightwork.sources.readers import Paths
 
 
 def parse_job(spark: SparkSession, dump_paths: Paths, output_dir: str,
-              fmt: str = "text", mode: str = "errorifexists") -> DataFrame:
+              fmt: str = "text", mode: str = "errorifexists", with_text: bool = False) -> DataFrame:
     """Parse the dump once; write ``parsed/`` and, with line and reason, ``rejects/``."""
     lines = read_page_dump(spark, dump_paths, fmt)
     articles = links.article_pages(links.split_dump_lines(lines))
-    write_table(links.parse_pages(articles), f"{output_dir}/parsed", mode)
+    write_table(links.parse_pages(articles, with_text=with_text), f"{output_dir}/parsed", mode)
     parsed = spark.read.parquet(f"{output_dir}/parsed")
     write_table(links.dump_rejects(lines, parsed), f"{output_dir}/rejects", mode)
     return parsed
 
 
 def link_graph_job(spark: SparkSession, dump_paths: Paths, output_dir: str,
-                   fmt: str = "text", mode: str = "errorifexists") -> DataFrame:
+                   fmt: str = "text", mode: str = "errorifexists", with_text: bool = False) -> DataFrame:
     """:func:`parse_job`, then the link graph as ``graph/``.
 
     ``graph/`` holds ``(page, links, parsed)``: every node with its sorted
     links, ``parsed`` false for pages that are only link targets.
     """
-    parsed = parse_job(spark, dump_paths, output_dir, fmt, mode)
+    parsed = parse_job(spark, dump_paths, output_dir, fmt, mode, with_text)
     adjacency = links.adjacency_from_hrefs(links.page_hrefs(parsed))
     write_table(links.link_graph(adjacency, mark_parsed=True, known=parsed.where("well_formed")), f"{output_dir}/graph", mode)
     return spark.read.parquet(f"{output_dir}/graph")
@@ -102,6 +102,27 @@ def top_pages_job(spark: SparkSession, dump_paths: Paths, output_dir: str, fmt:
     return rank_job(spark, f"{output_dir}/links/graph", f"{output_dir}/ranks", k=k, mode=mode)
 
 
+def search_index_job(spark: SparkSession, dump_paths: Paths, output_dir: str, fmt: str = "text",
+                     mode: str = "errorifexists") -> DataFrame:
+    """Dump in, search index out: ``index/`` has a row for each word and page, in order of the words.
+
+    Also writes the link graph, its ranks, ``counts/`` (a word's occurrences by page) and
+    ``words/`` (the number of pages that have it).  A lookup by word reads only the few parts of
+    ``index/`` whose range of words holds it.
+    """
+    link_graph_job(spark, dump_paths, f"{output_dir}/links", fmt, mode, with_text=True)
+    rank_job(spark, f"{output_dir}/links/graph", f"{output_dir}/ranks", mode=mode)
+    pages = spark.read.parquet(f"{output_dir}/links/parsed").where("well_formed")
+    write_table(search.word_counts(pages), f"{output_dir}/counts", mode)
+    counts = spark.read.parquet(f"{output_dir}/counts")
+    write_table(search.page_numbers(counts), f"{output_dir}/words", mode)
+    index = search.weighted_words(counts, spark.read.parquet(f"{output_dir}/words"),
+                                  load_graph(spark, f"{output_dir}/ranks/snapshot"),
+                                  pages.select("page").distinct().count())
+    write_table(index.orderBy("word", "page"), f"{output_dir}/index", mode)
+    return spark.read.parquet(f"{output_dir}/index")
+
+
 def top_pages_from_snapshot(spark: SparkSession, snapshot_dir: str, k: int = 100) -> DataFrame:
     """Top ``k`` pages of a saved snapshot, without recomputing ranks."""
     return pagerank.top_pages(load_graph(spark, snapshot_dir), k)

@@ -189,3 +189,8 @@ def page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages lie within one to five clicks of each page, to within a few per cent."""
     graph = _graph(spark, data_dir, "page_reach")
     return reach.page_reach(links.graph_nodes(graph), links.graph_edges(graph))
+
+
+def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages contain a word, how much it says about them, and how important each page is."""
+    return link_jobs.search_index_job(spark, table_path(data_dir, DUMP), work_dir(spark, "page_search_index"), fmt="parquet")

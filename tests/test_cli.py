@@ -48,6 +48,12 @@ def test_train_then_score(spark, scratch):
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/score/lines").collect())
     assert len(lines) == 24 and all(line.startswith("S0") for line in lines)
     assert {line.split(",")[1] for line in lines} <= {"0", "1"}
+    run(["presence-map", f"{scratch}/labeled.csv", "--unlabeled", f"{scratch}/unlabeled.csv", "--model", f"{scratch}/model",
+         "--output", f"{scratch}/map"], spark)
+    cells = spark.read.parquet(f"{scratch}/map").collect()
+    assert sum(c.n_labeled for c in cells) == 240 and sum(c.n_reported for c in cells) == 100
+    assert sum(c.n_unlabeled for c in cells) == 24
+    assert sum(c.n_predicted for c in cells) == sum(line.endswith(",1") for line in lines)
 
 
 def test_summary_upsert(spark, scratch):
