@@ -7,6 +7,7 @@ so that every window of a text costs the same few vector operations at any lengt
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ BASE = 0x9E3779B97F4A7C15 | 1
 #: Texts are worked on in pieces of about so many bytes, which bounds a task's arrays.
 PIECE_BYTES = 1 << 20
 
+#: Words of so many bytes are hashed one by one.
+LONG_WORD = 512
+
 #: Bytes other than space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -104,7 +108,12 @@ def words(some: Texts, is_word: np.ndarray) -> Words:
 
 
 def word_fingerprints(some: Texts, found: Words, symbols: np.ndarray = SYMBOLS) -> np.ndarray:
-    return fingerprints(symbols[some.data], found.starts, found.ends)
+    mixed = symbols[some.data]
+    keys = fingerprints(mixed, found.starts, found.ends)
+    # Sums modulo a power of two can be equal for different words from 1,024 bytes on.
+    for i in np.flatnonzero(found.ends - found.starts >= LONG_WORD):
+        keys[i] = int.from_bytes(blake2b(mixed[found.starts[i]:found.ends[i]], digest_size=8).digest(), "little")
+    return keys
 
 
 def window_starts(rows: np.ndarray, length: int) -> np.ndarray:
