@@ -3,13 +3,13 @@
 Keys of known forms are found by patterns.  A value that stands where a password would
 is judged by the cheapest way to guess it: the least costly division into common words,
 dates, repeats, keyboard walks and stretches that must be tried character by character.
-A placeholder is guessed at once; a value that is not is a secret, however short.
+How common a word is comes from the corpus itself.  A placeholder is guessed at once; a value
+that is not is a secret, however short.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from math import inf, log10
 
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brightwork.llm.blocks import add_columns
+from brightwork.session import cut_lineage
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -26,16 +27,19 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Where a credential may be given: a name for it, a sign, and a value without white space.
-CONTEXT = re.compile(r"""(?ai)(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?)["']?"""
-                     r"""\x20*[:=]\x20*["']?([^\s"'<>,;]{8,})""")
+CONTEXT_FORM = (r"""(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?)["']?"""
+                r"""\x20*[:=]\x20*["']?([^\s"'<>,;]+)""")
+CONTEXT = re.compile("(?ai)" + CONTEXT_FORM)
 #: What a text must hold for each pattern to be tried; found much faster.
 HINTS = {"assign": r"(?i)(passw|secret|token|api_?key)[a-z]*[\"']?\x20*[:=]", "access": "AKIA", "hex": "[0-9a-f]{16}",
          "guess": r"(?i)(passw|passphrase|passcode|pwd|secret|token|api[_-]?key|credential)[a-z]*[\"']?\x20*[:=]"}
 #: A guess counts as hard from ten to this power on.
 HARD = 10.0
 
-#: Words that guessing starts with, the most common first.
-COMMON = {word: rank for rank, word in enumerate(
+#: The least share of all words that a word of the guessing list has, so there are at most a million.
+LEAST_SHARE = 1e-6
+#: Words that guessing starts with, the most common first, and the power of ten of the guesses up to each.
+COMMON = {word: log10(rank + 1) for rank, word in enumerate(
     "password admin letmein welcome monkey dragon master login hello qwerty secret test example sample changeme "
     "change default guest user root public private token key value your my the this here none null true false "
     "string placeholder dummy temp demo access api pass word iloveyou sunshine princess football baseball shadow "
@@ -52,8 +56,25 @@ DATE = re.compile(r"(?:(?:19|20)\d\d[-./]?(?:0?[1-9]|1[0-2])[-./]?(?:0?[1-9]|[12
                   r"|(?:0?[1-9]|[12]\d|3[01])[-./]?(?:0?[1-9]|1[0-2])[-./]?(?:19|20)?\d\d|(?:19|20)\d\d)")
 
 
-def guess_cost(value: str, enough: float = inf) -> float:
-    """Power of ten of the guesses that the cheapest division of ``value`` takes, or some number from ``enough`` on."""
+def word_costs(documents: DataFrame) -> dict[str, float]:
+    """The words of all texts with the power of ten of the guesses that each takes: one over its share of all words.
+
+    Values given as credentials are not counted, so that a leaked password does not vouch for itself.
+    """
+    text = F.regexp_replace("text", f"(?i){CONTEXT_FORM}", " ")
+    counts = cut_lineage(documents.select(F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+                         .groupBy(F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    listed = counts.where((F.length("word") <= LONGEST) & (F.col("n") >= total * LEAST_SHARE))
+    found = listed.select("word", F.log10(total / F.col("n")).alias("cost")).toArrow()
+    return dict(zip(found["word"].to_pylist(), found["cost"].to_pylist()))
+
+
+def guess_cost(value: str, enough: float = inf, words: dict[str, float] = COMMON) -> float:
+    """Power of ten of the guesses that the cheapest division of ``value`` takes, or some number from ``enough`` on.
+
+    ``words`` are tried beside the passwords that are common everywhere.
+    """
     lower = value.lower()
     plain = lower.translate(LOOKALIKES)
     least, repeat = [0.0], 0
@@ -63,7 +84,7 @@ def guess_cost(value: str, enough: float = inf) -> float:
         first = max(0, end - LONGEST)
         costs = []
         for start in range(first, end):
-            cost = _part_cost(value[start:end], lower[start:end], plain[start:end])
+            cost = part_cost(value[start:end], lower[start:end], plain[start:end], words)
             # Every further part doubles the ways to put them together.
             costs.append(least[start] + cost + (log10(2) if start else 0))
         if repeat < first:
@@ -84,15 +105,14 @@ def _choices(part: str) -> int:
     return 62 if part.isalnum() else 94
 
 
-def _part_cost(part: str, lower: str, plain: str) -> float:
+def part_cost(part: str, lower: str, plain: str, words: dict[str, float]) -> float:
+    """Power of ten of the guesses for ``part`` as one piece; ``plain`` has letters for their lookalikes."""
     size = len(part)
     cost = size * log10(_choices(part)) + log10(2)
     for word, changes in ((lower, 0), (plain, size)):
-        if word in COMMON:
-            cost = min(cost, log10(COMMON[word] + 1) + (part != lower) * log10(size + 1) + log10(changes + 1))
+        known = min(COMMON.get(word, inf), words.get(word, inf))
+        cost = min(cost, known + (part != lower) * log10(size + 1) + log10(changes + 1))
     if size > 2:
-        if part.isalpha() and part[1:].islower():
-            cost = min(cost, log10(300_000))  # as any word of a large dictionary
         if lower == lower[0] * size:
             cost = min(cost, log10(40 * size))
         if any(lower in walk for walk in WALKS):
@@ -102,17 +122,25 @@ def _part_cost(part: str, lower: str, plain: str) -> float:
     return cost
 
 
-def _is_hard(value: str) -> bool:
-    # Long values are not worth the memory of remembering them.
-    return _is_hard_short(value) if len(value) <= 64 else guess_cost(value, HARD) >= HARD
+class HardValues:
+    """Tells whether a value is hard to guess, and remembers the short ones."""
 
+    def __init__(self, words: dict[str, float], size: int = 100_000):
+        self.words, self.size, self.known = words, size, {}
 
-@lru_cache(100_000)
-def _is_hard_short(value: str) -> bool:
-    return guess_cost(value, HARD) >= HARD
+    def __contains__(self, value: str) -> bool:
+        hard = self.known.get(value)
+        if hard is None:
+            hard = guess_cost(value, HARD, self.words) >= HARD
+            # Long values are not worth the memory.
+            if len(value) <= 64:
+                if len(self.known) >= self.size:
+                    self.known = {}
+                self.known[value] = hard
+        return hard
 
 
-def secret_spans(text: str, tried: tuple[bool, ...] = (True,) * 4) -> list[tuple[int, int, int]]:
+def secret_spans(text: str, hard: HardValues, tried: tuple[bool, ...] = (True,) * 4) -> list[tuple[int, int, int]]:
     """Start, kind (by its place in KINDS) and end of each secret, in characters."""
     found = []
     if tried[0]:
@@ -122,21 +150,25 @@ def secret_spans(text: str, tried: tuple[bool, ...] = (True,) * 4) -> list[tuple
     if tried[2]:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if tried[3]:
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if _is_hard(m[1])]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if m[1] in hard]
     return sorted(found)
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
+def find_secrets(documents: DataFrame, words: dict[str, float] | None = None) -> DataFrame:
     """Add ``secrets`` to the documents: an array of ``kind, start, end`` for each span in ``text``.
 
     Spans count characters, without the one at ``end``.  Those of one kind do not overlap.
-    A null text has none.  The column replaces any of the same name.
+    A null text has none.  The column replaces any of the same name.  ``words`` are those of
+    :func:`word_costs`, by default of ``documents`` themselves.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(word_costs(documents) if words is None else words)
+    task = {}
 
     def scan(batch: pa.RecordBatch) -> list[pa.Array]:
+        hard = task.setdefault("hard", HardValues(shared.value))
         text = batch.column("text").fill_null("")
         hints = [pc.match_substring_regex(text, HINTS[kind]).to_numpy(zero_copy_only=False) for kind in KINDS]
-        found = [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in secret_spans(own.as_py(), tried)]
+        found = [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in secret_spans(own.as_py(), hard, tried)]
                  if any(tried) else [] for own, tried in zip(text, zip(*hints))]
         return [pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]
 
