@@ -18,6 +18,9 @@ import pyarrow as pa
 
 DEFAULT_CONTAINER_ID = "bodycontent"
 
+#: Pages that a task turns into Python objects at once; a batch of Arrow can hold many more.
+PAGES_AT_ONCE = 100
+
 PARSED_SCHEMA = "line_id bigint, page string, well_formed boolean, hrefs array<string>, html string"
 
 #: Columns that follow where the pages' text is wanted too.
@@ -90,17 +93,18 @@ def parse_batches(batches: Iterator[pa.RecordBatch],
                   container_id: str = DEFAULT_CONTAINER_ID, with_text: bool = False) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: (line_id, page, html) -> (line_id, page, well_formed, hrefs, html).
 
-    ``with_text`` adds the containers' text and a hash of the page's source.
+    ``with_text`` adds the containers' text and a hash of the page's source.  Pages leave a few at
+    a time, so a task's memory does not grow with the number of pages in a batch.
     """
     schema = pa.schema([*_ARROW_SCHEMA, *_ARROW_TEXT_FIELDS]) if with_text else _ARROW_SCHEMA
-    for batch in batches:
-        htmls = batch.column("html").to_pylist()
+    for page_batch in (batch.slice(at, PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), PAGES_AT_ONCE)):
+        htmls = page_batch.column("html").to_pylist()
         texts = [[] if with_text else None for _ in htmls]
         found = [container_hrefs(h, container_id, text) if h is not None else None for h, text in zip(htmls, texts)]
         more = [pa.array([None if f is None else "".join(text) for f, text in zip(found, texts)], pa.string()),
                 pa.array([None if h is None else md5(h.encode()).hexdigest() for h in htmls], pa.string())] if with_text else []
         yield pa.RecordBatch.from_arrays(
-            [batch.column("line_id"), batch.column("page"),
+            [page_batch.column("line_id"), page_batch.column("page"),
              pa.array([f is not None for f in found], pa.bool_()),
              pa.array([f if f is not None else [] for f in found], pa.list_(pa.string())),
              pa.array([h if f is None else None for h, f in zip(htmls, found)], pa.string()), *more],

@@ -182,6 +182,22 @@ def test_container_hrefs(html, hrefs):
     assert container_hrefs(html) == hrefs
 
 
+def test_pages_of_a_large_batch_leave_a_few_at_a_time():
+    import pyarrow as pa
+
+    from brightwork.operators.xhtml import PAGES_AT_ONCE, parse_batches
+
+    n = 2 * PAGES_AT_ONCE + 1
+    pages = pa.RecordBatch.from_pydict({
+        "line_id": list(range(n)), "page": [f"P{i}" for i in range(n)],
+        "html": [f'<div id="bodyContent">t{i}<a href="{i}"/></div>' if i % 3 else "<p>" for i in range(n)]})
+    found = list(parse_batches(iter([pages]), with_text=True))
+    assert [len(batch) for batch in found] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
+    rows = [row for batch in found for row in batch.to_pylist()]
+    assert [(r["line_id"], r["page"], r["hrefs"], r["html"]) for r in rows] == [
+        (i, f"P{i}", [str(i)], None) if i % 3 else (i, f"P{i}", [], "<p>") for i in range(n)]
+
+
 def test_adjacency_paths_agree(spark, mid_dir):
     from brightwork.plans import link_queries as lq
 
