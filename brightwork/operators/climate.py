@@ -218,17 +218,23 @@ def station_days(obs: DataFrame) -> DataFrame:
         current(TMIN).alias("tmin"), current(TMAX).alias("tmax"))
 
 
+#: Readings that a task sorts at once for their versions, about.
+READINGS_PER_PARTITION = 1_000_000
+
+
 def reading_versions(obs: DataFrame) -> DataFrame:
     """Every current reading that a station, day and element ever had, with the time it was current.
 
     ``known_from`` is the load time that brought the value, ``known_to`` the one that brought
     another, NULL for the current one.  Of readings loaded at the same time the largest counts.
-    One exchange by station, day and element serves all steps.
+    One exchange by station, day and element serves all steps.  The readings are counted first, so
+    that the partitions, and with them the memory of a task, stay of a size however many there are.
     """
     key = ["station_id", "obs_date", "element"]
     # Adding zero makes -0.0 and 0.0 the same value.
-    loaded = (select_elements(_usable(obs)).select(*key, (F.col("value") + F.lit(0.0)).alias("value"), "loaded_at")
-              .repartition(*key).groupBy(*key, "loaded_at").agg(F.max("value").alias("value")))
+    readings = select_elements(_usable(obs)).select(*key, (F.col("value") + F.lit(0.0)).alias("value"), "loaded_at")
+    parts = max(obs.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // READINGS_PER_PARTITION))
+    loaded = (readings.repartition(parts, *key).groupBy(*key, "loaded_at").agg(F.max("value").alias("value")))
     order = Window.partitionBy(*key).orderBy("loaded_at")
     changes = loaded.withColumn("before", F.lag("value").over(order)).where(~F.col("value").eqNullSafe(F.col("before")))
     return changes.select(*key, "value", F.col("loaded_at").alias("known_from"), F.lead("loaded_at").over(order).alias("known_to"))

@@ -64,6 +64,16 @@ def test_versions_give_back_every_earlier_table(spark, mid_dir):
         assert set(map(tuple, then.collect())) == set(map(tuple, expected.collect()))
 
 
+def test_versions_of_many_readings_take_more_partitions(spark, small_dir, monkeypatch):
+    obs = spark.read.parquet(f"{small_dir}/weather_obs.parquet")
+    expected = set(map(tuple, climate.reading_versions(obs).collect()))
+    n = obs.where("element IN ('TMIN', 'TMAX') AND value IS NOT NULL").count()
+    monkeypatch.setattr(climate, "READINGS_PER_PARTITION", n // 40)
+    versions = climate.reading_versions(obs)
+    assert versions.rdd.getNumPartitions() >= 35
+    assert set(map(tuple, versions.collect())) == expected
+
+
 def test_hot_spells(spark):
     # A made-up year: 2 of 40 days may be above the threshold.
     days = [("A", f"202002{d:02}", 10.0) for d in range(1, 28)] + [("A", f"202003{d:02}", 11.0) for d in range(3, 14)]
