@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import codecs
 import gc
-import hashlib
 import json
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 from math import inf
 
@@ -259,17 +259,20 @@ def split_words(text: str, block: int = BLOCK_CHARS) -> list[str]:
     return words + WORD.findall(text, at)
 
 
-_loaded: dict[tuple[type, str], Decoder] = {}
+@contextmanager
+def _loaded(kind: type, tokenizer: str) -> Iterator[Decoder]:
+    """An encoder or decoder for one task.
 
-
-def _load(kind: type, tokenizer: str) -> Decoder:
-    """One encoder or decoder for all tasks of a worker process."""
-    key = kind, hashlib.md5(tokenizer.encode()).hexdigest()
-    if key not in _loaded:
-        _loaded[key] = kind(tokenizer)
-        # Its tables stay for good, so the garbage collector need not go through them again and again.
-        gc.freeze()
-    return _loaded[key]
+    A worker process lives on for tasks of any kind, so its tables and known words are given up at the end.
+    """
+    decoder = kind(tokenizer)
+    # The garbage collector need not go through the tables again and again.
+    gc.freeze()
+    try:
+        yield decoder
+    finally:
+        gc.unfreeze()
+        vars(decoder).clear()
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,12 +309,12 @@ def _encoded(documents: DataFrame, path: str, back: bool) -> DataFrame:
     names = ["doc_id", "ids", "text"] if back else ["doc_id", "ids"]
 
     def encode(batches):
-        encoder = _load(Encoder, tokenizer.value)
-        for batch in _slices(batches):
-            ids, bounds = encoder.encode(batch.column("text"))
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-            columns = [batch.column("doc_id"), lists]
-            yield pa.RecordBatch.from_arrays([*columns, encoder.texts(lists)] if back else columns, names)
+        with _loaded(Encoder, tokenizer.value) as encoder:
+            for batch in _slices(batches):
+                ids, bounds = encoder.encode(batch.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+                columns = [batch.column("doc_id"), lists]
+                yield pa.RecordBatch.from_arrays([*columns, encoder.texts(lists)] if back else columns, names)
 
     schema = f"doc_id {kind}, ids array<int>" + (", text string" if back else "")
     return documents.select("doc_id", "text").mapInArrow(encode, schema)
@@ -323,9 +326,9 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batches):
-        decoder = _load(Decoder, tokenizer.value)
-        for batch in _slices(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoder.texts(batch.column("ids"))], ["doc_id", "ids", "text"])
+        with _loaded(Decoder, tokenizer.value) as decoder:
+            for batch in _slices(batches):
+                yield pa.RecordBatch.from_arrays([*batch.columns, decoder.texts(batch.column("ids"))], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
 

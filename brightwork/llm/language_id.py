@@ -29,6 +29,8 @@ LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 WORD_BYTES, PIECE_BYTES = 48, 12
 #: Keeps the probability of a long word within the range of a double; every segmentation gets the same factor.
 BYTE_FACTOR = 1000.0
+#: Distinct words that are scored at once; each takes a few thousand bytes meanwhile.
+WORDS_AT_ONCE = 4_096
 
 UNKNOWN = "und"
 #: Labelled rows that a model is fitted on, about; all of them where there are fewer.
@@ -187,14 +189,20 @@ def _shares(own: Distinct, found: dict, probabilities: np.ndarray, times: np.nda
     return counts
 
 
+def _whole_words(own: Distinct, model: Model) -> np.ndarray:
+    """Logarithm of each word's probability in each language."""
+    sums = _forward(own, _piece_numbers(own, model.pieces), model.probabilities)
+    return np.log(np.maximum(sums[own.sizes, np.arange(len(own.sizes))], 1e-300))
+
+
 def _identify(batch: pa.RecordBatch, model: Model) -> list[pa.Array]:
     if not model.languages:
         return [pa.array([UNKNOWN] * len(batch), pa.string()), pa.array(np.zeros(len(batch)))]
     best, score = [np.empty(0, np.int64)], [np.empty(0)]
     for some in texts(batch.column("text")):
         own = _distinct(some)
-        sums = _forward(own, _piece_numbers(own, model.pieces), model.probabilities)
-        whole = np.log(np.maximum(sums[own.sizes, np.arange(len(own.sizes))], 1e-300))
+        whole = np.concatenate([_whole_words(own._replace(symbols=own.symbols[at:at + WORDS_AT_ONCE], sizes=own.sizes[at:at + WORDS_AT_ONCE]), model)
+                                for at in range(0, max(len(own.sizes), 1), WORDS_AT_ONCE)])
         sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(whole[own.number], axis=0)])
         total = sums[own.rows[1:]] - sums[own.rows[:-1]]
         best.append(total.argmax(axis=1))

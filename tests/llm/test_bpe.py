@@ -1,5 +1,6 @@
 """Encoding and decoding against the tokenizers library, and round trips."""
 
+import gc
 import random
 
 import numpy as np
@@ -56,3 +57,16 @@ def test_round_trip_of_a_table(spark):
     key = lambda x: (x[0] is None, x)
     assert sorted(((r.doc_id, r.text) for r in back), key=key) == sorted(((i, t or "") for i, t, _ in rows), key=key)
     assert encode_texts(table.limit(0), tokenizer_path()).count() == 0
+
+
+def test_workers_give_up_the_tables_after_a_task(spark):
+    table = spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id long, text string")
+    decode_ids(encode_and_decode(table, tokenizer_path()), tokenizer_path()).collect()
+
+    def kept(batches):
+        gc.unfreeze()
+        found = sum(type(x).__name__ in ("Encoder", "Decoder") for x in gc.get_objects())
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([found] * len(batch), pa.int64())], ["n"])
+
+    assert {row.n for row in table.select("doc_id").mapInArrow(kept, "n long").collect()} == {0}
